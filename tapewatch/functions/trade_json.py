@@ -1,4 +1,8 @@
-"""The wire format of a trade: one UTF-8 JSON object with the twelve trade fields."""
+"""The wire format of a trade: one UTF-8 JSON object with the twelve trade fields.
+
+On the wire NaN and infinity go bare, and quoted text is never a number. Spark both writes and
+accepts them in quotes, so the few messages with such a value take a slower way out and in.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,36 +10,33 @@ from pyspark.sql import functions as F
 from tapewatch.schema import TRADE, ddl
 
 _STRICT_QUOTES = {"allowSingleQuotes": "false"}
-_JSON_WHITE_SPACE = " \t\r\n"
-_QUOTED_NON_FINITE = r'"(?:NaN|[+-]?(?:INF|Infinity))"'
+_QUOTED_NON_FINITE = r'("(?:price|trade_value)"\s*:\s*)"(NaN|[+-]?(?:INF|Infinity))"'
 
 
 def trade_to_json() -> Column:
-    """The row's trade fields as JSON text, with nulls written out.
-
-    Spark quotes NaN and infinity, but on the wire quoted text is never a number, so they go bare.
-    """
-    text = F.to_json(F.struct(*TRADE), {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, r',"(price|trade_value)":"(NaN|-?Infinity)"', r',"$1":$2')
+    """The row's trade fields as JSON text, with nulls written out."""
+    trade = F.struct(*TRADE)
+    text = F.to_json(trade, {"ignoreNullFields": "false"})
+    return F.when(_has_non_finite(trade), F.regexp_replace(text, _QUOTED_NON_FINITE, "$1$2")).otherwise(text)
 
 
-def json_objects(text: Column) -> Column:
-    """The trades in `text` as an array of structs, or null if it is not made of whole objects.
+def json_values(text: Column) -> Column:
+    """The values in `text` as an array of trades, and then an empty one; null if it is not JSON.
 
-    Spark stops reading after the first object. Reading the text as the inside of an array makes
-    it look at the rest too, so that trailing junk spoils a message instead of going unnoticed.
+    Spark stops reading after the first value. Reading the text as the start of an array makes it go
+    on to the end, so that trailing junk spoils a message instead of going unnoticed.
     """
-    ends_well = F.btrim(text, F.lit(_JSON_WHITE_SPACE)).endswith("}")
-    as_array = F.when(ends_well, F.concat(F.lit("["), text, F.lit("]")))
+    as_array = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",{}]"))
     return F.from_json(as_array, f"array<struct<{ddl(TRADE)}>>", _STRICT_QUOTES)
 
 
-def unless_quoted(field: str, text: Column) -> Column:
-    """The decoded double column `field`, or null where the message sent it as text.
+def only_trade(values: Column, text: Column) -> Column:
+    """The trade among the `json_values` of `text`, or null unless there is exactly one."""
+    without_quoted_numbers = json_values(F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null"))
+    strictly_typed = F.when(_has_non_finite(F.get(values, 0)), without_quoted_numbers).otherwise(values)
+    return F.when(F.size(values) == 2, F.get(strictly_typed, 0))
 
-    Spark refuses ``"12.5"`` as a number but takes ``"NaN"``. The few messages with a value that
-    is not finite are read again with those words blanked, which leaves only the bare ones.
-    """
-    blanked = F.regexp_replace(text, _QUOTED_NON_FINITE, '""')
-    bare = F.from_json(blanked, f"{field} double")[field]
-    return F.when(F.expr(f"abs({field}) >= double('Infinity')"), bare).otherwise(F.col(field))
+
+def _has_non_finite(trade: Column) -> Column:
+    """Spark sorts NaN above infinity, so one comparison finds both."""
+    return F.greatest(F.abs(trade["price"]), F.abs(trade["trade_value"])) >= float("inf")

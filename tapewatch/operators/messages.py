@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.evaluation import once_per_row
-from tapewatch.functions.trade_json import json_objects, trade_to_json, unless_quoted
+from tapewatch.functions.trade_json import json_values, only_trade, trade_to_json
 from tapewatch.operators.cleaning import rejection_reason
 from tapewatch.schema import TRADE
 
@@ -21,13 +20,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Anything but one whole JSON object in UTF-8 gives twelve nulls. A number or boolean of the wrong
     type is null on its own, and a text field takes the JSON text of any value, such as a numeric id.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    return (
-        messages.withColumn("_objects", once_per_row(json_objects(text)))
-        .selectExpr("*", "inline_outer(if(size(_objects) = 1, _objects, NULL))")
-        .withColumns({field: unless_quoted(field, text) for field in ("price", "trade_value")})
-        .drop("_objects")
-    )
+    text = F.col("msg_value").cast("string")
+    # Unpacked by a generator, below which Spark pushes no filter; each would parse the text anew.
+    fields = F.inline(F.array(only_trade(F.col("_values"), text)))
+    return messages.withColumn("_values", json_values(text)).select(*messages.columns, fields)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

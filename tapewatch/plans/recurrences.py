@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapewatch.plans.joins import join_back
-from tapewatch.plans.timeline import SLICE, Timeline
+from tapewatch.plans.slicing import IS_HOT, SLICE
+from tapewatch.plans.timeline import Timeline
 
 
 def fold_in_order(
@@ -72,7 +73,7 @@ def with_bounded_counter(timeline: Timeline, floor: str, ceiling: str, name: str
     if timeline.has_hot_keys:
         whole_slice = F.expr("struct(_next_shift AS step, _next_low AS low, _next_high AS high)")
         slices = (
-            rows.where(f"{SLICE} IS NOT NULL")
+            rows.where(IS_HOT)
             .groupBy(*timeline.partition)
             .agg(F.max_by(whole_slice, F.struct(*timeline.order)).alias("whole"))
             .select(*timeline.partition, "whole.*")
@@ -84,4 +85,4 @@ def with_bounded_counter(timeline: Timeline, floor: str, ceiling: str, name: str
     else:
         rows = rows.withColumn("_start", F.lit(0))
     counter = F.expr("least(greatest(_start + _shift, _low), _high)")
-    return rows.withColumn(name, counter).drop("_step", "_start", SLICE, *parts)
+    return rows.withColumn(name, counter).drop("_step", "_start", SLICE, IS_HOT, *parts)

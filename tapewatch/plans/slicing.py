@@ -4,6 +4,9 @@ Fixed time buckets would not do: a burst, a stuck clock or a storm of resends ca
 in one bucket. The cuts come from a sample of the rows instead, as in a range partitioning, so they
 fall wherever the rows are, even between rows of the same instant. Results never depend on where
 the cuts fall; only the balance between tasks does.
+
+A row's *position* is the hash of its key followed by its `order` columns, which must be numbers,
+never null, and together unique within a key. A cut is the position of a sampled row.
 """
 
 import json
@@ -15,64 +18,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tapewatch.functions.evaluation import once_per_row
+
+SLICE = "_slice"
+IS_HOT = "_is_hot"
+
 # At most one row in this many is sampled, so keys that are small in absolute terms stay whole.
 SAMPLE_EVERY = 512
-# The sample holds this many rows per shuffle partition. A key with as many would fill a partition
-# on its own, which makes it hot.
+# The sample holds this many rows per shuffle partition. A key is hot if it would fill a partition
+# on its own, and a slice fills a quarter of one.
 SAMPLES_PER_PARTITION = 32
-SAMPLES_PER_SLICE = 8
+SAMPLES_PER_HOT_KEY = SAMPLES_PER_PARTITION
+SAMPLES_PER_SLICE = SAMPLES_PER_PARTITION // 4
 # The bound on what leaves the executors: this many rows of a few numbers each.
 MAX_SAMPLES = 2**18
 
 
-def hot_key_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of each hot key in `order`, and is null for other keys.
+def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+    """Where to cut the hot keys, in ascending order; nowhere if no key is hot. Runs one sampling job."""
+    cuts = []
+    for _, group in groupby(_sample(rows.select(_key_hash(keys), *order)), key=itemgetter(0)):
+        positions = list(group)
+        if len(positions) >= SAMPLES_PER_HOT_KEY:
+            cuts += positions[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+    return cuts
+
+
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple]) -> DataFrame:
+    """Add `IS_HOT` and `SLICE`: for a hot key the number of cuts up to the row, for others null.
 
-    Returns None if no key is hot. The `order` columns must be numbers, never null, and together
-    unique within a key. Runs one sampling job over `rows`.
+    The binary search is one projection per level, each of which yields one bit of the slice number.
+    Written as a lambda it would run outside generated code, about ten times slower.
     """
-    key_hash = F.xxhash64(F.lit(0), *keys).alias("key_hash")
-    positions = rows.select(key_hash, *order)
-    cuts = _choose_cuts(_sample(positions))
-    if not cuts:
-        return None
-    is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-    return F.when(is_hot, _cuts_passed(F.struct(key_hash, *order), cuts, positions.schema))
+    position = F.struct(_key_hash(keys), *order)
+    is_hot = _key_hash(keys).isin(sorted({cut[0] for cut in cuts}))
+    rows = rows.withColumns({"_position": position, IS_HOT: is_hot, SLICE: F.when(is_hot, 0)})
+    position_type = rows.schema["_position"].dataType
+    for level in reversed(range(len(cuts).bit_length())):
+        midpoints = _constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], position_type)
+        passed = F.get(midpoints, SLICE) <= F.col("_position")
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(passed, 1).otherwise(0))
+    # A filter pushed through the levels would double in size at each of them.
+    return rows.drop("_position").withColumn(SLICE, once_per_row(F.col(SLICE)))
 
 
-def _sample_size(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys).alias("key_hash")
 
 
 def _sample(positions: DataFrame) -> list[tuple]:
     """A uniform sample of bounded size in one pass: the row with the least hash in each hash bucket."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLES)
+    # Drawing on the id alone lets Spark thin out the trades before it parses their times.
+    identity = "record_id" if "record_id" in positions.columns else ", ".join(positions.columns)
     sample = (
-        positions.selectExpr("struct(*) AS position", "xxhash64(*) AS draw")
-        .where(f"pmod(draw, {SAMPLE_EVERY}) = 0")
-        .groupBy(F.expr(f"pmod(xxhash64(draw), {_sample_size(positions)})"))
+        positions.where(f"pmod(xxhash64({identity}), {SAMPLE_EVERY}) = 0")
+        .selectExpr("struct(*) AS position", "xxhash64(*) AS draw")
+        .groupBy(F.expr(f"pmod(xxhash64(draw), {size})"))
         .agg(F.expr("min_by(position, draw) AS position"))
         .select("position.*")
     )
     return sorted(map(tuple, sample.collect()))
 
 
-def _choose_cuts(sample: list[tuple]) -> list[tuple]:
-    cuts = []
-    for _, group in groupby(sample, key=itemgetter(0)):
-        positions = list(group)
-        if len(positions) >= SAMPLES_PER_PARTITION:
-            cuts += positions[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    return cuts
-
-
-def _cuts_passed(position: Column, cuts: list[tuple], schema: StructType) -> Column:
-    """How many cuts lie at or before `position`, by binary search in one constant array."""
-    as_json = json.dumps([dict(zip(schema.names, cut)) for cut in cuts])
-    sorted_cuts = F.from_json(F.lit(as_json), ArrayType(schema))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _constant_array(positions: list[tuple], position_type: StructType) -> Column:
+    """Sent as one text, since a literal for each of thousands of numbers would be slow to plan."""
+    as_json = json.dumps([dict(zip(position_type.names, position)) for position in positions])
+    return F.from_json(F.lit(as_json), ArrayType(position_type))

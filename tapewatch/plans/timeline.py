@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.plans.joins import join_back
-from tapewatch.plans.slicing import hot_key_slice
-
-SLICE = "_slice"
+from tapewatch.plans.slicing import IS_HOT, SLICE, choose_cuts, with_slices
 
 Reach = Literal["before", "after", "all"]
 
@@ -84,14 +82,18 @@ class Timeline:
         Hot keys are found by sampling `rows`, or `like` if that has much the same keys and order
         and is cheaper to compute.
         """
-        slice_number = hot_key_slice(rows if like is None else like, keys, order)
-        if slice_number is None:
+        cuts = choose_cuts(rows if like is None else like, keys, order)
+        if not cuts:
             return cls(rows, keys, order, has_hot_keys=False)
-        return cls(rows.withColumn(SLICE, slice_number), keys, order, has_hot_keys=True)
+        return cls(with_slices(rows, keys, order, cuts), keys, order, has_hot_keys=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, IS_HOT)
+
+    @property
+    def hot_rows(self) -> DataFrame:
+        return self.sliced.where(IS_HOT)
 
     @property
     def partition(self) -> list[str]:
@@ -131,13 +133,10 @@ class Timeline:
                 padded = padded.unionByName(self._borrowed_rows(count, edge_first))
         return replace(self, sliced=padded.withColumns(added).where("NOT _borrowed").drop("_borrowed"))
 
-    def _hot_rows(self) -> DataFrame:
-        return self.sliced.where(f"{SLICE} IS NOT NULL")
-
     def _from_other_slices(self, columns: dict[str, Sum | Nearest]) -> DataFrame:
         """For each slice, what the key's other slices contribute to each column."""
         position = F.struct(*self.order)
-        slices = self._hot_rows().groupBy(*self.partition)
+        slices = self.hot_rows.groupBy(*self.partition)
         summaries = slices.agg(*[spec.of_slice(position).alias(name) for name, spec in columns.items()])
         sides, others = {}, []
         for name, spec in columns.items():
@@ -155,7 +154,7 @@ class Timeline:
         """
         inwards = [edge_first(column) for column in self.order]
         depth = F.row_number().over(Window.partitionBy(*self.partition).orderBy(*inwards))
-        edges = self._hot_rows().withColumn("_depth", depth).where(f"_depth <= {count}").drop("_depth")
+        edges = self.hot_rows.withColumn("_depth", depth).where(f"_depth <= {count}").drop("_depth")
         in_reach = Window.partitionBy(*self.keys).orderBy(*inwards).rowsBetween(-count, -1)
         return (
             edges.withColumn("_needed_by", F.collect_set(SLICE).over(in_reach))
