@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapewatch.schema import BUY, SELL
+
 CLEAN = "CLEAN"
 
 # The lowest score of each trade level, and the lowest percentage of each trader band.
@@ -15,6 +17,11 @@ def notional() -> Column:
     return F.expr("quantity * price")
 
 
+def side_sign() -> Column:
+    """The direction in which a trade pushes the price: 1 for a BUY, -1 for a SELL, otherwise 0."""
+    return F.expr(f"decode(order_type, '{BUY}', 1, '{SELL}', -1, 0)")
+
+
 def change_pct(value: str, base: str) -> Column:
     """How far `value` lies above (positive) or below (negative) `base`, in percent of `base`."""
     return F.expr(f"({value} - {base}) / {base} * 100")

@@ -1,5 +1,7 @@
 """Trade times. Everything is UTC and in whole microseconds, whatever the session's time zone."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ _DATE_AND_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
+@dataclass(frozen=True)
+class TradingHours:
+    """The weekday session, in microseconds after midnight UTC. Both ends belong to it."""
+
+    opens: int = 9 * HOUR + 15 * MINUTE
+    closes: int = 15 * HOUR + 30 * MINUTE
+
+
+REGULAR_HOURS = TradingHours()
+
+
 def parse_trade_time(column: str) -> Column:
     """Read ISO-8601 text as an instant; anything else, impossible dates included, gives null.
 
@@ -44,3 +57,8 @@ def buckets_covering(first: str, last: str, width: int) -> Column:
 def utc_date(micros: str) -> Column:
     """The UTC calendar date of a time in microseconds."""
     return F.date_from_unix_date(time_bucket(micros, DAY).cast("int"))
+
+
+def time_of_day(micros: str) -> Column:
+    """The microseconds since midnight UTC."""
+    return F.expr(f"pmod({micros}, {DAY}L)")

@@ -1,4 +1,8 @@
-"""Rescoring stored batches after a change of thresholds."""
+"""Rescoring stored batches after a change of thresholds.
+
+The outcome is the table ``alerts``, which has one partition per batch and always reflects the
+thresholds a batch was last scored under. flagged_trades stays the record of what ingestion raised.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +12,20 @@ from tapewatch.operators.scoring import Thresholds, apply_rules, score_trades
 from tapewatch.schema import FLAGGED_TRADES
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import materialize
-from tapewatch.sources.tables import read_table, replace_partitions, replace_table
+from tapewatch.sources.tables import read_table, replace_partitions
+from tapewatch.sources.warehouse import Warehouse
 
+ALERT_TABLE = "alerts"
 ALERTS = {"record_id": "bigint", **FLAGGED_TRADES}
 
 
-def store_alerts(trades: DataFrame, path: str, thresholds: Thresholds) -> DataFrame:
-    """Score valid trades, replace the alerts of their batches at `path`, and return that table."""
-    alerts = materialize(with_trade_time(score_trades(trades, thresholds).where("is_flagged")).select(*ALERTS))
-    return _replace_alerts(trades, alerts, path)
+def store_alerts(trades: DataFrame, warehouse: Warehouse, thresholds: Thresholds) -> None:
+    """Score valid trades and replace the alerts of their batches."""
+    alerts = with_trade_time(score_trades(trades, thresholds).where("is_flagged"))
+    _replace_alerts(trades, alerts.select(*ALERTS), warehouse)
 
 
-def backfill_alerts(trades: DataFrame, path: str, old: Thresholds, new: Thresholds) -> DataFrame:
+def backfill_alerts(trades: DataFrame, warehouse: Warehouse, old: Thresholds, new: Thresholds) -> DataFrame:
     """Replace the alerts of the trades' batches by those under `new`, and list the scores that moved.
 
     Baselines do not depend on thresholds, so both scores come from one pass. Other batches in the
@@ -28,7 +34,7 @@ def backfill_alerts(trades: DataFrame, path: str, old: Thresholds, new: Threshol
     before = score_trades(trades, old).withColumnRenamed("risk_score", "old_score")
     affected = apply_rules(before, new).where("old_score > 0 OR risk_score > 0")
     affected = materialize(with_trade_time(affected).select(*ALERTS, "old_score"))
-    _replace_alerts(trades, affected.where("risk_score > 0").drop("old_score"), path)
+    _replace_alerts(trades, affected.where("risk_score > 0").drop("old_score"), warehouse)
     change = F.expr("CASE WHEN old_score = 0 THEN 'raised' WHEN risk_score = 0 THEN 'withdrawn' ELSE 'rescored' END")
     return affected.where("old_score <> risk_score").select(
         "record_id",
@@ -40,13 +46,17 @@ def backfill_alerts(trades: DataFrame, path: str, old: Thresholds, new: Threshol
     )
 
 
-def _replace_alerts(trades: DataFrame, alerts: DataFrame, path: str) -> DataFrame:
-    spark = trades.sparkSession
-    stored_batches = Folder(spark, path).numbered("batch_id")
+def stored_alerts(warehouse: Warehouse) -> DataFrame:
+    return read_table(warehouse.spark, warehouse.path(ALERT_TABLE), ALERTS)
+
+
+def _replace_alerts(trades: DataFrame, alerts: DataFrame, warehouse: Warehouse) -> None:
+    path = warehouse.path(ALERT_TABLE)
+    stored_batches = Folder(warehouse.spark, path).numbered("batch_id")
     replace_partitions(alerts, path, "batch_id")
-    # Spark replaces only the partitions it has rows for, so a batch that lost its last alert
-    # has to be emptied by name.
-    rescored = trades.select("batch_id").where(F.col("batch_id").isin(stored_batches))
-    for batch in rescored.distinct().subtract(alerts.select("batch_id").distinct()).collect():
-        replace_table(alerts.drop("batch_id").limit(0), f"{path}/batch_id={batch.batch_id}")
-    return read_table(spark, path, ALERTS)
+    if stored_batches:
+        # Spark replaces only the partitions it has rows for, so a batch that lost its last alert
+        # has to be emptied by name.
+        rescored = trades.select("batch_id").where(F.col("batch_id").isin(stored_batches)).distinct()
+        for batch in rescored.subtract(alerts.select("batch_id").distinct()).collect():
+            warehouse.replace(f"{ALERT_TABLE}/batch_id={batch.batch_id}", alerts.drop("batch_id").limit(0))

@@ -1,25 +1,30 @@
 """Rewriting the stored trades without the exact copies that retried runs left behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import utc_date
 from tapewatch.schema import HISTORY
 from tapewatch.sources.files import Folder
-from tapewatch.sources.tables import clustered_by, read_table, replace_table
+from tapewatch.sources.tables import clustered_by, read_table
+from tapewatch.sources.warehouse import Warehouse
 
+COMPACTED_TABLE = "compacted_trades"
 
-def compact_history(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """Replace `destination` by the distinct rows of `source`, one folder per UTC day of ingestion.
 
+def compact_history(warehouse: Warehouse, raw_path: str | None = None) -> DataFrame:
+    """Replace compacted_trades by the distinct raw trades, one folder per UTC day of ingestion.
+
+    The source, which is left untouched, is the warehouse's raw_trades or the table at `raw_path`.
     Only rows equal in every column are copies. Returns each day's rows before and after.
     """
-    if Folder(spark, source).overlaps(Folder(spark, destination)):
-        raise ValueError("the destination is replaced, so it must lie apart from the source")
+    spark, source = warehouse.spark, raw_path or warehouse.open_raw_trades()
+    if Folder(spark, source).overlaps(Folder(spark, warehouse.path(COMPACTED_TABLE))):
+        raise ValueError(f"{COMPACTED_TABLE} is replaced, so it must lie apart from the source")
     dated = read_table(spark, source, HISTORY).withColumn(
         "ingestion_date", utc_date("unix_micros(ingestion_timestamp)")
     )
-    compacted = replace_table(clustered_by(dated.distinct(), "ingestion_date"), destination, ["ingestion_date"])
+    compacted = warehouse.replace(COMPACTED_TABLE, clustered_by(dated.distinct(), "ingestion_date"), ["ingestion_date"])
     before = dated.groupBy("ingestion_date").agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy("ingestion_date").agg(
         F.count("*").alias("rows_after"), F.expr("coalesce(sum(quantity), 0) AS total_quantity")

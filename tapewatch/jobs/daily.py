@@ -19,6 +19,8 @@ from tapewatch.streaming.ingest import ingest
 
 log = logging.getLogger(__name__)
 
+RETRY_DELAY_SECONDS = 120
+
 
 class StageFailed(RuntimeError):
     """A stage of the daily run failed twice, so no later stage was started."""
@@ -60,7 +62,7 @@ def run_daily(
     warehouse: Warehouse,
     runs: DataFrame | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    retry_delay_seconds: float = 120,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DailyRun:
     """Run the four stages in order, retrying each once. Raises `StageFailed` on a second failure.
 

@@ -6,17 +6,21 @@ from tapewatch.functions.times import utc_date
 from tapewatch.operators.casework import alert_evidence
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds
 from tapewatch.sources.tables import clustered_by, replacing
+from tapewatch.sources.warehouse import Warehouse
+
+EVIDENCE_TABLE = "alert_evidence"
 
 # Spark's default for JSON would cut times to milliseconds and write them in the session's zone.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def export_evidence(trades: DataFrame, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Replace `path` by one JSON document per alert, in a folder per UTC trade date, and read it back.
+def export_evidence(trades: DataFrame, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Replace alert_evidence by one JSON document per alert, by UTC trade date, and read it back.
 
     A document is one line of a file, since a file each would swamp the storage's name space.
     """
+    path = warehouse.path(EVIDENCE_TABLE)
     evidence = alert_evidence(trades, thresholds).withColumn("trade_date", utc_date("unix_micros(trade_timestamp)"))
     writer = replacing(clustered_by(evidence, "trade_date"), ["trade_date"])
     writer.options(**_EXACT_TIMES).json(path, ignoreNullFields=False)
-    return trades.sparkSession.read.schema(evidence.schema).options(**_EXACT_TIMES).json(path)
+    return warehouse.spark.read.schema(evidence.schema).options(**_EXACT_TIMES).json(path)

@@ -1,10 +1,11 @@
 """Tables that are kept current by merging in new batches, instead of being rebuilt from all history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.operators.reports import features_from_totals, merge_totals, trader_totals
 from tapewatch.sources.snapshots import SnapshotTable
+from tapewatch.sources.warehouse import Warehouse
 
 _LEDGER_TERMS = ("trader_id", "stock_symbol", "quantity", "price")
 _LEDGER_ORIGIN = ("last_batch_id", "last_record_id")
@@ -13,8 +14,8 @@ _LEDGER_ORIGIN = ("last_batch_id", "last_record_id")
 class TradeLedger:
     """One current row per trade id, so that resends and corrections stop counting twice."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path)
+    def __init__(self, warehouse: Warehouse):
+        self._table = SnapshotTable(warehouse.spark, warehouse.path("trade_ledger"))
 
     def start_from(self, stored: DataFrame) -> None:
         """Open the ledger with the last stored version of each valid trade, unless it is open already."""
@@ -40,8 +41,8 @@ class TradeLedger:
 class TraderFeatureStore:
     """The trader features, stored as mergeable totals so that old trades are never read again."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path)
+    def __init__(self, warehouse: Warehouse):
+        self._table = SnapshotTable(warehouse.spark, warehouse.path("trader_totals"))
 
     def start_from(self, staged: DataFrame) -> None:
         """Store the totals of the staged history, unless the store has been started already."""

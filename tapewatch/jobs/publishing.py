@@ -9,9 +9,13 @@ from tapewatch.operators.feed_audit import feed_summary
 from tapewatch.operators.messages import encode_messages, rejected_messages
 from tapewatch.sources.tables import replace_partitions
 from tapewatch.sources.topics import Topic
+from tapewatch.sources.warehouse import Warehouse
+from tapewatch.streaming.drain import drain
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_TABLE = "quarantined_messages"
+
 
 @dataclass(frozen=True)
 class Published:
@@ -31,9 +35,21 @@ def publish_feed(feed: DataFrame, topic: Topic) -> Published:
     return published
 
 
-def quarantine(messages: DataFrame, path: str) -> DataFrame:
+def publish_stream(feed: DataFrame, topic: Topic, checkpoint: str) -> list[Published]:
+    """Send what a stream of records has gained since the progress recorded at `checkpoint`."""
+    published: list[Published] = []
+    drain(feed, checkpoint, lambda records, _: published.append(publish_feed(records, topic)))
+    return published
+
+
+def quarantine(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the rejected messages with their original bytes, and return the quarantine table.
 
     Each batch has its own partition, so going over a batch again replaces its rows.
     """
-    return replace_partitions(rejected_messages(messages), path, "batch_id")
+    return replace_partitions(rejected_messages(messages), warehouse.path(QUARANTINE_TABLE), "batch_id")
+
+
+def quarantine_stream(messages: DataFrame, warehouse: Warehouse) -> None:
+    """Quarantine what a stream of messages has gained since the last run."""
+    drain(messages, warehouse.path("checkpoints/quarantine"), lambda arrived, _: quarantine(arrived, warehouse))

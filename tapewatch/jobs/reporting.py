@@ -11,7 +11,7 @@ from tapewatch.operators.quality import quality_report
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
 from tapewatch.operators.staging import stage_trades, staging_sql
 from tapewatch.schema import HISTORY
-from tapewatch.sources.tables import read_table, replace_table
+from tapewatch.sources.tables import read_table
 from tapewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ STAGING_VIEW = "stg_trades"
 TRADER_FEATURES = "int_trader_features"
 TRADER_REPORT = "mart_trader_risk"
 TRADE_REPORT = "mart_flagged_trades"
+BAND_HISTORY = "trader_band_history"
+QUALITY_REPORT = "quality_report"
 
 
 @dataclass(frozen=True)
@@ -73,15 +75,19 @@ def publish_staging_view(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def publish_trader_features(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return replace_table(reports.trader_features(staged), warehouse.path(TRADER_FEATURES))
+    return warehouse.replace(TRADER_FEATURES, reports.trader_features(staged))
 
 
 def publish_trader_report(features: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return replace_table(reports.trader_risk_report(features), warehouse.path(TRADER_REPORT))
+    return warehouse.replace(TRADER_REPORT, reports.trader_risk_report(features))
 
 
 def publish_trade_report(flagged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return replace_table(reports.flagged_trade_report(flagged), warehouse.path(TRADE_REPORT))
+    return warehouse.replace(TRADE_REPORT, reports.flagged_trade_report(flagged))
+
+
+def publish_band_history(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.replace(BAND_HISTORY, reports.trader_band_history(staged))
 
 
 def riskiest_traders_first(report: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def build_reports(
     By default the reports describe the warehouse's own raw and flagged trades. Given a `raw_path`,
     they describe that table instead, whose alerts are found by scoring each ingestion as a batch.
     """
-    spark, source = warehouse.spark, raw_path or warehouse.raw_trades.path
+    spark, source = warehouse.spark, raw_path or warehouse.open_raw_trades()
     view = publish_staging_view(spark, source)
     staged = read_staged(spark, source)
     if raw_path:
@@ -121,8 +127,8 @@ def build_reports(
 
 def check_trades(warehouse: Warehouse, raw_path: str | None = None) -> CheckResults:
     """Run all data checks on the staged trades and store the outcome as the table quality_report."""
-    staged = read_staged(warehouse.spark, raw_path or warehouse.raw_trades.path)
-    report = replace_table(quality_report(staged), warehouse.path("quality_report"))
+    staged = read_staged(warehouse.spark, raw_path or warehouse.open_raw_trades())
+    report = warehouse.replace(QUALITY_REPORT, quality_report(staged))
     failed = []
     for check in report.where("NOT passed").collect():
         log.warning("check %s on %s has %d failures", check.check_name, check.column_name, check.failures)

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR, MINUTE, SECOND
-from tapewatch.operators.cleaning import TRADE_ORDER, with_trade_time
+from tapewatch.operators.cleaning import with_trade_time
 from tapewatch.operators.spoofing import TRADER_IN_SYMBOL
 from tapewatch.operators.wash import OWN_LOT, with_opposite_gap
-from tapewatch.plans.timeline import Timeline
 from tapewatch.schema import SELL
 
 FEATURE_INPUTS = (*OWN_LOT, "order_type", "timestamp")
@@ -26,7 +25,7 @@ _DELAY_STEPS = [limit + 1 for limit in (SECOND, 10 * SECOND, MINUTE, 10 * MINUTE
 
 
 def with_features(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Replace the `FEATURE_INPUTS` of valid trades, which need a unique record_id, by the `FEATURES`.
+    """Replace the `FEATURE_INPUTS` of valid trades, which need a record_id, by the `FEATURES`.
 
     A reversal is the trader's nearest trade on the other side, in the same symbol or in the very
     same lot, among the trades of the same `scope`.
@@ -43,8 +42,7 @@ def with_features(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
     described = placed
     for feature, keys in (("symbol_reversal_class", TRADER_IN_SYMBOL), ("lot_reversal_class", OWN_LOT)):
-        timeline = Timeline.of(described, [*scope, *keys], TRADE_ORDER, like=placed)
-        delays = with_opposite_gap(timeline, feature).rows
+        delays = with_opposite_gap(described, [*scope, *keys], feature, like=placed)
         described = delays.withColumn(feature, _step_reached(feature, _DELAY_STEPS))
     return described.drop(*FEATURE_INPUTS, "trade_timestamp", "trade_micros")
 

@@ -58,5 +58,7 @@ def _cluster(traders: DataFrame, groups: int, seeds: range) -> DataFrame:
     if traders.isEmpty():
         return traders.withColumn("peer_group", F.lit(0))
     points = VectorAssembler(inputCols=_STANDARDISED, outputCol="features").transform(traders)
-    models = [KMeans(k=groups, predictionCol="peer_group", maxIter=200, seed=seed).fit(points) for seed in seeds]
+    # MLlib's block solver fails when there are fewer different traders than groups.
+    learner = KMeans(k=groups, predictionCol="peer_group", maxIter=200, solver="row")
+    models = [learner.setSeed(seed).fit(points) for seed in seeds]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

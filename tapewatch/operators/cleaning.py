@@ -19,6 +19,9 @@ REQUIREMENTS = {
     "bad_price": "price > 0 AND price < double('Infinity')",
 }
 
+# The trade fields that `valid_trades` needs.
+CLEANING_FIELDS = ("trade_id", "trader_id", "stock_symbol", "order_type", "quantity", "price")
+
 # The order of timed trades wherever one is needed.
 TRADE_ORDER = ("trade_micros", "record_id")
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import notional
+from tapewatch.functions.times import REGULAR_HOURS, SECOND, TradingHours, time_bucket, time_of_day, utc_date
 from tapewatch.operators.cleaning import valid_trades
 from tapewatch.operators.quality import TRADE_TERMS
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, batch_counts, score_trades
 from tapewatch.plans.joins import join_back
-from tapewatch.plans.ranks import percentile, with_ranks
+from tapewatch.plans.ranks import bucketed_percentiles
 from tapewatch.plans.timeline import Nearest, Timeline
 from tapewatch.schema import TRADE
+from tapewatch.sources.scratch import materialize
 
 # Counts of feed records by upstream label. A missing label counts as normal.
 LABEL_COUNTS = {
@@ -90,36 +92,97 @@ def notional_mismatches(trades: DataFrame, tolerance: float = 0.01) -> DataFrame
     )
 
 
+def off_hours_trades(timed: DataFrame, hours: TradingHours = REGULAR_HOURS) -> DataFrame:
+    """The trades timed outside the session, which point to a wrong clock or a deal off the market."""
+    clock = time_of_day("trade_micros")
+    reason = (
+        F.when(F.weekday(utc_date("trade_micros")) >= 5, "weekend")
+        .when(clock < hours.opens, "before_open")
+        .when(clock > hours.closes, "after_close")
+    )
+    columns = ("record_id", "trade_id", "trader_id", "stock_symbol", "trade_timestamp")
+    return timed.select(*columns, reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def amended_trades(trades: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order_size) -> DataFrame:
+    """The trades whose latest report differs from their first in quantity or price.
+
+    Reports belong together if id, trader and symbol agree, and count by batch, then record_id.
+    `crosses_size_limit` marks an amendment that makes or unmakes an order of `order_size` shares.
+    """
+    terms = ("record_id", "quantity", "price")
+    report = F.struct("batch_id", *terms)
+    return (
+        trades.groupBy("trade_id", "trader_id", "stock_symbol")
+        .agg(F.count("*").alias("report_count"), F.min(report).alias("first"), F.max(report).alias("last"))
+        .where("first.quantity <> last.quantity OR first.price <> last.price")
+        .selectExpr(
+            "trade_id",
+            "trader_id",
+            "stock_symbol",
+            "report_count",
+            *[f"{end}.{term} AS {end}_{term}" for term in terms for end in ("first", "last")],
+            f"(first.quantity >= {order_size}) <> (last.quantity >= {order_size}) AS crosses_size_limit",
+        )
+    )
+
+
 def reconcile_with_history(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming trades whose id is already stored, as 'resent' unchanged or as 'changed'.
 
-    The stored side is reduced to one row per id and one per version first, so an id that is repeated
-    on both sides never multiplies.
+    One pass over the history keeps the few versions whose ids come in. With one row per id and one
+    per version to join to, an id that is repeated on both sides never multiplies.
     """
     version = ["trade_id", *TRADE_TERMS]
-    ids = stored.groupBy("trade_id").agg(
-        F.count("*").alias("stored_rows"), F.max("ingestion_timestamp").alias("last_stored_at")
+    versions = materialize(
+        join_back(stored, incoming.select("trade_id").distinct(), ["trade_id"], "left_semi")
+        .groupBy(*version)
+        .agg(F.count("*").alias("copies"), F.max("ingestion_timestamp").alias("stored_at"))
     )
-    versions = stored.select(*version).distinct().withColumn("status", F.lit("resent"))
-    return (
-        join_back(join_back(incoming, ids, ["trade_id"], "inner"), versions, version)
-        .select("record_id", "batch_id", "trade_id", "stored_rows", "last_stored_at", "status")
-        .fillna({"status": "changed"})
+    ids = versions.groupBy("trade_id").agg(
+        F.sum("copies").alias("stored_rows"), F.max("stored_at").alias("last_stored_at")
+    )
+    return join_back(join_back(incoming, ids, ["trade_id"], "inner"), versions, version).selectExpr(
+        "record_id",
+        "batch_id",
+        "trade_id",
+        "stored_rows",
+        "last_stored_at",
+        "if(copies IS NULL, 'changed', 'resent') AS status",
     )
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Where a partition's offsets jump ahead (messages were lost) or fall back (it was made anew)."""
-    timeline = Timeline.of(messages, ["topic_partition"], ["batch_id", "msg_offset"])
-    paired = timeline.scan(previous=Nearest("struct(batch_id, msg_offset)", "before")).rows
-    return paired.where("msg_offset - previous.msg_offset <> 1").selectExpr(
-        "topic_partition",
-        "batch_id",
-        "msg_offset",
-        "previous.batch_id AS previous_batch_id",
-        "previous.msg_offset AS previous_offset",
-        "if(msg_offset > previous.msg_offset, 'gap', 'reset') AS kind",
-        "if(msg_offset > previous.msg_offset, msg_offset - previous.msg_offset - 1, NULL) AS missing_messages",
+    timeline = Timeline.of(materialize(_offset_ranges(messages)), ["topic_partition"], ["batch_id", "first_offset"])
+    paired = timeline.scan(previous=Nearest("struct(batch_id, last_offset)", "before")).rows
+    return (
+        paired.withColumn("step", F.expr("first_offset - previous.last_offset"))
+        .where("step <> 1")
+        .selectExpr(
+            "topic_partition",
+            "batch_id",
+            "first_offset AS msg_offset",
+            "previous.batch_id AS previous_batch_id",
+            "previous.last_offset AS previous_offset",
+            "if(step > 0, 'gap', 'reset') AS kind",
+            "if(step > 0, step - 1, NULL) AS missing_messages",
+        )
+    )
+
+
+def _offset_ranges(messages: DataFrame) -> DataFrame:
+    """Ranges of up to 64 consecutive offsets. What is shuffled is a bit per message, not a row."""
+
+    def offsets_of(bits: str) -> str:
+        return f"filter(sequence(block * 64, block * 64 + 63), n -> bit_get({bits}, int(n & 63)) = 1)"
+
+    firsts, lasts = offsets_of("held & ~shiftleft(held, 1)"), offsets_of("held & ~shiftrightunsigned(held, 1)")
+    return (
+        messages.groupBy("topic_partition", "batch_id", F.shiftright("msg_offset", 6).alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS held"))
+        .selectExpr("*", f"inline(arrays_zip({firsts}, {lasts})) AS (first_offset, last_offset)")
+        .drop("block", "held")
     )
 
 
@@ -128,22 +191,27 @@ def ingestion_lag(timed: DataFrame, runs: DataFrame) -> DataFrame:
 
     The percentiles are exact. Batches that `runs` does not list are left out.
     """
-    # The only window without a key, and it is over the list of runs.
+    # This window has no key, but only one row per run.
     earlier_runs = Window.orderBy("run_start").rangeBetween(Window.unboundedPreceding, -1)
     starts = runs.select("batch_id", F.unix_micros("started_at").alias("run_start"))
     starts = starts.withColumn("previous_start", F.max("run_start").over(earlier_runs))
-    lags = timed.join(starts, "batch_id").selectExpr(
-        "batch_id", "record_id", "run_start - trade_micros AS lag", "trade_micros < previous_start AS is_late"
-    )
-    return (
-        with_ranks(lags, ["batch_id"], ["lag", "record_id"])
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.count_if(F.col("lag") < 0).alias("ahead_count"),
-            F.count_if("is_late").alias("late_count"),
-            percentile("lag", 50).alias("median_lag_micros"),
-            percentile("lag", 95).alias("p95_lag_micros"),
-            F.max("lag").alias("max_lag_micros"),
+    lags = timed.join(starts, "batch_id").withColumn("lag", F.expr("run_start - trade_micros"))
+    lags = lags.withColumn("second", time_bucket("lag", SECOND))
+    histogram = materialize(
+        lags.groupBy("batch_id", "second").agg(
+            F.count("*").alias("count"),
+            F.expr("count_if(trade_micros < previous_start) AS late"),
+            F.max("lag").alias("longest"),
         )
     )
+    totals = histogram.groupBy("batch_id").agg(
+        F.sum("count").alias("trade_count"),
+        F.expr("sum(if(second < 0, count, 0)) AS ahead_count"),
+        F.sum("late").alias("late_count"),
+        F.max("longest").alias("max_lag_micros"),
+    )
+    percents = {"median_lag_micros": 50, "p95_lag_micros": 95}
+    percentiles = bucketed_percentiles(lags, histogram, ["batch_id"], "second", "lag", percents)
+    return totals.join(percentiles, "batch_id").select(
+        "batch_id", "trade_count", "ahead_count", "late_count", *percents, "max_lag_micros"
+    )

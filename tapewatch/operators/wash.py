@@ -3,9 +3,12 @@
 All functions take timed trades. `within` is in microseconds and includes its limit.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.measures import side_sign
 from tapewatch.functions.times import MINUTE, buckets_covering, time_bucket, utc_date
 from tapewatch.operators.cleaning import TRADE_ORDER
 from tapewatch.plans.recurrences import with_bounded_counter
@@ -77,8 +80,12 @@ def wash_one_to_one(timed: DataFrame, within: int = WASH_WINDOW) -> DataFrame:
     return _with_gap(takers.join(sells, [*OWN_LOT, "sell_number"])).select(*WASH_PAIR_COLUMNS)
 
 
-def with_opposite_gap(timeline: Timeline, name: str) -> Timeline:
-    """Add the microseconds to the key's nearest trade on the other side; null if there is none."""
+def with_opposite_gap(timed: DataFrame, keys: Sequence[str], name: str, like: DataFrame | None = None) -> DataFrame:
+    """Add the microseconds to the key's nearest trade on the other side; null if there is none.
+
+    The side is part of the order, so legs that share time and record_id, as planted ones do, still
+    see each other. `like` is as for `Timeline.of`.
+    """
     nearest = {
         f"_{side}_{reach}": Nearest(f"if(order_type = '{side}', trade_micros, NULL)", reach)
         for side in (BUY, SELL)
@@ -88,13 +95,15 @@ def with_opposite_gap(timeline: Timeline, name: str) -> Timeline:
         f"WHEN '{own}' THEN least(trade_micros - _{other}_before, _{other}_after - trade_micros)"
         for own, other in ((BUY, SELL), (SELL, BUY))
     )
-    gap = F.expr(f"CASE order_type {cases} END")
-    return timeline.scan(**nearest).transform(lambda rows: rows.withColumn(name, gap).drop(*nearest))
+    sided, sampled = (rows.withColumn("_side", side_sign()) for rows in (timed, timed if like is None else like))
+    timeline = Timeline.of(sided, keys, ["trade_micros", "_side", "record_id"], like=sampled)
+    gaps = timeline.scan(**nearest).rows.withColumn(name, F.expr(f"CASE order_type {cases} END"))
+    return gaps.drop("_side", *nearest)
 
 
 def mark_wash_legs(timed: DataFrame, within: int = WASH_WINDOW) -> DataFrame:
     """Add `is_wash_leg`: whether the trade is in any wash pair. No pairs are formed to find out."""
-    gaps = with_opposite_gap(Timeline.of(timed, OWN_LOT, TRADE_ORDER), "_gap").rows
+    gaps = with_opposite_gap(timed, OWN_LOT, "_gap")
     return gaps.withColumn("is_wash_leg", F.expr(f"(_gap <= {within}) IS TRUE")).drop("_gap")
 
 

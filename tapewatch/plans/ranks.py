@@ -1,11 +1,13 @@
 """Exact order statistics and top-k lists for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.plans.joins import join_back
 from tapewatch.plans.timeline import Sum, Timeline
+from tapewatch.sources.scratch import materialize
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
@@ -22,19 +24,31 @@ def value_at(value: str, position: str) -> Column:
     return F.expr(f"max(if(ranked_below < {position}, {value}, NULL))")
 
 
-def percentile(value: str, percent: int) -> Column:
-    """An aggregate over ranked rows: the least value that `percent` percent do not exceed."""
-    return value_at(value, f"(group_size * {percent} + 99) div 100")
-
-
 def median(value: str) -> Column:
     """An aggregate over ranked rows: the middle value, or the mean of the two middle ones."""
     return (value_at(value, "(group_size + 1) div 2") + value_at(value, "group_size div 2 + 1")) / 2
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+def bucketed_percentiles(
+    rows: DataFrame, histogram: DataFrame, keys: Sequence[str], bucket: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
+    """Per group and by name, the least `value` that each percentage of the rows does not exceed.
+
+    `bucket` is a coarser form of `value`, and `histogram` holds the `count` of rows per group and
+    bucket. That tells which bucket each percentile lies in, so only the distinct values of those
+    few buckets are shuffled and sorted.
+    """
+    positions = {name: f"(group_size * {percent} + 99) div 100" for name, percent in percents.items()}
+    holds_one = " OR ".join(f"{position} - ranked_below BETWEEN 1 AND count" for position in positions.values())
+    wanted = with_ranks(histogram, keys, [bucket], weight="count").where(holds_one)
+    wanted = materialize(wanted.select(*keys, bucket, "ranked_below", "group_size"))
+    values = join_back(rows, wanted, [*keys, bucket], "inner").groupBy(*wanted.columns, value).count()
+    below_in_bucket = F.sum("count").over(Window.partitionBy(*keys, bucket).orderBy(value)) - F.col("count")
+    ranked = values.withColumn("ranked_below", F.col("ranked_below") + below_in_bucket)
+    return ranked.groupBy(*keys).agg(*[value_at(value, position).alias(name) for name, position in positions.items()])
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies a limit on a row number before the shuffle too, for counts up to

@@ -1,8 +1,8 @@
-"""Detectors for wash trading, spoofing and collusion between accounts."""
+"""Detectors for wash trading, spoofing, price manipulation and collusion between accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.operators import backtests, counterparties, lockstep, spoofing, wash
+from tapewatch.operators import backtests, counterparties, lockstep, manipulation, spoofing, wash
 from tapewatch.queries.common import timed_feed
 
 
@@ -54,3 +54,18 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lockstep_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts that are active in the same symbols in the same minutes."""
     return lockstep.lockstep_traders(timed_feed(spark, data_dir))
+
+
+def marking_the_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find closes at which one trader's net volume moved a symbol away from its price of the day."""
+    return manipulation.marking_the_close(timed_feed(spark, data_dir))
+
+
+def price_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs in which a trader walks a price up by buying, or down by selling."""
+    return manipulation.price_ramps(timed_feed(spark, data_dir))
+
+
+def front_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find traders who keep trading just ahead of other traders' large orders."""
+    return manipulation.front_running(timed_feed(spark, data_dir))

@@ -47,6 +47,16 @@ def notional_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.notional_mismatches(valid_feed(spark, data_dir))
 
 
+def off_hours_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades timed on a weekend, before the open or after the close."""
+    return feed_audit.off_hours_trades(timed_feed(spark, data_dir))
+
+
+def amended_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades whose quantity or price was changed after they were first reported."""
+    return feed_audit.amended_trades(valid_feed(spark, data_dir))
+
+
 def reconcile_feed_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find incoming trades that are already stored, and tell plain resends from changed ones."""
     return feed_audit.reconcile_with_history(valid_feed(spark, data_dir), valid_history(spark, data_dir))

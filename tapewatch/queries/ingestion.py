@@ -31,7 +31,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that cleaning would silently drop, each with its reason."""
-    stored = quarantine(read_messages(spark, data_dir), scratch_folder(spark, "quarantine"))
+    stored = quarantine(read_messages(spark, data_dir), scratch_warehouse(spark))
     return stored.select(*MESSAGE_ID, "reason", "value_bytes")
 
 

@@ -6,9 +6,8 @@ from tapewatch.jobs.training import train_abuse_type_model, train_suspicion_mode
 from tapewatch.models import anomaly, intraday, peer_groups, rule_weights
 from tapewatch.operators.cleaning import timed_trades
 from tapewatch.operators.scoring import with_baselines
-from tapewatch.queries.common import scored_feed, timed_feed, valid_feed, valid_history
+from tapewatch.queries.common import scored_feed, scratch_warehouse, timed_feed, valid_feed, valid_history
 from tapewatch.sources.scratch import scratch_folder
-from tapewatch.sources.tables import replace_table
 
 
 def suspicious_trade_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +41,5 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store each symbol's usual spread of trades over the day, and set the feed beside it."""
     shares = intraday.learn_intraday_shares(timed_trades(valid_history(spark, data_dir)))
-    stored = replace_table(shares, scratch_folder(spark, "intraday"))
+    stored = scratch_warehouse(spark).replace("intraday_shares", shares)
     return intraday.compare_with_feed(stored, timed_feed(spark, data_dir))

@@ -7,16 +7,15 @@ from tapewatch.jobs.compaction import compact_history
 from tapewatch.jobs.merging import TradeLedger, TraderFeatureStore
 from tapewatch.operators.cleaning import with_ingestion_time
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds
-from tapewatch.queries.common import staged_history, valid_feed, valid_history
+from tapewatch.queries.common import scratch_warehouse, staged_history, valid_feed, valid_history
 from tapewatch.sources.inputs import history_path, read_runs
-from tapewatch.sources.scratch import scratch_folder
 
 REVISED_THRESHOLDS = Thresholds(volume_ratio=8.0, order_size=30_000, price_deviation_pct=15.0)
 
 
 def merge_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per trade id by merging the feed into the stored trades."""
-    ledger = TradeLedger(spark, scratch_folder(spark, "ledger"))
+    ledger = TradeLedger(scratch_warehouse(spark))
     ledger.start_from(valid_history(spark, data_dir))
     ledger.merge(valid_feed(spark, data_dir))
     return ledger.read()
@@ -24,7 +23,7 @@ def merge_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_trader_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored trader features from the new batches alone."""
-    store = TraderFeatureStore(spark, scratch_folder(spark, "features"))
+    store = TraderFeatureStore(scratch_warehouse(spark))
     store.start_from(staged_history(spark, data_dir))
     store.merge(with_ingestion_time(valid_feed(spark, data_dir), read_runs(spark, data_dir)))
     return store.read()
@@ -32,11 +31,11 @@ def merge_trader_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_new_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored alerts after a change of thresholds, and list the scores that moved."""
-    trades, alerts = valid_feed(spark, data_dir), scratch_folder(spark, "alerts")
-    store_alerts(trades, alerts, DEFAULT_THRESHOLDS)
-    return backfill_alerts(trades, alerts, DEFAULT_THRESHOLDS, REVISED_THRESHOLDS)
+    trades, warehouse = valid_feed(spark, data_dir), scratch_warehouse(spark)
+    store_alerts(trades, warehouse, DEFAULT_THRESHOLDS)
+    return backfill_alerts(trades, warehouse, DEFAULT_THRESHOLDS, REVISED_THRESHOLDS)
 
 
 def compact_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored trades by ingestion day, dropping exact copies."""
-    return compact_history(spark, history_path(data_dir), scratch_folder(spark, "compacted"))
+    return compact_history(scratch_warehouse(spark), history_path(data_dir))

@@ -9,7 +9,6 @@ from tapewatch.operators import casework, reports, risk_views
 from tapewatch.queries.common import scored_feed, scratch_warehouse, staged_history, valid_feed, valid_history
 from tapewatch.sources.inputs import history_path, read_feed, read_history, read_runs
 from tapewatch.sources.scratch import scratch_folder
-from tapewatch.sources.tables import replace_table
 from tapewatch.sources.topics import DEFAULT_TOPIC, FolderTopic
 
 
@@ -52,8 +51,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trader_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an audit trail of each trader's band: what the report said after each run."""
-    stretches = reports.trader_band_history(staged_history(spark, data_dir))
-    return replace_table(stretches, scratch_folder(spark, "band-history"))
+    return reporting.publish_band_history(staged_history(spark, data_dir), scratch_warehouse(spark))
 
 
 def desk_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +86,7 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each high-risk trade with the trader's surrounding trades in that symbol."""
-    return export_evidence(valid_feed(spark, data_dir), scratch_folder(spark, "evidence")).selectExpr(
+    return export_evidence(valid_feed(spark, data_dir), scratch_warehouse(spark)).selectExpr(
         "record_id",
         "trade_id",
         "trader_id",

@@ -6,7 +6,8 @@ WITH cells (batch_id, field_name, value, is_odd) AS (
     UNION ALL SELECT batch_id, 'exchange', exchange, regexp_matches(exchange, '^$|^ | $') FROM trade_feed
     UNION ALL SELECT batch_id, 'order_type', order_type, regexp_matches(order_type, '^$|^ | $') FROM trade_feed
     UNION ALL SELECT batch_id, 'timestamp', timestamp, regexp_matches(timestamp, '^$|^ | $') FROM trade_feed
-    UNION ALL SELECT batch_id, 'suspicious_type', suspicious_type, regexp_matches(suspicious_type, '^$|^ | $') FROM trade_feed
+    UNION ALL SELECT batch_id, 'suspicious_type', suspicious_type,
+        regexp_matches(suspicious_type, '^$|^ | $') FROM trade_feed
     UNION ALL SELECT batch_id, 'quantity', if(quantity = 0, '0', quantity::TEXT),
         quantity <= 0 OR NOT isfinite(quantity) FROM trade_feed
     UNION ALL SELECT batch_id, 'price', if(price = 0, '0', price::TEXT),

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.operators import sketches
-from tapewatch.queries.common import valid_feed
+from tapewatch.queries.common import scratch_warehouse, valid_feed
 from tapewatch.sources.inputs import read_feed, read_history
-from tapewatch.sources.scratch import scratch_folder
-from tapewatch.sources.tables import replace_table
 
 
 def approx_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +15,7 @@ def approx_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store small sketches per batch and symbol, and estimate distinct traders and ids from them."""
     per_batch = sketches.activity_sketches(valid_feed(spark, data_dir))
-    return sketches.active_traders(replace_table(per_batch, scratch_folder(spark, "sketches")))
+    return sketches.active_traders(scratch_warehouse(spark).replace("activity_sketches", per_batch))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +26,6 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact filter of the stored ids, and screen the feed against it alone."""
     id_filter = sketches.trade_id_filter(read_history(spark, data_dir))
-    stored = replace_table(id_filter, scratch_folder(spark, "id-filter"))
+    stored = scratch_warehouse(spark).replace("trade_id_filter", id_filter)
     incoming = read_feed(spark, data_dir).select("record_id", "batch_id", "trade_id")
     return sketches.possibly_stored(incoming, stored)

@@ -27,8 +27,7 @@ RECOMMENDED_SETTINGS = {
 def open_session(app_name: str = "tapewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Anything set by `settings` or by the cluster wins over our defaults."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
-        if not chosen.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,4 +1,7 @@
-"""Message topics: one on a Kafka broker, and a folder that stands in where there is no broker."""
+"""Message topics: one on a Kafka broker, and a folder that stands in where there is no broker.
+
+Both give a stream with the same columns, so every streaming job runs on either.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -6,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.schema import MESSAGES, ddl
+from tapewatch.schema import MESSAGE_ID, MESSAGES, ddl
 from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.tables import read_table
 
@@ -14,8 +17,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TOPIC = "trades"
 
-# A folder holds published feed records or an archive of a broker; the other kind's columns are null.
-_FOLDER_MESSAGES = {"record_id": "bigint", **MESSAGES}
+_TOPIC_MESSAGES = {"record_id": "bigint", **MESSAGES}
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,11 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream of messages, each with its batch_id."""
-        return Inbox(spark, self.path).stream(ddl(_FOLDER_MESSAGES))
+        return _fully_identified(Inbox(spark, self.path).stream(ddl(_TOPIC_MESSAGES)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds, as a table."""
-        return read_table(spark, self.path, _FOLDER_MESSAGES)
+        return _fully_identified(read_table(spark, self.path, _TOPIC_MESSAGES))
 
     def unsent(self, feed: DataFrame) -> DataFrame:
         """The records of the batches that the topic does not hold yet."""
@@ -96,14 +98,20 @@ Topic = KafkaTopic | FolderTopic
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
-    """Give the columns of Spark's Kafka source the names that the jobs use."""
-    return records.selectExpr(
+    """Turn the stream of Spark's Kafka source into messages.
+
+    A backlog's batch_id is the time of its micro-batch in milliseconds. Spark repeats that time on
+    a retry, and unlike the micro-batch's number it keeps ascending under a new checkpoint.
+    """
+    messages = records.selectExpr(
+        "unix_millis(current_timestamp()) AS batch_id",
         "CAST(partition AS bigint) AS topic_partition",
         "offset AS msg_offset",
         "timestamp AS broker_time",
         "key AS msg_key",
         "value AS msg_value",
     )
+    return messages.select(F.xxhash64(*MESSAGE_ID).alias("record_id"), "*")
 
 
 def to_broker_records(messages: DataFrame) -> DataFrame:
@@ -115,3 +123,14 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     return messages.select(
         F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(*headers).alias("headers")
     )
+
+
+def _fully_identified(messages: DataFrame) -> DataFrame:
+    """Published records have no offset, and a broker's archive has no record_id: each stands in for the other."""
+    return messages.withColumns(
+        {
+            "record_id": F.coalesce("record_id", F.xxhash64(*MESSAGE_ID)),
+            "topic_partition": F.coalesce("topic_partition", F.lit(0)),
+            "msg_offset": F.coalesce("msg_offset", "record_id"),
+        }
+    )

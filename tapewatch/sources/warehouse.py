@@ -1,17 +1,23 @@
-"""The folder that holds the fact tables, the reports and the ingestion's progress."""
+"""The folder that holds the fact tables, the reports and the progress of the streams."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.schema import CLEANED_TRADES, FLAGGED_TRADES, HISTORY, RAW_TRADES
 from tapewatch.sources.epochs import EpochTable
-from tapewatch.sources.tables import replacing
+from tapewatch.sources.files import Folder
+from tapewatch.sources.tables import empty_table, replace_table, replacing
 
 # Where imported trades go. They belong to no batch, and this is how Spark names a null partition.
 _IMPORTED = "stream_id=imported/epoch=0/batch_id=__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """Tables by name under one root, and the three fact tables that ingestion appends to."""
+    """Tables by name under one root, and the three fact tables that ingestion appends to.
+
+    A job only ever replaces a table of its own, by name. Whatever else lies in the root is safe.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -23,6 +29,16 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table in full and return a scan of what was stored."""
+        return replace_table(rows, self.path(name), partition_by)
+
     def import_history(self, history: DataFrame) -> None:
         """Make raw trades stored elsewhere part of raw_trades, in place of any earlier import."""
         replacing(history.select(*HISTORY)).parquet(f"{self.raw_trades.path}/{_IMPORTED}")
+
+    def open_raw_trades(self) -> str:
+        """The path of raw_trades, which is created empty if no trade has been stored yet."""
+        if not Folder(self.spark, self.raw_trades.path).exists():
+            self.import_history(empty_table(self.spark, HISTORY))
+        return self.raw_trades.path

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import notional
-from tapewatch.operators.cleaning import timed_trades, valid_trades
+from tapewatch.operators.cleaning import CLEANING_FIELDS, timed_trades, valid_trades
 from tapewatch.operators.feed_audit import LABEL_COUNTS, feed_summary
-from tapewatch.operators.messages import decode_messages
 from tapewatch.operators.quality import TRADE_TERMS
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS
 from tapewatch.schema import BUY, SELL, trade_fields
@@ -24,13 +23,14 @@ class FeedTotals(Monitor):
     """Running totals of all, suspicious and normal feed records, as they stood after each batch."""
 
     output_mode = "complete"
+    reads = ("is_suspicious",)
 
     def __post_init__(self) -> None:
         layout = dict.fromkeys(["batch_id", *LABEL_COUNTS], "bigint")
         self._totals = RevisedTable(self.spark, f"{self.folder}/feed_totals", layout, ["batch_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed_summary(stream, "batch_id")
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return feed_summary(records, "batch_id")
 
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         # This window has no key, but only one row per batch.
@@ -49,14 +49,15 @@ class FirstSeenTrades(Monitor):
     """
 
     output_mode = "update"
+    reads = CLEANING_FIELDS
 
     def __post_init__(self) -> None:
         layout = {"trade_id": "string", "record_id": "bigint", "batch_id": "bigint", **trade_fields(*TRADE_TERMS)}
         self._trades = EpochTable(self.spark, f"{self.folder}/first_seen_trades", layout)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, records: DataFrame) -> DataFrame:
         # On a stream the clock is fixed per epoch, so an id is new while it has only one reading.
-        stamped = valid_trades(stream).withColumn("seen_at", F.current_timestamp())
+        stamped = valid_trades(records).withColumn("seen_at", F.current_timestamp())
         return stamped.groupBy("trade_id").agg(
             F.min(F.struct("batch_id", "record_id", *TRADE_TERMS)).alias("first"),
             (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
@@ -109,8 +110,8 @@ class SymbolWindows(_WindowMonitor):
         measures = {"trade_count": "bigint", "volume": "bigint", **prices, "large_count": "bigint"}
         self._open_table("symbol_windows", "stock_symbol", measures)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        trades = self._timed(decode_messages(stream))
+    def prepare(self, records: DataFrame) -> DataFrame:
+        trades = self._timed(records)
         return trades.groupBy("stock_symbol", F.window("trade_timestamp", self.length)).agg(
             F.count("*").alias("trade_count"),
             F.sum("quantity").alias("volume"),
@@ -133,8 +134,8 @@ class TraderBursts(_WindowMonitor):
         measures = dict.fromkeys(["trade_count", "total_quantity", "buy_count", "sell_count"], "bigint")
         self._open_table("trader_bursts", "trader_id", measures)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        windows = self._timed(stream).groupBy("trader_id", F.window("trade_timestamp", self.length, self.slide))
+    def prepare(self, records: DataFrame) -> DataFrame:
+        windows = self._timed(records).groupBy("trader_id", F.window("trade_timestamp", self.length, self.slide))
         return windows.agg(
             F.count("*").alias("trade_count"),
             F.sum("quantity").alias("total_quantity"),

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR
-from tapewatch.operators.cleaning import timed_trades, valid_trades
+from tapewatch.operators.cleaning import CLEANING_FIELDS, timed_trades, valid_trades
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
 from tapewatch.plans.joins import join_back
 from tapewatch.schema import Layout, trade_fields
 from tapewatch.sources.epochs import CarriedState, Epoch, EpochTable
+from tapewatch.sources.scratch import cached
 from tapewatch.streaming.monitor import Monitor
 
 _RECORD = {"record_id": "bigint", "batch_id": "bigint"}
@@ -50,11 +51,12 @@ class _CarryOverMonitor(Monitor):
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         # The carried row has no batch_id, so it sorts ahead of the key's new batches.
         carried = self._state.received_by(epoch).where("is_latest").drop("batch_id", "is_latest")
-        summaries = self._summarise(rows).unionByName(carried, allowMissingColumns=True)
         by_batch = Window.partitionBy(self.key).orderBy("batch_id")
         is_latest = F.lead("batch_id").over(by_batch).isNull()
-        steps = self._state.hand_on(self._advance(summaries, by_batch).withColumn("is_latest", is_latest), epoch)
-        self._alerts.append(self._raise_alerts(rows, steps.where("batch_id IS NOT NULL")), epoch)
+        with cached(rows):
+            summaries = self._summarise(rows).unionByName(carried, allowMissingColumns=True)
+            steps = self._state.hand_on(self._advance(summaries, by_batch).withColumn("is_latest", is_latest), epoch)
+            self._alerts.append(self._raise_alerts(rows, steps.where("batch_id IS NOT NULL")), epoch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -71,6 +73,7 @@ class RunningBaselines(_CarryOverMonitor):
     ratio: float = DEFAULT_THRESHOLDS.volume_ratio
     learning_rate: float = 0.2
 
+    reads = CLEANING_FIELDS
     key = "trader_id"
     state_layout = {"baseline_quantity": "double", "next_baseline": "double"}
     alert_table = "baseline_spikes"
@@ -84,8 +87,8 @@ class RunningBaselines(_CarryOverMonitor):
     # Blending leaves an error in the last bits, which must not hide a trade exactly on the limit.
     _RATIO_TOLERANCE = 1e-9
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_trades(stream).select(*_RECORD, "trader_id", "quantity")
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return valid_trades(records).select(*_RECORD, "trader_id", "quantity")
 
     def _summarise(self, trades: DataFrame) -> DataFrame:
         return trades.groupBy("trader_id", "batch_id").agg(F.avg("quantity").alias("next_baseline"))
@@ -119,14 +122,15 @@ class RepeatOffenders(_CarryOverMonitor):
     serious_score: int = 2
     min_streak: int = 3
 
+    reads = (*CLEANING_FIELDS, "is_suspicious")
     key = "trader_id"
     state_layout = {"streak_length": "int", "streak_alerts": "bigint"}
     alert_table = "escalations"
     alert_layout = {"trader_id": "string", "batch_id": "bigint", **state_layout}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, records: DataFrame) -> DataFrame:
         columns = ("batch_id", "trader_id", "stock_symbol", "quantity", "price", "is_suspicious")
-        return valid_trades(stream).select(*columns)
+        return valid_trades(records).select(*columns)
 
     def _summarise(self, trades: DataFrame) -> DataFrame:
         serious = F.count_if(F.col("risk_score") >= self.serious_score)
@@ -159,8 +163,8 @@ class LateTrades(_CarryOverMonitor):
         "latest_seen": "timestamp",
     }
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_trades(valid_trades(stream)).select(*_RECORD, "trade_id", "stock_symbol", "trade_timestamp")
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return timed_trades(valid_trades(records)).select(*_RECORD, "trade_id", "stock_symbol", "trade_timestamp")
 
     def _summarise(self, trades: DataFrame) -> DataFrame:
         return trades.groupBy("stock_symbol", "batch_id").agg(F.max("trade_timestamp").alias("next_latest"))

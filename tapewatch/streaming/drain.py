@@ -9,7 +9,7 @@ from tapewatch.sources.epochs import Epoch
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Epoch], None], output_mode: str = "append"
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Epoch], object], output_mode: str = "append"
 ) -> None:
     """Hand `store` everything that arrived since the progress recorded at `checkpoint`, then stop.
 

@@ -4,13 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapewatch.operators.cleaning import valid_trades, with_ingestion_time, with_trade_time
 from tapewatch.operators.messages import decode_messages
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, batch_counts, score_trades
 from tapewatch.schema import RAW_TRADES
 from tapewatch.sources.epochs import Epoch
+from tapewatch.sources.scratch import cached
 from tapewatch.sources.warehouse import Warehouse
 from tapewatch.streaming.drain import drain
 
@@ -36,24 +36,20 @@ def ingest(
 ) -> list[BatchCounts]:
     """Drain a stream of messages into raw_trades, cleaned_trades and flagged_trades, then stop.
 
-    Messages with a batch_id are scored per batch, however many batches are waiting. Without one, as
-    from a broker, the whole backlog is one batch. The ingestion time is the start of the batch's
-    run in `runs`, or else the clock. Progress is kept in the warehouse unless `checkpoint` is given.
+    Each batch is scored by itself, however many are waiting. The ingestion time is the start of the
+    batch's run in `runs`, or else the clock. Progress is kept in the warehouse unless `checkpoint`
+    is given.
 
     The three writes are not one transaction. After a failure between them the next run repeats the
     epoch, and each write replaces its own earlier attempt.
     """
     stored: list[BatchCounts] = []
-
-    def store(trades: DataFrame, epoch: Epoch) -> None:
-        if "batch_id" not in trades.columns:
-            trades = trades.withColumn("batch_id", F.lit(epoch.number))
-        stored.extend(_store_trades(trades, epoch, warehouse, thresholds))
-
-    # Stamped on the stream, where Spark gives a repeated epoch the clock of its first attempt.
-    stamped = with_ingestion_time(valid_trades(decode_messages(messages)), runs)
-    without_payload = stamped.select(*[name for name in RAW_TRADES if name in stamped.columns])
-    drain(without_payload, checkpoint or warehouse.path("checkpoints/ingest"), store)
+    drain(
+        # Stamped on the stream, where Spark gives a repeated epoch the clock of its first attempt.
+        with_ingestion_time(valid_trades(decode_messages(messages)), runs).select(*RAW_TRADES),
+        checkpoint or warehouse.path("checkpoints/ingest"),
+        lambda trades, epoch: stored.extend(_store_trades(trades, epoch, warehouse, thresholds)),
+    )
     return stored
 
 
@@ -63,13 +59,10 @@ def _store_trades(trades: DataFrame, epoch: Epoch, warehouse: Warehouse, thresho
         return []
     # Scoring reads the stored raw trades back, so the JSON is parsed once and never cached.
     raw = warehouse.raw_trades.append(trades, epoch)
-    scored = with_trade_time(score_trades(raw, thresholds)).persist()
-    try:
+    with cached(with_trade_time(score_trades(raw, thresholds)).drop("timestamp")) as scored:
         warehouse.cleaned_trades.append(scored, epoch)
         warehouse.flagged_trades.append(scored.where("is_flagged"), epoch)
         counts = sorted(BatchCounts(*batch) for batch in batch_counts(scored).collect())
-    finally:
-        scored.unpersist()
     for batch in counts:
         log.info("stored %s", batch)
     return counts

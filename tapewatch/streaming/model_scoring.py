@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tapewatch.models.classifiers import SuspicionModel
 from tapewatch.models.features import FEATURE_INPUTS
 from tapewatch.operators.cleaning import valid_trades
-from tapewatch.operators.messages import decode_messages
 from tapewatch.operators.scoring import BATCH
 from tapewatch.schema import MESSAGE_ID
 from tapewatch.sources.epochs import Epoch, EpochTable
+from tapewatch.sources.scratch import cached
 from tapewatch.streaming.monitor import Monitor
 
 
@@ -30,17 +30,14 @@ class ModelScoring(Monitor):
         layout = {**MESSAGE_ID, "trade_id": "string", "probability": "double"}
         self._scores = EpochTable(self.spark, f"{self.folder}/model_scores", layout)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, records: DataFrame) -> DataFrame:
         record_id = F.xxhash64(*MESSAGE_ID).alias("record_id")
-        return valid_trades(decode_messages(stream)).select(*MESSAGE_ID, "trade_id", *FEATURE_INPUTS, record_id)
+        return valid_trades(records).select(*MESSAGE_ID, "trade_id", *FEATURE_INPUTS, record_id)
 
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         # Finding hot keys reads the trades too, and the JSON should be parsed only once.
-        rows.persist()
-        try:
+        with cached(rows):
             self._scores.append(self._model.predict(rows, scope=BATCH), epoch)
-        finally:
-            rows.unpersist()
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -6,9 +6,12 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewatch.operators.cleaning import CLEANING_FIELDS
+from tapewatch.operators.messages import decode_messages
+from tapewatch.schema import TRADE
 from tapewatch.sources.epochs import Epoch
 from tapewatch.streaming.drain import drain
-from tapewatch.streaming.replay import replay
+from tapewatch.streaming.replay import DEFAULT_DELIVERIES, replay
 
 
 @dataclass
@@ -23,10 +26,12 @@ class Monitor(ABC):
     folder: str
 
     output_mode: ClassVar[str] = "append"
+    # The trade fields that `prepare` looks at. A replay leaves the others behind.
+    reads: ClassVar[tuple[str, ...]] = (*CLEANING_FIELDS, "timestamp")
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs on the stream itself."""
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """The part of the work that runs on the stream of trade records itself."""
 
     @abstractmethod
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
@@ -37,11 +42,13 @@ class Monitor(ABC):
         """The result so far, read from storage."""
 
     def drain(self, stream: DataFrame) -> None:
-        """Process what has arrived since the last drain, then stop."""
-        drain(self.prepare(stream), f"{self.folder}/checkpoint", self.store, self.output_mode)
+        """Process what a stream of trade records or of messages has gained since the last drain."""
+        records = decode_messages(stream) if "msg_value" in stream.columns else stream
+        drain(self.prepare(records), f"{self.folder}/checkpoint", self.store, self.output_mode)
 
-    def replay(self, table: DataFrame) -> DataFrame:
+    def replay(self, table: DataFrame, deliveries: int | None = DEFAULT_DELIVERIES) -> DataFrame:
         """Play a stored table through the monitor and return the final result."""
-        for stream in replay(table):
+        unread = [field for field in TRADE if field not in self.reads]
+        for stream in replay(table.drop(*unread), deliveries):
             self.drain(stream)
         return self.result()

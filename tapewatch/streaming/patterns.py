@@ -20,6 +20,7 @@ from tapewatch.plans.joins import join_back
 from tapewatch.plans.sessions import merge_spans
 from tapewatch.schema import trade_fields
 from tapewatch.sources.epochs import Epoch, EpochTable, RevisedTable
+from tapewatch.sources.scratch import cached
 from tapewatch.sources.tables import clustered_by
 from tapewatch.streaming.monitor import Monitor
 
@@ -71,8 +72,8 @@ class WashPairs(Monitor):
         self._pairs = EpochTable(self.spark, f"{self.folder}/wash_alerts", layout)
         self._memory = _TradeMemory(self.spark, f"{self.folder}/memory")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_trades(valid_trades(stream)).select(*_REMEMBERED_TRADE)
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return timed_trades(valid_trades(records)).select(*_REMEMBERED_TRADE)
 
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         new = self._memory.add(rows, epoch)
@@ -104,8 +105,8 @@ class SpoofSequences(Monitor):
         self._sequences = RevisedTable(self.spark, f"{self.folder}/spoof_alerts", layout, ["large_record_id"])
         self._memory = _TradeMemory(self.spark, f"{self.folder}/memory")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_trades(valid_trades(stream)).select(*_REMEMBERED_TRADE)
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return timed_trades(valid_trades(records)).select(*_REMEMBERED_TRADE)
 
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         within = self.pattern.within
@@ -131,6 +132,7 @@ class TraderSessions(Monitor):
 
     max_gap: int = 10 * MINUTE
 
+    reads = (*Monitor.reads, "is_suspicious")
     _MEASURES = {"trade_count": F.sum, "total_quantity": F.sum, "max_quantity": F.max, "suspicious_count": F.sum}
 
     def __post_init__(self) -> None:
@@ -140,11 +142,25 @@ class TraderSessions(Monitor):
         key = ["trader_id", "first_micros", *days]
         self._sessions = RevisedTable(self.spark, f"{self.folder}/trader_sessions", layout, key, days)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed_trades(valid_trades(stream)).select("trader_id", "trade_micros", "quantity", "is_suspicious")
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return timed_trades(valid_trades(records)).select("trader_id", "trade_micros", "quantity", "is_suspicious")
 
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
-        spans = rows.selectExpr(
+        days = {f"{end}_day": time_bucket(f"{end}_micros", DAY) for end in ("first", "last")}
+        with cached(rows):
+            self._sessions.revise(clustered_by(self._changes(rows, epoch).withColumns(days), "first_day"), epoch)
+
+    def result(self) -> DataFrame:
+        return self._sessions.read().selectExpr(
+            "trader_id",
+            "timestamp_micros(first_micros) AS session_start",
+            "timestamp_micros(last_micros) AS session_end",
+            *self._MEASURES,
+        )
+
+    def _changes(self, trades: DataFrame, epoch: Epoch) -> DataFrame:
+        """The stored sessions near the trades, withdrawn, and the sessions that the two form together."""
+        spans = trades.selectExpr(
             "trader_id",
             "trade_micros AS first_micros",
             "trade_micros AS last_micros",
@@ -153,21 +169,11 @@ class TraderSessions(Monitor):
             "quantity AS max_quantity",
             "int(is_suspicious IS TRUE) AS suspicious_count",
         )
-        reopened = self._sessions_near(rows, epoch).select(*spans.columns).distinct()
+        reopened = self._sessions_near(trades, epoch).select(*spans.columns).distinct()
         merged = merge_spans(spans.union(reopened), ["trader_id"], self.max_gap, self._MEASURES)
-        changes = merged.withColumn("is_withdrawn", F.lit(False)).unionByName(
+        return merged.withColumn("is_withdrawn", F.lit(False)).unionByName(
             reopened.withColumn("is_withdrawn", F.lit(True))
         )
-        days = {f"{end}_day": time_bucket(f"{end}_micros", DAY) for end in ("first", "last")}
-        self._sessions.revise(clustered_by(changes.withColumns(days), "first_day"), epoch)
-
-    def result(self) -> DataFrame:
-        return self._sessions.read().selectExpr(
-            "trader_id",
-            "timestamp_micros(first_micros) AS session_start",
-            "timestamp_micros(last_micros) AS session_end",
-            *self._MEASURES,
-        )
 
     def _sessions_near(self, trades: DataFrame, epoch: Epoch) -> DataFrame:
         """The stored sessions that the trades may join, once for each hour they have in common."""

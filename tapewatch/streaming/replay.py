@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.scratch import scratch_folder
 
+DEFAULT_DELIVERIES = 2
 
-def replay(table: DataFrame, deliveries: int | None = 2) -> Iterator[DataFrame]:
+
+def replay(table: DataFrame, deliveries: int | None = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
     """Deliver a table's batches in ascending order, and yield the stream after each delivery.
 
     The batches are spread over at most `deliveries` deliveries, or get one each if that is None.
