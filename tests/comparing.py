@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with DuckDB, regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,20 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
+    """One column as a list, or several as a list of tuples, sorted `by` a column or else by themselves."""
+    table = rows.orderBy(by or list(columns)).select(*columns).toArrow()
+    lists = [column.to_pylist() for column in table.columns]
+    return lists[0] if len(lists) == 1 else list(zip(*lists))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in full. Once the rows have been collected, it is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ by the order they were summed in."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
