@@ -1,21 +1,21 @@
-"""Decision trees that learn the upstream labels from stored trades, so that new trades need none.
+"""Scorecards that learn the upstream labels from stored trades, so that new trades need none.
 
-A tree can be shown to a compliance officer as a list of rules. It is fitted on one weighted row per
-combination of features and label. That gives the same tree as all the trades would, for the cost of
-counting them, and involves no sampling: the same trades always give the same model.
+A scorecard gives a trade points for each trait it has, which a compliance officer can follow. The
+points come from a logistic regression on one weighted row per combination of traits and label. That
+is the same fit as on all the trades, for the cost of counting them once, and it involves no
+sampling: the same trades always give the same model.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.models.features import FEATURE_INPUTS, FEATURES, with_features
+from tapewatch.models.features import FEATURE_INPUTS, TRAITS, with_features
 from tapewatch.schema import NORMAL, SPOOFING, WASH_TRADE
 from tapewatch.sources.scratch import materialize
 
@@ -26,38 +26,36 @@ _PRIOR_WEIGHT = 2**-10
 
 
 @dataclass(frozen=True)
-class _TradeClassifier:
-    tree: DecisionTreeClassificationModel
+class _Scorecard:
+    regression: LogisticRegressionModel
 
     # A SQL expression for a trade's class, counted from 0, or null if it is not known.
     label: ClassVar[str]
     class_count: ClassVar[int]
 
     @classmethod
-    def fit(cls, stored: DataFrame, max_depth: int = 6, min_leaf_trades: int = 10) -> Self:
-        """Learn from valid stored trades, ignoring those whose class is not known."""
+    def fit(cls, stored: DataFrame, caution: float = 2.0) -> Self:
+        """Learn from valid stored trades, ignoring those whose class is not known.
+
+        `caution` pulls the points towards zero. It does not grow with the history, so it tames the
+        rare traits of a short one and hardly matters in a long one.
+        """
         counts = materialize(cls._training_counts(stored))
         total = counts.agg(F.sum("weight")).first()[0]
-        learner = DecisionTreeClassifier(
-            weightCol="weight",
-            maxDepth=max_depth,
-            minWeightFractionPerNode=min(min_leaf_trades / total, 0.25),
-            # With this many bins MLlib looks at all the counts for split points instead of a sample.
-            maxBins=256,
-            probabilityCol="_shares",
-            predictionCol="_class",
-            rawPredictionCol="",
-            seed=0,
+        learner = LogisticRegression(
+            family="multinomial", weightCol="weight", regParam=caution / total, standardization=False, tol=1e-4
         )
-        return cls(learner.fit(_assembled(counts)))
+        # The counts are a few thousand rows. In one fixed order they add up alike, to the last bit.
+        examples = counts.coalesce(1).sortWithinPartitions(*counts.columns)
+        return cls(learner.fit(examples.withColumn("features", array_to_vector(F.col("traits")))))
 
     def save(self, path: str) -> None:
         """Save the model at a new path. An existing model is never replaced under a running job."""
-        self.tree.save(path)
+        self.regression.save(path)
 
     @classmethod
     def load(cls, path: str) -> Self:
-        return cls(DecisionTreeClassificationModel.load(path))
+        return cls(LogisticRegressionModel.load(path))
 
     @classmethod
     def _training_counts(cls, stored: DataFrame) -> DataFrame:
@@ -67,17 +65,27 @@ class _TradeClassifier:
             .count()
             .withColumn("record_id", F.xxhash64(*FEATURE_INPUTS, "label"))
         )
+        traits = F.array(*[F.expr(f"if({trait}, 1, 0)") for trait in TRAITS]).alias("traits")
         labelled = with_features(distinct).where("label IS NOT NULL")
-        counts = labelled.groupBy(*FEATURES, "label").agg(F.sum("count").cast("double").alias("weight"))
+        counts = labelled.groupBy(traits, "label").agg(F.sum("count").cast("double").alias("weight"))
         prior = stored.sparkSession.range(cls.class_count, numPartitions=1)
-        return counts.union(prior.select(*[F.lit(0) for _ in FEATURES], "id", F.lit(_PRIOR_WEIGHT)))
+        return counts.union(prior.select(F.array_repeat(F.lit(0), len(TRAITS)), "id", F.lit(_PRIOR_WEIGHT)))
 
     def _classify(self, trades: DataFrame, scope: Sequence[str], outputs: dict[str, Column]) -> DataFrame:
-        classified = self.tree.transform(_assembled(with_features(trades, scope)))
-        return classified.withColumns(outputs).drop(*FEATURES, "features", "_shares", "_class")
+        """Replace the features' inputs by `outputs`, which may use `points`: an array with a total per class.
+
+        The totals are plain SQL, so scoring stays in generated code and builds no vector per trade.
+        """
+        model, totals = self.regression, []
+        for base, weights in zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray()):
+            earned = [f"if({trait}, {weight}D, 0D)" for trait, weight in zip(TRAITS, weights, strict=True)]
+            totals.append(F.expr(" + ".join([f"{base}D", *earned])))
+        kept = [column for column in trades.columns if column not in FEATURE_INPUTS]
+        scored = with_features(trades, scope).withColumn("points", F.array(*totals))
+        return scored.withColumns(outputs).select(*kept, *outputs)
 
 
-class SuspicionModel(_TradeClassifier):
+class SuspicionModel(_Scorecard):
     """Estimates the chance that a trade is suspicious."""
 
     label = "int(is_suspicious)"
@@ -85,11 +93,11 @@ class SuspicionModel(_TradeClassifier):
 
     def predict(self, trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Replace the features' inputs by `probability` and `is_predicted`: at least one half."""
-        scored = self._classify(trades, scope, {"probability": vector_to_array(F.col("_shares"))[1]})
+        scored = self._classify(trades, scope, {"probability": F.expr("1 / (1 + exp(points[0] - points[1]))")})
         return scored.withColumn("is_predicted", F.col("probability") >= 0.5)
 
 
-class AbuseTypeModel(_TradeClassifier):
+class AbuseTypeModel(_Scorecard):
     """Tells wash trades, spoofing and normal trades apart. Any other label counts as normal."""
 
     label = f"decode(suspicious_type, '{WASH_TRADE}', 1, '{SPOOFING}', 2, 0)"
@@ -98,20 +106,20 @@ class AbuseTypeModel(_TradeClassifier):
     def predict(self, trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Replace the features' inputs by `predicted_type`, beside the labelled `actual_type`."""
         names = F.lit(list(ABUSE_TYPES))
-        types = {"actual_type": names[F.expr(self.label)], "predicted_type": names[F.expr("int(_class)")]}
-        return self._classify(trades, scope, types)
+        best = F.expr("int(array_position(points, array_max(points))) - 1")
+        return self._classify(trades, scope, {"actual_type": names[F.expr(self.label)], "predicted_type": names[best]})
 
 
 def suspicion_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve and the mean squared error, over the trades that have a label."""
-    leaves = scored.groupBy("probability").agg(
+    levels = scored.groupBy("probability").agg(
         F.count_if("is_suspicious").cast("double").alias("positives"),
         F.count_if(~F.col("is_suspicious")).cast("double").alias("negatives"),
     )
-    # This window has no key, but only one row per leaf of the tree. Ties count half.
+    # This window has no key, but only one row per combination of traits. Ties count half.
     outranked = F.sum("negatives").over(Window.orderBy("probability")) - F.col("negatives") / 2
     squared_error = "positives * pow(1 - probability, 2) + negatives * pow(probability, 2)"
-    return leaves.withColumn("outranked", outranked).selectExpr(
+    return levels.withColumn("outranked", outranked).selectExpr(
         "bigint(coalesce(sum(positives + negatives), 0)) AS labelled_trades",
         "try_divide(sum(positives * outranked), sum(positives) * sum(negatives)) AS area_under_roc",
         f"try_divide(sum({squared_error}), sum(positives + negatives)) AS mean_squared_error",
@@ -121,7 +129,3 @@ def suspicion_quality(scored: DataFrame) -> DataFrame:
 def type_confusion(predicted: DataFrame) -> DataFrame:
     """How many trades of each actual type were given each predicted type."""
     return predicted.groupBy("actual_type", "predicted_type").agg(F.count("*").alias("trade_count"))
-
-
-def _assembled(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

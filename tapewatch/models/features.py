@@ -1,53 +1,51 @@
-"""What the classifiers know about a trade: its size, its side, and how soon its trader reversed it.
+"""What the classifiers know about a trade: its size, its side, and how near the other side came.
 
-Every feature is a small whole number, so any number of trades reduces to a bounded table of counts.
-No feature reads the upstream labels.
+Every trait is a yes or a no, and those about one measure are nested. So any number of trades
+reduces to a few thousand combinations. No trait reads the upstream labels.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR, MINUTE, SECOND
 from tapewatch.operators.cleaning import with_trade_time
+from tapewatch.operators.counterparties import LOT
 from tapewatch.operators.spoofing import TRADER_IN_SYMBOL
 from tapewatch.operators.wash import OWN_LOT, with_opposite_gap
 from tapewatch.schema import SELL
 
 FEATURE_INPUTS = (*OWN_LOT, "order_type", "timestamp")
-FEATURES = ("size_class", "is_sell", "has_time", "symbol_reversal_class", "lot_reversal_class")
 
-# Sizes step up as 1, 2, 5, 10, 20 and so on.
-_SIZE_STEPS = [digit * 10**power for power in range(7) for digit in (1, 2, 5)]
-# A delay of exactly one of these still belongs to the class below it.
-_DELAY_STEPS = [limit + 1 for limit in (SECOND, 10 * SECOND, MINUTE, 10 * MINUTE, HOUR)]
+_SIZES = [digit * 10**power for power in range(1, 6) for digit in (1, 2, 5)]
+_DELAYS = [SECOND, 10 * SECOND, MINUTE, 10 * MINUTE, HOUR]
+
+# SQL conditions on the result of `with_features`, in the order of a saved model's weights. Null is a no.
+TRAITS = (
+    *[f"quantity >= {size}" for size in _SIZES],
+    *[f"reversal_gap <= {delay}" for delay in _DELAYS],
+    *[f"match_gap <= {delay}" for delay in _DELAYS],
+    # Equally far off, the two are almost surely one trade, which is the mark of a wash.
+    "reversal_gap = match_gap",
+    "is_sell",
+    "trade_timestamp IS NULL",
+)
 
 
 def with_features(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Replace the `FEATURE_INPUTS` of valid trades, which need a record_id, by the `FEATURES`.
+    """Add what the `TRAITS` look at to valid trades, which need a record_id.
 
-    A reversal is the trader's nearest trade on the other side, in the same symbol or in the very
-    same lot, among the trades of the same `scope`.
+    Two of the nearest trades on the other side count, among those of the same `scope`: the
+    *reversal*, by the same trader in the symbol, and the *match*, by anyone in the very same lot.
+    A trade without a time keeps its row, but loses its side so that it is neither.
     """
-    # A trade without a time keeps its row, but loses its side so that it reverses nothing.
     placed = with_trade_time(trades).withColumns(
         {
-            "size_class": _step_reached("quantity", _SIZE_STEPS),
-            "is_sell": F.expr(f"int(order_type <=> '{SELL}')"),
-            "has_time": F.expr("int(trade_timestamp IS NOT NULL)"),
+            "is_sell": F.col("order_type") == SELL,
             "trade_micros": F.expr("coalesce(unix_micros(trade_timestamp), 0)"),
             "order_type": F.expr("if(trade_timestamp IS NULL, NULL, order_type)"),
         }
     )
-    described = placed
-    for feature, keys in (("symbol_reversal_class", TRADER_IN_SYMBOL), ("lot_reversal_class", OWN_LOT)):
-        delays = with_opposite_gap(described, [*scope, *keys], feature, like=placed)
-        described = delays.withColumn(feature, _step_reached(feature, _DELAY_STEPS))
-    return described.drop(*FEATURE_INPUTS, "trade_timestamp", "trade_micros")
-
-
-def _step_reached(column: str, steps: Sequence[int]) -> Column:
-    """How many of the ascending `steps` the value has reached. Null counts as beyond them all."""
-    cases = " ".join(f"WHEN {column} < {step} THEN {index}" for index, step in enumerate(steps))
-    return F.expr(f"CASE {cases} ELSE {len(steps)} END")
+    with_reversals = with_opposite_gap(placed, [*scope, *TRADER_IN_SYMBOL], "reversal_gap")
+    return with_opposite_gap(with_reversals, [*scope, *LOT], "match_gap", like=placed)

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tapewatch.jobs.training import train_abuse_type_model, train_suspicion_model
 from tapewatch.models.anomaly import anomaly_scores
