@@ -43,7 +43,7 @@ def score_against_history(
         .groupBy("stock_symbol")
         .agg(F.max_by("run_price", "ingestion_timestamp").alias("avg_stock_price"))
     )
-    compared = join_back(join_back(incoming, traders, ["trader_id"]), symbols, ["stock_symbol"])
+    compared = join_back(join_back(incoming, traders, ["trader_id"]), symbols, ["stock_symbol"], like=incoming)
     return apply_rules(with_deviations(compared), thresholds).withColumnsRenamed(
         {"avg_trader_quantity": "usual_quantity", "avg_stock_price": "usual_price"}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR, MINUTE, buckets_covering, time_bucket
 from tapewatch.plans.graphs import blend_with_peers, both_ways, connected_components, directed_triangles
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_back, join_on_hash
 from tapewatch.plans.timeline import Nearest, Sum, Timeline
 from tapewatch.schema import BUY, SELL
 from tapewatch.sources.scratch import materialize
@@ -150,7 +150,7 @@ def _join_buyers(sells: DataFrame, timed: DataFrame, within: int) -> DataFrame:
     earliest, latest = f"buy_first - {within}", f"buy_last + {within}"
     reached = F.explode(buckets_covering(earliest, latest, 2 * within))
     buys = _bursts(timed, BUY, within).withColumn("reached_period", reached)
-    return sells.join(buys, [*LOT, "reached_period"]).where(
+    return join_on_hash(sells, buys, [*LOT, "reached_period"]).where(
         f"seller <> buyer AND sell_last >= {earliest} AND sell_first <= {latest}"
     )
 
@@ -159,12 +159,11 @@ def _count_trade_by_trade(burst_pairs: DataFrame, timed: DataFrame, within: int)
     """Count matches in time linear in the trades: a buy is open from `within` before to after it."""
     both_sides = f"stack(2, '{SELL}', seller, sell_period, '{BUY}', buyer, buy_period)"
     wanted = burst_pairs.selectExpr(*_BURST_PAIR, f"{both_sides} AS (order_type, trader_id, period)")
-    instants = (
-        timed.withColumn("period", time_bucket("trade_micros", 2 * within))
-        .join(wanted, [*LOT, "order_type", "trader_id", "period"])
-        .groupBy(*_BURST_PAIR, "order_type", "trade_micros")
-        .count()
-    )
+    burst = [*LOT, "order_type", "trader_id", "period"]
+    trades = timed.withColumn("period", time_bucket("trade_micros", 2 * within))
+    # Copies of a trade are counted before they go to each of the pairs that their burst is in.
+    involved = join_back(trades, wanted.select(*burst).distinct(), burst, "left_semi")
+    instants = join_on_hash(involved.groupBy(*burst, "trade_micros").count(), wanted, burst)
     # At equal times a buy opens before the sells look, and closes after.
     opens, looks, closes = -1, 0, 1
     moments = f"""inline(if(order_type = '{SELL}',

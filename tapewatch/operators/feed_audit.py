@@ -130,25 +130,28 @@ def amended_trades(trades: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order
 def reconcile_with_history(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming trades whose id is already stored, as 'resent' unchanged or as 'changed'.
 
-    One pass over the history keeps the few versions whose ids come in. With one row per id and one
-    per version to join to, an id that is repeated on both sides never multiplies.
+    The few ids that occur on both sides are found first, by one aggregation over just the ids. With
+    one row per id and one per version to join to, an id that is repeated on both sides never multiplies.
     """
-    version = ["trade_id", *TRADE_TERMS]
-    versions = materialize(
-        join_back(stored, incoming.select("trade_id").distinct(), ["trade_id"], "left_semi")
-        .groupBy(*version)
-        .agg(F.count("*").alias("copies"), F.max("ingestion_timestamp").alias("stored_at"))
+    sightings = stored.selectExpr("trade_id", "true AS is_stored", "ingestion_timestamp").unionByName(
+        incoming.selectExpr("trade_id", "false AS is_stored"), allowMissingColumns=True
     )
-    ids = versions.groupBy("trade_id").agg(
-        F.sum("copies").alias("stored_rows"), F.max("stored_at").alias("last_stored_at")
+    ids = materialize(
+        sightings.groupBy("trade_id")
+        .agg(
+            F.count("*").alias("sightings"),
+            F.count_if("is_stored").alias("stored_rows"),
+            F.max("ingestion_timestamp").alias("last_stored_at"),
+        )
+        .where("stored_rows > 0 AND stored_rows < sightings")
     )
-    return join_back(join_back(incoming, ids, ["trade_id"], "inner"), versions, version).selectExpr(
-        "record_id",
-        "batch_id",
-        "trade_id",
-        "stored_rows",
-        "last_stored_at",
-        "if(copies IS NULL, 'changed', 'resent') AS status",
+    version = ["trade_id", *TRADE_TERMS]
+    versions = join_back(stored, ids, ["trade_id"], "left_semi").select(*version).distinct()
+    known = join_back(incoming, ids, ["trade_id"], "inner")
+    return (
+        join_back(known, versions.withColumn("status", F.lit("resent")), version, like=incoming)
+        .select("record_id", "batch_id", "trade_id", "stored_rows", "last_stored_at", "status")
+        .fillna({"status": "changed"})
     )
 
 

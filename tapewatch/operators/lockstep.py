@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MINUTE, time_bucket
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_on_hash
 from tapewatch.sources.scratch import materialize
 
 _SLOT = ("stock_symbol", "minute")
@@ -55,8 +55,8 @@ def _shared_slots(timed: DataFrame, min_slots: int) -> DataFrame:
     slots = timed.select("trader_id", "stock_symbol", minute).distinct()
     sizes = slots.groupBy("trader_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_slots)
     meeting_places = slots.groupBy(*_SLOT).count().where("count > 1")
-    shared = join_back(slots, meeting_places, _SLOT, "left_semi")
-    return materialize(join_back(shared, sizes, ["trader_id"], "inner"))
+    shared = join_on_hash(slots, meeting_places, _SLOT, "left_semi")
+    return materialize(join_on_hash(shared, sizes, ["trader_id"]))
 
 
 def _candidate_pairs(slots: DataFrame, min_similarity: float, min_slots: int) -> DataFrame:

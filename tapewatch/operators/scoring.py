@@ -44,9 +44,7 @@ def with_baselines(trades: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame
         F.avg("quantity").alias("avg_trader_quantity"), F.count("*").alias("trader_trade_count")
     )
     symbols = trades.groupBy(*symbol).agg(F.avg("price").alias("avg_stock_price"))
-    # Traders go first. There may be too many to broadcast, and while the trades are shuffled for
-    # that join Spark measures the far fewer symbols, whose join then needs no second shuffle.
-    return with_deviations(join_back(join_back(trades, traders, trader), symbols, symbol))
+    return with_deviations(join_back(join_back(trades, traders, trader), symbols, symbol, like=trades))
 
 
 def with_deviations(trades: DataFrame) -> DataFrame:

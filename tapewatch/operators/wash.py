@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.measures import side_sign
 from tapewatch.functions.times import MINUTE, buckets_covering, time_bucket, utc_date
 from tapewatch.operators.cleaning import TRADE_ORDER
+from tapewatch.plans.joins import join_pairs
 from tapewatch.plans.recurrences import with_bounded_counter
 from tapewatch.plans.timeline import Nearest, Sum, Timeline
 from tapewatch.schema import BUY, SELL
@@ -35,7 +36,7 @@ def pair_legs(buys_from: DataFrame, sells_from: DataFrame, within: int = WASH_WI
     reachable = buckets_covering(f"buy_trade_micros - {within}", f"buy_trade_micros + {within}", 2 * within)
     buys = _legs(buys_from, BUY).withColumn("period", F.explode(reachable))
     sells = _legs(sells_from, SELL).withColumn("period", time_bucket("sell_trade_micros", 2 * within))
-    return _with_gap(buys.join(sells, [*OWN_LOT, "period"])).where(f"abs(gap_micros) <= {within}")
+    return _with_gap(join_pairs(buys, sells, [*OWN_LOT, "period"])).where(f"abs(gap_micros) <= {within}")
 
 
 def wash_pairs(timed: DataFrame, within: int = WASH_WINDOW) -> DataFrame:

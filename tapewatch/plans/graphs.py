@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_on_hash
 from tapewatch.sources.scratch import materialize
 
 _SWEEPS_PER_CHECK = 4
@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = edges.groupBy("node").agg(F.expr(f"min(least({own}, {peer})).id AS component"))
         merges.append(merge)
         for _ in ("node", "peer"):
-            edges = join_back(edges, merge, ["node"]).selectExpr("peer AS node", "component AS peer")
+            edges = join_on_hash(edges, merge, ["node"], "left").selectExpr("peer AS node", "component AS peer")
         edges = materialize(edges.where("node <> peer").distinct())
 
     labels = merges.pop() if merges else edges.selectExpr("node", "peer AS component")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = join_back(merge, later, ["component"])
+        labels = join_on_hash(merge, later, ["component"], "left")
         labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
@@ -53,13 +53,13 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ranked = edges
     for end in ("source", "target"):
         degree = degrees.withColumnsRenamed({"node": end, "count": f"{end}_degree"})
-        ranked = join_back(ranked, degree, [*scope, end])
+        ranked = join_on_hash(ranked, degree, [*scope, end], "left")
     uphill = F.expr("source_degree < target_degree OR (source_degree = target_degree AND source < target)")
 
     leaving = ranked.where(uphill).selectExpr(*scope, "source AS x", "target AS y")
     arriving = ranked.where(~uphill).selectExpr(*scope, "source AS z", "target AS x")
     closing = edges.selectExpr(*scope, "source AS y", "target AS z")
-    return join_back(leaving.join(arriving, [*scope, "x"]), closing, [*scope, "y", "z"], "left_semi")
+    return join_on_hash(leaving.join(arriving, [*scope, "x"]), closing, [*scope, "y", "z"], "left_semi")
 
 
 def blend_with_peers(edges: DataFrame, peer_share: float, tolerance: float) -> DataFrame:
@@ -80,7 +80,7 @@ def blend_with_peers(edges: DataFrame, peer_share: float, tolerance: float) -> D
 
     def sweep(state: DataFrame) -> DataFrame:
         peers = state.selectExpr("node AS peer", "estimate", "previous")
-        gathered = join_back(edges, peers, ["peer"], "inner").groupBy("node")
+        gathered = join_on_hash(edges, peers, ["peer"]).groupBy("node")
         return gathered.agg(
             F.expr(f"{1 - peer_share}D * max(own) AS base"),
             F.expr(f"{peer_share}D * sum(weight * estimate) / sum(weight) AS spread"),

@@ -1,22 +1,91 @@
-"""Attaching per-group figures to the rows of each group."""
+"""Equi-joins that stay balanced when one key holds much of a side. Null keys match, as in a grouping.
+
+Adaptive execution splits a skewed join too, but it finds skew by compressed size, and the copies of
+one trade compress to almost nothing. So wherever trades are joined, hot keys are salted here.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.plans.slicing import hot_key_pieces
+from tapewatch.sources.scratch import materialize
+
+# Files can be small and still hold too many rows for a hash table on every executor.
+MAX_BROADCAST_ROWS = 2_000_000
 
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a summary with one row per key onto `rows`. Null keys match each other, as in a grouping.
+
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Join a summary with one row per key onto `rows`, by a left, inner or semi join.
 
     Aggregating and joining back replaces a whole-partition window, which would put a hot key's rows
-    in one task. Spark broadcasts the summary if its size is under the broadcast threshold, and
-    otherwise shuffles both sides and splits the hot key's partition over many tasks.
+    in one task. Spark's estimate of a summary follows the size of its input, so one that may be too
+    large to broadcast is first written out and measured. Only if it really is are `rows` shuffled.
+    Their hot keys are then found by sampling them, or `like` if that has the same keys and is cheaper.
+    """
+    if not _is_under_broadcast_threshold(summary):
+        summary = materialize(summary)
+        if not _is_under_broadcast_threshold(summary) or summary.count() > MAX_BROADCAST_ROWS:
+            rows, summary = _salted(rows, summary, keys, "_salt", like)
+            return join_on_hash(rows, summary.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_on_hash(rows, F.broadcast(summary), keys, how)
+
+
+def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may have many rows of one key."""
+    if _is_under_broadcast_threshold(left) or _is_under_broadcast_threshold(right):
+        return join_on_hash(left, right, keys)
+    salted_left, copied_right = _salted(left, right, keys, "_left_salt")
+    right, left = _salted(copied_right, salted_left, keys, "_right_salt", like=right)
+    return join_on_hash(left, right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
+def join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The plain join, which runs no job of its own. It suits tables without copies, such as edges.
 
-    It can split only a join whose sides both come straight from a shuffle. A plain equi-join would
-    reuse the partitioning of the aggregation and so forfeit that; the null-safe condition hashes
-    differently and keeps it possible.
+    Spark sorts quickly only where the first eight bytes of the first key differ, and ids and batches
+    mostly share those. So the join is on a hash of all keys, which are then compared to rule out
+    collisions. Both sides so also come straight from a shuffle, which lets Spark split a hot key.
     """
-    aliases = {key: f"_summary_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    aliases = {key: f"_joined_{key}" for key in keys}
+    # Equal numbers hash alike only if their types are equal too.
+    types = dict(left.dtypes)
+    right_hash = _hash([f"CAST({alias} AS {types[key]})" for key, alias in aliases.items()])
+    # Joined by AND instead of `least`, these comparisons would be taken for further join keys.
+    same_keys = ", ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    condition = F.expr(f"{_hash(keys)} = {right_hash} AND least(true, {same_keys})")
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _is_under_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's bytes is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted(
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], salt: str, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key of `spread` over several values of `salt`, and give `copied` a row for each."""
+    sampled = spread if like is None else like
+    pieces = hot_key_pieces(sampled, keys, _record_id(sampled, otherwise=F.monotonically_increasing_id()))
+    if pieces is None:
+        return spread.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
+    # Unlike a random number, either is the same when a lost task runs again.
+    draw = F.xxhash64(_record_id(spread, otherwise=F.spark_partition_id()))
+    return (
+        spread.withColumn(salt, F.pmod(draw, pieces).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _record_id(rows: DataFrame, otherwise: Column) -> Column:
+    """The rows' record id, which may bear a prefix such as ``buy_``."""
+    return next((F.col(name) for name in rows.columns if name.endswith("record_id")), otherwise)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_on_hash
 from tapewatch.plans.slicing import IS_HOT, SLICE
 from tapewatch.plans.timeline import Timeline
 
@@ -81,7 +81,7 @@ def with_bounded_counter(timeline: Timeline, floor: str, ceiling: str, name: str
         starts = fold_in_order(slices, timeline.keys, [SLICE], ["step", "low", "high"], state_schema, combine)
         starts = starts.selectExpr(*timeline.partition, "least(greatest(_shift, _low), _high) AS _start")
         # One row per slice, and the size of the sample bounds the number of slices.
-        rows = join_back(rows, F.broadcast(starts), timeline.partition).fillna({"_start": 0})
+        rows = join_on_hash(rows, F.broadcast(starts), timeline.partition, "left").fillna({"_start": 0})
     else:
         rows = rows.withColumn("_start", F.lit(0))
     counter = F.expr("least(greatest(_start + _shift, _low), _high)")

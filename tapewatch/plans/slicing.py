@@ -1,4 +1,4 @@
-"""Cutting the rows of hot keys into consecutive slices of similar size.
+"""Finding hot keys, and cutting their rows into consecutive slices of similar size.
 
 Fixed time buckets would not do: a burst, a stuck clock or a storm of resends can put most of a key
 in one bucket. The cuts come from a sample of the rows instead, as in a range partitioning, so they
@@ -10,6 +10,7 @@ never null, and together unique within a key. A cut is the position of a sampled
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -44,6 +45,21 @@ def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> l
     return cuts
 
 
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str], row_id: Column) -> Column | None:
+    """An expression for how many slices' worth of `rows` a key has, which is 1 unless it is hot.
+
+    `row_id` is a number that tells the rows apart. Runs one sampling job; None if no key is hot.
+    """
+    cuts_per_key = Counter(cut[0] for cut in choose_cuts(rows.withColumn("record_id", row_id), keys, ["record_id"]))
+    if not cuts_per_key:
+        return None
+    types = dict(rows.dtypes)
+    key_hash = _key_hash([F.col(key).cast(types[key]) for key in keys])
+    cuts = F.map_from_arrays(F.lit(list(cuts_per_key)), F.lit(list(cuts_per_key.values())))
+    # Spark searches a map entry by entry, so cold keys are told apart by a set first.
+    return F.when(key_hash.isin(*cuts_per_key), cuts[key_hash] + 1).otherwise(1)
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple]) -> DataFrame:
     """Add `IS_HOT` and `SLICE`: for a hot key the number of cuts up to the row, for others null.
 
@@ -62,7 +78,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts
     return rows.drop("_position").withColumn(SLICE, once_per_row(F.col(SLICE)))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias("key_hash")
 
 

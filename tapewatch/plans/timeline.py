@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_on_hash
 from tapewatch.plans.slicing import IS_HOT, SLICE, choose_cuts, with_slices
 
 Reach = Literal["before", "after", "all"]
@@ -116,7 +116,7 @@ class Timeline:
             finished = {name: spec.combine([name]) for name, spec in columns.items()}
             return replace(self, sliced=rows.withColumns(finished))
         # One row per slice, and the size of the sample bounds the number of slices.
-        rows = join_back(rows, F.broadcast(self._from_other_slices(columns)), self.partition)
+        rows = join_on_hash(rows, F.broadcast(self._from_other_slices(columns)), self.partition, "left")
         finished = {name: spec.combine([name, f"_other_{name}"]) for name, spec in columns.items()}
         return replace(self, sliced=rows.withColumns(finished).drop(*[f"_other_{name}" for name in columns]))
 

@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: adaptive execution measures each side, broadcasts the ones
-    # that fit and splits the hot partitions of the rest.
+    # Adaptive execution sizes the tasks, and splits a hub's partition in joins between traders.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,5 +1,9 @@
 """The few folder operations the jobs need, on whichever file system Spark itself would use."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -42,11 +46,18 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def new_temporary_child(self, name: str) -> "Folder":
-        """Make a folder that did not exist before, to be removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """A new folder with a name of its own, removed at the end of the block."""
+        child = self.session_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
+    def session_child(self, prefix: str) -> "Folder":
+        """A new folder with a name of its own, removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
         child.create()
         self._files.deleteOnExit(child._location)
         return child

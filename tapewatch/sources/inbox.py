@@ -1,7 +1,7 @@
 """A folder that receives whole batches and is read as a stream."""
 
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,11 +24,12 @@ class Inbox:
         """The batches delivered so far."""
         return self._folder.numbered("batch_id")
 
-    def stage(self, rows: DataFrame, compression: str = "snappy") -> Folder:
-        """Write batches where no stream sees them yet."""
-        staged = self._folder.new_temporary_child(f"_staged-{uuid.uuid4().hex}")
-        rows.write.mode("append").partitionBy("batch_id").parquet(staged.path, compression=compression)
-        return staged
+    @contextmanager
+    def staging(self, rows: DataFrame, compression: str = "snappy") -> Iterator[Folder]:
+        """Write batches where no stream sees them. Those not delivered within the block are discarded."""
+        with self._folder.temporary_child("_staged") as staged:
+            rows.write.mode("append").partitionBy("batch_id").parquet(staged.path, compression=compression)
+            yield staged
 
     def deliver(self, staged: Folder, batch_ids: Iterable[int]) -> None:
         """Bring staged batches into view, in the order given."""

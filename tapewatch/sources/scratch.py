@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,10 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.sources.files import Folder
 
 
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return Folder(spark, root)
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
+    return Folder(spark, context.getCheckpointDir())
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    name = f"tapewatch-{label}-{uuid.uuid4().hex}"
-    return Folder(spark, _shared_root(spark)).new_temporary_child(name).path
+    """A new, empty folder inside the shared one that lasts as long as the application."""
+    return shared_folder(spark).session_child(f"tapewatch-{label}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,14 +47,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
-    return context.getCheckpointDir()

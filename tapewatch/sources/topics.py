@@ -41,6 +41,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "includeHeaders": "true",
             "maxRecordsPerPartition": str(self.messages_per_task),
         }
 
@@ -90,8 +91,8 @@ class FolderTopic:
 
     def send(self, messages: DataFrame) -> None:
         inbox = Inbox(messages.sparkSession, self.path)
-        staged = inbox.stage(messages, compression="gzip")
-        inbox.deliver(staged, staged.numbered("batch_id"))
+        with inbox.staging(messages, compression="gzip") as staged:
+            inbox.deliver(staged, staged.numbered("batch_id"))
 
 
 Topic = KafkaTopic | FolderTopic
@@ -103,7 +104,9 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     A backlog's batch_id is the time of its micro-batch in milliseconds. Spark repeats that time on
     a retry, and unlike the micro-batch's number it keeps ascending under a new checkpoint.
     """
+    header = "get(filter(headers, header -> header.key = 'record_id'), 0)"
     messages = records.selectExpr(
+        f"try_cast(string({header}.value) AS bigint) AS record_id",
         "unix_millis(current_timestamp()) AS batch_id",
         "CAST(partition AS bigint) AS topic_partition",
         "offset AS msg_offset",
@@ -111,7 +114,7 @@ def from_broker_records(records: DataFrame) -> DataFrame:
         "key AS msg_key",
         "value AS msg_value",
     )
-    return messages.select(F.xxhash64(*MESSAGE_ID).alias("record_id"), "*")
+    return _fully_identified(messages)
 
 
 def to_broker_records(messages: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
 
 
 def _fully_identified(messages: DataFrame) -> DataFrame:
-    """Published records have no offset, and a broker's archive has no record_id: each stands in for the other."""
+    """A folder gives no offsets, and other senders give no record_id. Each stands in for the other."""
     return messages.withColumns(
         {
             "record_id": F.coalesce("record_id", F.xxhash64(*MESSAGE_ID)),

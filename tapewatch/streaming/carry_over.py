@@ -1,4 +1,4 @@
-"""Monitors that judge each batch by what the batches before it left behind.
+"""Monitors that compare each batch with what the batches before it left behind.
 
 A stateful function per trader or symbol would pull all of a hot key's trades through one task.
 Here each batch is first reduced to one row per key, the state advances over those rows alone, and

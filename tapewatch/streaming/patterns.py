@@ -56,8 +56,20 @@ class _TradeMemory:
         return self._table.append(by_day, epoch)
 
     def around(self, trades: DataFrame, reach: int, epoch: Epoch) -> DataFrame:
-        """The trades of earlier epochs on the days within `reach` of the given ones."""
-        return self._table.read(before=epoch).where(F.col("day").isin(_days_near(trades, reach, epoch)))
+        """Earlier epochs' trades by the same trader in the same symbol, in the hours within `reach`.
+
+        A single late trade reopens a whole day. Only the hours on stored days are joined, which are
+        mostly few enough to broadcast, so that old days are scanned but not shuffled.
+        """
+        days = _days_near(trades, reach, epoch)
+        earlier = self._table.read(before=epoch).where(F.col("day").isin(days))
+        if not days:
+            return earlier
+        hours = _periods_near(trades, reach, HOUR, *TRADER_IN_SYMBOL)
+        hours = hours.withColumn("day", time_bucket("period", DAY // HOUR))
+        wanted = hours.join(earlier.select("day").distinct(), "day", "left_semi").drop("day")
+        by_hour = earlier.withColumn("period", time_bucket("trade_micros", HOUR))
+        return join_back(by_hour, wanted, [*TRADER_IN_SYMBOL, "period"], "left_semi").drop("period")
 
 
 @dataclass
@@ -111,9 +123,7 @@ class SpoofSequences(Monitor):
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         within = self.pattern.within
         new = self._memory.add(rows, epoch)
-        earlier = self._memory.around(new, within, epoch).withColumn("period", time_bucket("trade_micros", HOUR))
-        touched = _periods_near(new, within, HOUR, *TRADER_IN_SYMBOL)
-        nearby = join_back(earlier, touched, [*TRADER_IN_SYMBOL, "period"], "left_semi").drop("period")
+        nearby = self._memory.around(new, within, epoch)
         trades = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
         # Only these orders can have a new verdict, and for just these all that follows is at hand.
         concerned = mark_spoofs(trades, self.pattern, next_columns=["is_new"]).where(

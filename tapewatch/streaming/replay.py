@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from tapewatch.sources.inbox import Inbox
-from tapewatch.sources.scratch import scratch_folder
+from tapewatch.sources.scratch import shared_folder
 
 DEFAULT_DELIVERIES = 2
 
@@ -20,10 +20,11 @@ def replay(table: DataFrame, deliveries: int | None = DEFAULT_DELIVERIES) -> Ite
     fewer deliveries only mean fewer restarts. A batch is never split between deliveries.
     """
     spark = table.sparkSession
-    inbox = Inbox(spark, scratch_folder(spark, "inbox"))
-    staged = inbox.stage(table)
-    batch_ids = staged.numbered("batch_id")
-    at_a_time = max(1, math.ceil(len(batch_ids) / deliveries)) if deliveries else 1
-    for delivery in batched(batch_ids, at_a_time):
-        inbox.deliver(staged, delivery)
-        yield inbox.stream(table.schema)
+    with shared_folder(spark).temporary_child("tapewatch-inbox") as folder:
+        inbox = Inbox(spark, folder.path)
+        with inbox.staging(table) as staged:
+            batch_ids = staged.numbered("batch_id")
+            at_a_time = max(1, math.ceil(len(batch_ids) / deliveries)) if deliveries else 1
+            for delivery in batched(batch_ids, at_a_time):
+                inbox.deliver(staged, delivery)
+                yield inbox.stream(table.schema)

@@ -15,13 +15,11 @@ from tapewatch.sources.topics import FolderTopic, KafkaTopic, from_broker_record
 from tapewatch.sources.warehouse import Warehouse
 from tapewatch.streaming.ingest import BatchCounts, ingest
 from tapewatch.streaming.replay import replay
-from tests.building import ORDINARY_TRADE, feed, messages, table
+from tests.building import ORDINARY_TRADE, feed, messages
 from tests.comparing import assert_same_rows, values
 
 FACT_TABLES = ("raw_trades", "cleaned_trades", "flagged_trades")
 
-BROKER_RECORDS = {"key": "binary", "value": "binary", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
-
 
 @pytest.fixture
 def topic(tmp_path) -> FolderTopic:
@@ -32,6 +30,12 @@ def row_counts(warehouse: Warehouse) -> list[int]:
     return [getattr(warehouse, name).read().count() for name in FACT_TABLES]
 
 
+def through_broker(records):
+    """Feed records as Spark's Kafka source would return them from a topic that was just made."""
+    position = ["0 AS partition", "monotonically_increasing_id() AS offset", "now() AS timestamp"]
+    return to_broker_records(encode_messages(records)).selectExpr("*", *position)
+
+
 def fail(*_):
     raise OSError("storage is down")
 
@@ -109,10 +113,9 @@ def test_the_tables_do_not_depend_on_where_the_stops_fall(spark, awkward_dir, tm
 def test_each_backlog_of_a_broker_is_one_batch_even_if_offsets_start_again(spark, warehouse, tmp_path):
     log = str(tmp_path / "log")
     for sizes in ([100] * 5 + [2_500], [2_500]):
-        payloads = [json.dumps({**ORDINARY_TRADE, "quantity": size}).encode() for size in sizes]
-        records = [{"value": payload, "partition": 0, "offset": offset} for offset, payload in enumerate(payloads)]
-        table(spark, BROKER_RECORDS, records).write.mode("append").parquet(log)
-        ingest(from_broker_records(spark.readStream.schema(ddl(BROKER_RECORDS)).parquet(log)), warehouse)
+        records = through_broker(feed(spark, *[{"quantity": size} for size in sizes]))
+        records.write.mode("append").parquet(log)
+        ingest(from_broker_records(spark.readStream.schema(records.schema).parquet(log)), warehouse)
     large = warehouse.cleaned_trades.read().where("quantity = 2500")
     assert values(large, "trader_trade_count", "is_flagged", by="batch_id") == [(6, True), (1, False)]
 
@@ -125,10 +128,12 @@ def test_broker_options():
     assert {"topic": "trades", **writing}.items() <= topic.writer_options().items()
 
 
-def test_records_for_a_broker_carry_their_ids_as_headers(spark):
-    [record] = to_broker_records(encode_messages(feed(spark, {"trade_id": "T", "batch_id": 7}))).collect()
+def test_records_keep_their_ids_through_a_broker(spark):
+    received = through_broker(feed(spark, {"trade_id": "T", "record_id": 5, "batch_id": 7}))
+    [record] = received.collect()
     assert (record.key, json.loads(record.value)) == (b"ACME", ORDINARY_TRADE)
-    assert dict(record.headers) == {"record_id": b"0", "batch_id": b"7"}
+    assert dict(record.headers) == {"record_id": b"5", "batch_id": b"7"}
+    assert values(from_broker_records(received), "record_id") == [5]
 
 
 def test_quarantining_a_batch_again_does_not_double_it(spark, warehouse):

@@ -62,8 +62,9 @@ def test_a_backfill_replaces_only_its_batches_and_empties_those_left_without_ale
     trades = feed(spark, *[{"batch_id": n, "quantity": size} for n, size in enumerate([50_000, 90_000, 50_000])])
     store_alerts(trades, warehouse, DEFAULT_THRESHOLDS)
     assert values(stored_alerts(warehouse), "batch_id") == [0, 1, 2]
+    lenient = Thresholds(order_size=60_000)
     for _ in range(2):
-        moved = backfill_alerts(trades.where("batch_id < 2"), warehouse, DEFAULT_THRESHOLDS, Thresholds(order_size=60_000))
+        moved = backfill_alerts(trades.where("batch_id < 2"), warehouse, DEFAULT_THRESHOLDS, lenient)
         assert values(moved, "batch_id", "alert_change") == [(0, "withdrawn")]
         assert values(stored_alerts(warehouse), "batch_id") == [1, 2]
 

@@ -63,7 +63,8 @@ def test_stops_and_a_crash_neither_lose_nor_repeat_output(spark, awkward_dir, tm
 
 
 def test_a_wash_pair_is_reported_when_its_second_leg_arrives_even_across_midnight(spark, tmp_path):
-    records = feed(spark, sell(SECONDS_TO_MIDNIGHT), {"batch_id": 1, "price": None}, buy(SECONDS_TO_MIDNIGHT - 60, batch_id=2))
+    legs = [sell(SECONDS_TO_MIDNIGHT), buy(SECONDS_TO_MIDNIGHT - 60, batch_id=2)]
+    records = feed(spark, *legs, {"batch_id": 1, "price": None})
     seen = results_after_each_batch(WashPairs(spark, str(tmp_path)), records, "sell_record_id", "detected_batch_id")
     assert seen == [[], [], [(0, 2)]]
 

@@ -21,7 +21,8 @@ def test_on_sample_data(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_with_hot_keys_sliced(spark, awkward_dir, tiny_slices, name):
+def test_on_awkward_data_by_the_plans_for_large_tables(spark, awkward_dir, tiny_slices, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tapewatch.operators.baselines import score_against_history, trailing_price_deviations, unmasked_volume_spikes
 from tapewatch.operators.scenarios import inject_scenarios
 from tapewatch.operators.scoring import Thresholds, score_trades
-from tapewatch.queries.common import scored_feed, valid_feed
+from tapewatch.queries.common import scored_feed
 from tests.building import buy, feed, history, timed
 from tests.comparing import assert_same_rows, plan_of, values
 
@@ -66,19 +67,20 @@ def test_scores_do_not_depend_on_the_join_strategy(spark, awkward_dir, settings)
     assert "Broadcast" not in plan_of(shuffled)
 
 
-def test_a_hot_traders_join_is_split_over_tasks(spark, awkward_dir, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        }
+@pytest.mark.parametrize("identity", ["record_id", "unused"], ids=["with record ids", "without"])
+def test_copies_that_make_a_third_of_all_trades_are_scored_by_many_tasks(spark, settings, identity):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    settings({**unaided, "spark.sql.shuffle.partitions": "32"})
+    total = 300_000
+    trades = spark.range(total, numPartitions=32).selectExpr(
+        f"id AS {identity}",
+        *[f"if(id % 3 = 0, 'COPY', string(id % 997)) AS {key}" for key in ("trader_id", "stock_symbol")],
+        *("0L AS batch_id", "100 AS quantity", "10D AS price", "false AS is_suspicious"),
     )
-    scored = score_trades(valid_feed(spark, awkward_dir).repartition(8))
-    scored.toArrow()
-    assert plan_of(scored).split("== Initial Plan ==")[0].count("Join(skew=true)") == 2
+    scored = score_trades(trades).where("volume_spike_ratio = 1 AND price_deviation_pct = 0")
+    per_task = values(scored.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == total
+    assert max(per_task) < total / 8
 
 
 def test_planted_shares_and_seed_are_parameters(spark):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import cached, materialize, scratch_folder
+from tapewatch.sources.scratch import cached, materialize, shared_folder
 from tests.comparing import plan_of, values
 
 
@@ -18,7 +18,7 @@ def test_intermediate_results_are_files_in_the_shared_checkpoint_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_a_cache_is_released_even_after_an_error(spark):
@@ -29,11 +29,17 @@ def test_a_cache_is_released_even_after_an_error(spark):
     assert not rows.storageLevel.useDisk
 
 
-def test_an_existing_folder_is_never_replaced_or_marked_for_removal(spark, tmp_path):
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     root = Folder(spark, str(tmp_path))
-    for name in ("one", "other"):
-        (root / name).create()
-    with pytest.raises(FileExistsError):
-        root.new_temporary_child("one")
+    (root / "work").create()
+    with root.temporary_child("work") as temporary:
+        (temporary / "inside").create()
+    assert root.names() == ["work"]
+
+
+def test_a_move_never_replaces_its_target(spark, tmp_path):
+    one, other = (Folder(spark, str(tmp_path / name)) for name in ("one", "other"))
+    one.create()
+    other.create()
     with pytest.raises(OSError, match="cannot move"):
-        (root / "one").move_to(root / "other")
+        one.move_to(other)

@@ -45,7 +45,8 @@ def test_the_empty_id_counts_and_an_id_counts_once_over_batches(spark):
 
 def test_a_sketch_stays_small_and_accurate_for_a_busy_symbol(spark):
     ids = [f"string(id) AS {column}" for column in ("trader_id", "trade_id")]
-    per_batch = sketches.activity_sketches(spark.range(300_000).selectExpr("id % 3 AS batch_id", "'A' AS stock_symbol", *ids))
+    trades = spark.range(300_000).selectExpr("id % 3 AS batch_id", "'A' AS stock_symbol", *ids)
+    per_batch = sketches.activity_sketches(trades)
     assert per_batch.agg(F.max(F.length("trader_sketch"))).first()[0] < 9_000
     assert values(sketches.active_traders(per_batch), "approx_traders") == [pytest.approx(300_000, rel=0.05)]
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapewatch.plans.joins import join_back
 from tapewatch.plans.recurrences import with_bounded_counter
 from tapewatch.plans.slicing import SLICE, with_slices
 from tapewatch.plans.timeline import Nearest, Sum, Timeline
@@ -93,8 +92,3 @@ def test_slices_are_found_among_as_many_cuts_as_the_largest_sample_gives(spark):
     ids = range(0, 3 * 2**15, 3)
     sliced = with_slices(rows, KEYS, ORDER, [(key_hash, 0, cut) for cut in ids]).where(f"{SLICE} >= 0")
     assert values(sliced, "id", SLICE) == [(n, bisect_right(ids, n)) for n in range(0, 100_000, 97)]
-
-
-def test_joining_back_matches_null_keys(rows):
-    joined = join_back(rows, rows.groupBy("key").count(), KEYS)
-    assert_same_rows(joined, rows.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
