@@ -5,9 +5,10 @@ by the Jaccard similarity of their slots. Pairing up everyone who shares a slot
 in the crowd of a busy minute, so candidates must share *two* slots.
 
 That loses nothing. Two similar traders share at least some number k of slots, which follows from
-the size of the larger. With slots hashed into fewer than k parts, two shared slots must land in
-one part. So each trader signs every two of their slots within a part, about a dozen signatures per
-slot, and only traders with signatures in common have their shared slots counted.
+the size of the larger. With that trader's slots hashed into fewer than k parts, two shared slots
+must land in one part. The number of parts is a power of two, so those two also share one of the
+smaller trader's coarser parts. Each trader therefore signs every two of their slots within a part,
+a handful of signatures per slot, and only traders with signatures in common are compared.
 """
 
 import math
@@ -65,30 +66,28 @@ def _candidate_pairs(slots: DataFrame, min_similarity: float, min_slots: int) ->
     def overlap_needed(both_sizes: str) -> str:
         return f"ceil(({both_sizes}) * {min_similarity / (1 + min_similarity)}D - {_SLACK}D)"
 
-    def level(size: str) -> str:
-        """A trader of this size, as the larger of a pair, hashes slots into 2 ** level parts."""
+    def parts(size: str) -> str:
+        """The greatest power of two below the overlap that a trader needs with any smaller one."""
         least_partner = f"greatest({min_slots}, {size} * {min_similarity}D)"
-        return f"length(bin({overlap_needed(f'{size} + {least_partner}')} - 1)) - 1"
+        return f"shiftleft(1L, length(bin({overlap_needed(f'{size} + {least_partner}')} - 1)) - 1)"
 
-    # The smaller trader of a pair signs at every level that a similar, larger one could be on.
-    levels = f"sequence({level('size')}, {level(f'(size / {min_similarity}D + {_SLACK}D)')})"
     signatures = (
-        slots.selectExpr("trader_id", "size", f"xxhash64({', '.join(_SLOT)}) AS slot", f"explode({levels}) AS level")
-        .groupBy("trader_id", "size", "level", F.expr("pmod(slot, shiftleft(1L, level))"))
+        slots.select("trader_id", "size", F.xxhash64(*_SLOT).alias("slot"))
+        .groupBy("trader_id", "size", F.expr(f"pmod(slot, {parts('size')})"))
         # The number of parts grows with the trader, so a part holds about 1 / min_similarity slots.
         .agg(F.sort_array(F.collect_list("slot")).alias("part"))
-        .selectExpr("trader_id", "size", "level", "part", "posexplode(part) AS (index, one)")
-        .selectExpr("trader_id", "size", "level", "one", "explode(slice(part, 1, index)) AS other")
-        .selectExpr("trader_id", "size", "level", "xxhash64(level, one, other) AS signature")
+        .selectExpr("trader_id", "size", "part", "posexplode(part) AS (index, one)")
+        .selectExpr("trader_id", "size", "one", "explode(slice(part, 1, index)) AS other")
+        .selectExpr("trader_id", "size", "xxhash64(one, other) AS signature")
     )
-    larger = signatures.where(f"level = {level('size')}").toDF("larger", "larger_size", "level", "signature")
-    smaller = signatures.drop("level").toDF("smaller", "smaller_size", "signature")
+    smaller, larger = (signatures.toDF(role, f"{role}_size", "signature") for role in ("smaller", "larger"))
     return (
         smaller.join(larger, "signature")
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
-        .groupBy("smaller", "larger", "level", F.expr("smaller_size + larger_size").alias("both_sizes"))
+        .where(F.col("smaller_size") >= F.col("larger_size") * min_similarity - _SLACK)
+        .groupBy("smaller", "larger", "larger_size", F.expr("smaller_size + larger_size").alias("both_sizes"))
         .count()
         # Every shared slot but the first of its part adds at least one shared signature.
-        .where(f"count + shiftleft(1L, level) >= {overlap_needed('both_sizes')}")
+        .where(f"count + {parts('larger_size')} >= {overlap_needed('both_sizes')}")
         .select("smaller", "larger", "both_sizes")
     )

@@ -104,9 +104,9 @@ def price_ramps(timed: DataFrame, min_trades: int = 4, max_pause: int = MINUTE)
 
 
 def front_running(
-    timed: DataFrame, large_quantity: int = DEFAULT_THRESHOLDS.order_size, lead: int = MINUTE, min_orders: int = 3
+    timed: DataFrame, large_quantity: int = DEFAULT_THRESHOLDS.order_size, lead: int = MINUTE, min_orders: int = 1
 ) -> DataFrame:
-    """The traders who keep trading just ahead of other traders' large orders, on the same side.
+    """The traders who traded just ahead of other traders' large orders, on the same side, and how often.
 
     A smaller trade is *ahead* if the symbol's next large order on its side is somebody else's and
     comes at most `lead` later. Looking only at the next one keeps the work linear however crowded

@@ -67,5 +67,5 @@ def price_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def front_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find traders who keep trading just ahead of other traders' large orders."""
+    """Measure how often each trader trades just ahead of other traders' large orders."""
     return manipulation.front_running(timed_feed(spark, data_dir))

@@ -12,4 +12,4 @@ SELECT trader_id, count(*) AS trade_count, count(preceded) AS ahead_count,
     count(DISTINCT preceded) AS orders_preceded, ahead_count / trade_count AS ahead_share
 FROM trades
 GROUP BY trader_id
-HAVING orders_preceded >= 3
+HAVING orders_preceded >= 1

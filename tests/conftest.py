@@ -78,3 +78,17 @@ def settings(spark: SparkSession) -> Iterator:
     yield change
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def large_table_plans(tiny_slices: None, settings) -> None:
+    """Make small tables take the way of large ones: shuffled and salted joins, and sliced hot keys."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample data as it comes, and then the awkward data under `large_table_plans`."""
+    if request.param == "awkward":
+        request.getfixturevalue("large_table_plans")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -55,13 +55,8 @@ def test_every_planted_wash_trade_is_detected(spark):
     ]
 
 
-def test_one_to_one_pairs_on_sample_data(spark, sample_dir):
-    trades = timed_feed(spark, sample_dir)
-    assert values(wash_one_to_one(trades), *PAIR) == pair_one_by_one(trades)
-
-
-def test_one_to_one_pairs_on_awkward_data(spark, awkward_dir, tiny_slices):
-    trades = timed_feed(spark, awkward_dir)
+def test_one_to_one_pairs_equal_a_walk_through_the_trades(spark, data_dir):
+    trades = timed_feed(spark, data_dir)
     assert values(wash_one_to_one(trades), *PAIR) == pair_one_by_one(trades)
 
 

@@ -40,9 +40,7 @@ def fail(*_):
     raise OSError("storage is down")
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_published_records_read_back_unchanged(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_published_records_read_back_unchanged(spark, data_dir):
     published = publish_trade_feed(spark, data_dir)
     assert_same_rows(published.select(*FEED), read_feed(spark, data_dir))
     assert published.where("msg_key IS DISTINCT FROM stock_symbol").isEmpty()

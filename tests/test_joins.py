@@ -22,8 +22,7 @@ def test_joining_back_equals_a_window_even_if_hashes_collide(rows, tiny_slices,
     assert_same_rows(joined, rows.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
 
 
-def test_equal_keys_of_different_widths_still_join_when_salted(spark, rows, tiny_slices, settings):
-    settings({BROADCAST_THRESHOLD: "-1"})
+def test_equal_keys_of_different_widths_still_join_when_salted(spark, rows, large_table_plans):
     assert joins.join_back(rows, spark.sql("SELECT -1 AS key"), ["key"], "left_semi").count() == 100
 
 

@@ -20,8 +20,6 @@ from tapewatch.streaming.model_scoring import ModelScoring
 from tests.building import feed, history
 from tests.comparing import assert_same_rows, values
 
-on_both_folders = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-
 
 def frame(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
@@ -90,9 +88,7 @@ def test_restarts_change_no_stream_score(spark, awkward_dir, tmp_path):
     assert_same_rows(restarted, unbroken)
 
 
-@on_both_folders
-def test_rule_weights_are_at_the_optimum(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_rule_weights_are_at_the_optimum(spark, data_dir):
     trades = frame(scored_feed(spark, data_dir).select(*DATA_RULES.values(), "is_suspicious").dropna())
     terms = frame(learning.learned_rule_weights(spark, data_dir)).set_index("term").loc[["intercept", *DATA_RULES]]
     design = np.column_stack([np.ones(len(trades)), trades[list(DATA_RULES.values())]])
@@ -109,9 +105,7 @@ def test_rule_weights_need_both_labels(spark):
     assert values(weights, *weights.columns) == expected
 
 
-@on_both_folders
-def test_anomaly_scores_are_squared_mahalanobis_distances(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_anomaly_scores_are_squared_mahalanobis_distances(spark, data_dir):
     trades = frame(valid_feed(spark, data_dir).orderBy("record_id"))
     usual_size = trades.groupby(["batch_id", "trader_id"]).quantity.transform("mean")
     usual_price = trades.groupby(["batch_id", "stock_symbol"]).price.transform("mean")
@@ -130,9 +124,7 @@ def test_a_singular_covariance_gives_no_anomaly_scores(spark, varied):
     assert set(values(anomaly_scores(with_baselines(trades)), "anomaly_score", "is_anomaly")) == {(None, False)}
 
 
-@on_both_folders
-def test_peer_groups_are_tight_and_traders_are_in_their_nearest(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_peer_groups_are_tight_and_traders_are_in_their_nearest(spark, data_dir):
     traders = frame(learning.trader_peer_groups(spark, data_dir)).set_index("trader_id").sort_index()
     sizes = frame(valid_feed(spark, data_dir)).groupby("trader_id").quantity
     measures = [lambda own: np.log(len(own)), lambda own: np.log(own).mean(), lambda own: (own >= 5_000).mean()]
@@ -155,9 +147,8 @@ def test_identical_traders_are_all_at_the_centre_of_their_group(spark):
     assert values(trader_peer_groups(trades), "peer_group", "peer_distance") == [(0, 0.0), (0, 0.0)]
 
 
-@on_both_folders
-def test_intraday_shares_predict_the_feed_better_than_plain_counts(spark, request, data):
-    slots = frame(learning.intraday_activity_model(spark, request.getfixturevalue(data)))
+def test_intraday_shares_predict_the_feed_better_than_plain_counts(spark, data_dir):
+    slots = frame(learning.intraday_activity_model(spark, data_dir))
     symbols = slots.groupby("stock_symbol")
     assert (symbols.slot.agg(sorted).map(tuple) == tuple(range(48))).all()
     assert (slots.expected_share > 0).all()

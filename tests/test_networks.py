@@ -39,9 +39,8 @@ def solve_network_risk(trades) -> dict[str, tuple]:
     return {trader: (own[n], np.count_nonzero(matches[n]), risk[n]) for trader, n in index.items()}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_network_risk_is_within_a_thousandth_of_the_exact_solution(spark, request, data):
-    trades = timed_feed(spark, request.getfixturevalue(data))
+def test_network_risk_is_within_a_thousandth_of_the_exact_solution(spark, data_dir):
+    trades = timed_feed(spark, data_dir)
     expected = {trader: pytest.approx(figures, rel=1e-3) for trader, figures in solve_network_risk(trades).items()}
     assert {row.trader_id: row[1:] for row in risk_propagation(trades).collect()} == expected
 

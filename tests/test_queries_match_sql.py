@@ -13,21 +13,14 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[name], sample_dir))
+def test_result_and_plan(spark, data_dir, name):
+    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(result, expected)
     plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_by_the_plans_for_large_tables(spark, awkward_dir, tiny_slices, settings, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    expected = run_sql(STATEMENTS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -10,12 +10,8 @@ from tapewatch.sources.inputs import read_feed, read_history
 from tests.building import feed
 from tests.comparing import values
 
-on_both_folders = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 
-
-@on_both_folders
-def test_size_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_size_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
     by_symbol = valid_feed(spark, data_dir).groupBy("stock_symbol")
     sizes = dict(by_symbol.agg(F.sort_array(F.collect_list("quantity"))).collect())
     estimates = summaries.approx_size_percentiles(spark, data_dir).collect()
@@ -29,9 +25,7 @@ def test_size_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, request
             assert bisect_right(own, estimate) >= (share - 0.001) * count - 1
 
 
-@on_both_folders
-def test_distinct_estimates_are_close(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_distinct_estimates_are_close(spark, data_dir):
     distinct = [F.count_distinct(column) for column in ("batch_id", "trader_id", "trade_id")]
     exact = valid_feed(spark, data_dir).groupBy("stock_symbol").agg(F.count("*"), *distinct).collect()
     expected = {row[0]: (*row[1:3], *[pytest.approx(count, rel=0.05, abs=2) for count in row[3:]]) for row in exact}
@@ -51,9 +45,7 @@ def test_a_sketch_stays_small_and_accurate_for_a_busy_symbol(spark):
     assert values(sketches.active_traders(per_batch), "approx_traders") == [pytest.approx(300_000, rel=0.05)]
 
 
-@on_both_folders
-def test_the_id_filter_finds_every_stored_id(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_the_id_filter_finds_every_stored_id(spark, data_dir):
     stored = set(values(read_history(spark, data_dir), "trade_id")) - {None}
     incoming = values(read_feed(spark, data_dir).where("trade_id IS NOT NULL"), "record_id", "trade_id")
     screened = values(summaries.approx_seen_trade_ids(spark, data_dir), "record_id", "trade_id")
