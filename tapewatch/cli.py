@@ -16,7 +16,7 @@ from tapewatch.jobs.daily import RETRY_DELAY_SECONDS, run_daily
 from tapewatch.jobs.evidence import export_evidence
 from tapewatch.jobs.merging import TradeLedger, TraderFeatureStore
 from tapewatch.jobs.publishing import publish_feed, publish_stream, quarantine_stream
-from tapewatch.jobs.reporting import build_reports, check_trades, publish_band_history, read_staged
+from tapewatch.jobs.reporting import build_reports, check_trades, open_for_sql, publish_band_history, read_staged
 from tapewatch.jobs.training import train_abuse_type_model, train_suspicion_model
 from tapewatch.operators.cleaning import valid_trades, with_ingestion_time
 from tapewatch.operators.scoring import Thresholds
@@ -166,7 +166,16 @@ def _export_evidence(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = catalog()[options.name](spark, options.data)
+    _deliver(catalog()[options.name](spark, options.data), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables and reports."""
+    open_for_sql(Warehouse(spark, options.warehouse))
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -255,5 +264,6 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, warehouse, raw_trades)
     command("export-evidence", _export_evidence, feed, warehouse, thresholds)
     command("query", _query, data, output).add_argument("name", choices=catalog(), metavar="name")
+    command("sql", _sql, warehouse, output).add_argument("statement")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -41,12 +41,7 @@ class DailyRun:
 
     def summary(self) -> DataFrame:
         """The size of each table, level and band, and the failures of each check, zeros included."""
-        tables = {
-            "raw_trades": self.warehouse.raw_trades.read(),
-            "cleaned_trades": self.warehouse.cleaned_trades.read(),
-            "flagged_trades": self.warehouse.flagged_trades.read(),
-            STAGING_VIEW: self.reports.staged,
-        }
+        tables = {**self.warehouse.fact_tables(), STAGING_VIEW: self.reports.staged}
         sections = [
             *[table.selectExpr("'table'", f"'{name}'", "count(*)") for name, table in tables.items()],
             _tally("trade_level", self.reports.flagged_trades, "risk_level", TRADE_LEVELS),

@@ -11,6 +11,7 @@ from tapewatch.operators.quality import quality_report
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
 from tapewatch.operators.staging import stage_trades, staging_sql
 from tapewatch.schema import HISTORY
+from tapewatch.sources.files import Folder
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.warehouse import Warehouse
 
@@ -74,6 +75,18 @@ def publish_staging_view(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.table(STAGING_VIEW)
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Make the fact tables, the staging view and the reports built so far known to ``spark.sql``."""
+    spark = warehouse.spark
+    publish_staging_view(spark, warehouse.open_raw_trades())
+    for name, table in warehouse.fact_tables().items():
+        table.createOrReplaceTempView(name)
+    stored = Folder(spark, warehouse.root).names()
+    for name in (TRADER_FEATURES, TRADER_REPORT, TRADE_REPORT, BAND_HISTORY, QUALITY_REPORT):
+        if name in stored:
+            spark.read.parquet(warehouse.path(name)).createOrReplaceTempView(name)
+
+
 def publish_trader_features(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(TRADER_FEATURES, reports.trader_features(staged))
 

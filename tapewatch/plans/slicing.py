@@ -53,6 +53,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str], row_id: Column) -> Colu
     cuts_per_key = Counter(cut[0] for cut in choose_cuts(rows.withColumn("record_id", row_id), keys, ["record_id"]))
     if not cuts_per_key:
         return None
+    # The casts keep the hash the same in another table whose keys are of a different width.
     types = dict(rows.dtypes)
     key_hash = _key_hash([F.col(key).cast(types[key]) for key in keys])
     cuts = F.map_from_arrays(F.lit(list(cuts_per_key)), F.lit(list(cuts_per_key.values())))

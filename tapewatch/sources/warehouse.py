@@ -29,6 +29,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def fact_tables(self) -> dict[str, DataFrame]:
+        """A scan of each fact table, by name."""
+        return {
+            "raw_trades": self.raw_trades.read(),
+            "cleaned_trades": self.cleaned_trades.read(),
+            "flagged_trades": self.flagged_trades.read(),
+        }
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full and return a scan of what was stored."""
         return replace_table(rows, self.path(name), partition_by)

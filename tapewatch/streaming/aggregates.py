@@ -100,7 +100,7 @@ class _WindowMonitor(Monitor):
 
 @dataclass
 class SymbolWindows(_WindowMonitor):
-    """Volume and price range per symbol and window, from a stream of messages."""
+    """Volume and price range per symbol and window."""
 
     length: str = "15 minutes"
     large_quantity: int = DEFAULT_THRESHOLDS.order_size

@@ -20,7 +20,7 @@ from tapewatch.plans.joins import join_back
 from tapewatch.plans.sessions import merge_spans
 from tapewatch.schema import trade_fields
 from tapewatch.sources.epochs import Epoch, EpochTable, RevisedTable
-from tapewatch.sources.scratch import cached
+from tapewatch.sources.scratch import cached, materialize
 from tapewatch.sources.tables import clustered_by
 from tapewatch.streaming.monitor import Monitor
 
@@ -59,7 +59,7 @@ class _TradeMemory:
         """Earlier epochs' trades by the same trader in the same symbol, in the hours within `reach`.
 
         A single late trade reopens a whole day. Only the hours on stored days are joined, which are
-        mostly few enough to broadcast, so that old days are scanned but not shuffled.
+        mostly few enough to broadcast, so that old days are scanned once and not shuffled.
         """
         days = _days_near(trades, reach, epoch)
         earlier = self._table.read(before=epoch).where(F.col("day").isin(days))
@@ -69,7 +69,7 @@ class _TradeMemory:
         hours = hours.withColumn("day", time_bucket("period", DAY // HOUR))
         wanted = hours.join(earlier.select("day").distinct(), "day", "left_semi").drop("day")
         by_hour = earlier.withColumn("period", time_bucket("trade_micros", HOUR))
-        return join_back(by_hour, wanted, [*TRADER_IN_SYMBOL, "period"], "left_semi").drop("period")
+        return materialize(join_back(by_hour, wanted, [*TRADER_IN_SYMBOL, "period"], "left_semi").drop("period"))
 
 
 @dataclass

@@ -1,3 +1,4 @@
+import shlex
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,7 @@ def tapewatch(spark, warehouse, tmp_path):
         "WAREHOUSE": f"--warehouse={warehouse.root}",
         "OUTPUT": f"--output={warehouse.path('output')}",
     }
-    return lambda line: main([options.get(word, word) for word in line.split()])
+    return lambda line: main([options.get(word, word) for word in shlex.split(line)])
 
 
 def stored(warehouse, table: str, *columns: str) -> list:
@@ -45,6 +46,10 @@ def test_the_pipeline_stage_by_stage(tapewatch, warehouse):
     assert stored(warehouse, "mart_flagged_trades", "risk_level") == ["HIGH", "LOW", "LOW"]
     assert stored(warehouse, "trader_band_history", "valid_from", "trader_risk_label") == [(moment(60), "HIGH RISK")]
 
+    tables = "stg_trades JOIN cleaned_trades USING (trade_id) JOIN mart_flagged_trades USING (trade_id)"
+    assert tapewatch(f"sql 'SELECT signed_trade_value FROM {tables}' WAREHOUSE OUTPUT") == 0
+    assert stored(warehouse, "output", "signed_trade_value") == [-1_000.0, 1_000.0, 800_000.0]
+
 
 def test_failed_checks_give_a_failure_status(tapewatch, warehouse):
     assert tapewatch("import-history HISTORY WAREHOUSE") == 0
