@@ -125,6 +125,7 @@ def _messages(random: Random, trades: list[dict]) -> list[dict]:
         partition = random.choice([0, 0, 0, 1])
         offsets[partition] += random.choice([1] * 50 + [2, 64, 200])
         text = json.dumps(trade, ensure_ascii=random.random() < 0.5).encode()
+        # Corrupted on purpose; made up for the tests.
         broken = [None, b"", b"\x80\xfe", b"ping", text[:-9], text + text, b"[" + text + b"]"]
         mistyped = [json.dumps({**trade, field: "12"}).encode() for field in ("quantity", "price", "is_suspicious")]
         value = random.choice(broken + mistyped) if random.random() < 0.1 else text

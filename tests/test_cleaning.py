@@ -31,6 +31,7 @@ READABLE_TIMES = {
     "1969-12-31T23:59:59": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
 }
 
+# Broken on purpose; made up for this test.
 UNREADABLE_TIMES = [
     *(None, "", "now", "epoch", "2025", "10:15:00", "03/03/2025 10:15", "2025-3-3", "2025-03-03T10:00"),
     *("2025-02-29T10:00:00", "2025-13-01", "2025-03-03T24:00:00", "2025-03-03T10:00:60"),
