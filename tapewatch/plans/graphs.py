@@ -19,27 +19,32 @@ def both_ways(links: DataFrame, one: str, other: str, *carried: str) -> DataFram
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of a `both_ways` edge table with a `component`, which is one of its nodes.
+    """Label each `node` that has an edge to or from another, its `peer`, with the least node of its `component`.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever of
-    itself and its peers has the least hash. Each pass removes a constant share of the nodes, so
-    even one long chain takes a logarithmic number of passes, over ever fewer edges.
+    Alternating stars (Kiveris and others, 2014): links point from the greater node to the lesser,
+    and each pass moves both ends to their least neighbours. The links never grow in number, small
+    clusters settle in a pass or two, and even one long chain takes only a logarithmic number.
     """
-    merges = []
-    while not edges.isEmpty():
-        own, peer = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS id)" for end in ("node", "peer"))
-        merge = edges.groupBy("node").agg(F.expr(f"min(least({own}, {peer})).id AS component"))
-        merges.append(merge)
-        for _ in ("node", "peer"):
-            edges = join_on_hash(edges, merge, ["node"], "left").selectExpr("peer AS node", "component AS peer")
-        edges = materialize(edges.where("node <> peer").distinct())
-
-    labels = merges.pop() if merges else edges.selectExpr("node", "peer AS component")
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = join_on_hash(merge, later, ["component"], "left")
-        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    downhill = edges.where("node <> peer").selectExpr("greatest(node, peer) AS node", "least(node, peer) AS component")
+    links = materialize(downhill.distinct())
+    while not _are_stars(links):
+        onward = _least_neighbours(links).withColumnRenamed("node", "component")
+        lifted = join_on_hash(links, onward, ["component"], "left")
+        lifted = lifted.selectExpr("node", "coalesce(lowest, component) AS component")
+        merged = join_on_hash(lifted, _least_neighbours(lifted), ["node"])
+        merged = merged.selectExpr("if(component = lowest, node, component) AS node", "lowest AS component")
+        links = materialize(merged.distinct(), superseding=links)
+    return links.unionByName(links.selectExpr("component AS node", "component").distinct())
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("component").alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that a link starts from is in no other link."""
+    ends = links.selectExpr("stack(2, node, true, component, false) AS (node, starts)")
+    return ends.groupBy("node").agg(F.expr("any(starts) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
 def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -96,8 +101,9 @@ def blend_with_peers(edges: DataFrame, peer_share: float, tolerance: float) -> D
 
     state = edges.where("node = peer").selectExpr("node", "own AS estimate", "own AS previous")
     while True:
+        swept = state
         for _ in range(_SWEEPS_PER_CHECK):
-            state = sweep(state)
-        state = materialize(state)
+            swept = sweep(swept)
+        state = materialize(swept, superseding=state)
         if state.where(F.col("residual") > tolerance).isEmpty():
             return state.select("node", "value")

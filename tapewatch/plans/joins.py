@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.plans.slicing import hot_key_pieces
-from tapewatch.sources.scratch import materialize
+from tapewatch.sources.scratch import is_materialized, materialize, shared_path
 
 # Files can be small and still hold too many rows for a hash table on every executor.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -25,13 +25,18 @@ def join_back(
     in one task. Spark's estimate of a summary follows the size of its input, so one that may be too
     large to broadcast is first written out and measured. Only if it really is are `rows` shuffled.
     Their hot keys are then found by sampling them, or `like` if that has the same keys and is cheaper.
+
+    A cluster must name a shared folder at every size, so that a job does not first fail on large input.
     """
-    if not _is_under_broadcast_threshold(summary):
+    shared_path(rows.sparkSession)
+    if not is_materialized(summary):
+        if _is_under_broadcast_threshold(summary):
+            return join_on_keys(rows, summary, keys, how)
         summary = materialize(summary)
-        if not _is_under_broadcast_threshold(summary) or summary.count() > MAX_BROADCAST_ROWS:
-            rows, summary = _salted(rows, summary, keys, "_salt", like)
-            return join_on_hash(rows, summary.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-    return join_on_hash(rows, F.broadcast(summary), keys, how)
+    if _is_under_broadcast_threshold(summary) and summary.count() <= MAX_BROADCAST_ROWS:
+        return join_on_keys(rows, F.broadcast(summary), keys, how)
+    rows, summary = _salted(rows, summary, keys, "_salt", like)
+    return join_on_hash(rows, summary.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,6 +48,13 @@ def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on_hash(left, right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on the keys themselves, across which filters and partitionings carry. It suits a small `right`."""
+    aliases = {key: f"_joined_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
 def join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The plain join, which runs no job of its own. It suits tables without copies, such as edges.
 

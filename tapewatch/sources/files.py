@@ -53,11 +53,21 @@ class Folder:
         try:
             yield child
         finally:
-            self._files.delete(child._location, True)
+            child.remove()
 
-    def session_child(self, prefix: str) -> "Folder":
+    def session_child(self, prefix: str) -> "OwnFolder":
         """A new folder with a name of its own, removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.create()
+        child = OwnFolder(self, prefix)
         self._files.deleteOnExit(child._location)
         return child
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made under a unique name. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

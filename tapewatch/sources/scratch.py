@@ -4,22 +4,31 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.sources.files import Folder
+from tapewatch.sources.files import Folder, OwnFolder
 
+# The scans that `materialize` has handed out, each with the folder it reads.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
-def shared_folder(spark: SparkSession) -> Folder:
+
+def shared_path(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return Folder(spark, root)
+        return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
-    return Folder(spark, context.getCheckpointDir())
+    return _local_stand_in()
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """`shared_path` as a folder."""
+    return Folder(spark, shared_path(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,16 +36,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return shared_folder(spark).session_child(f"tapewatch-{label}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    true size of the result, so that later joins broadcast it only if it really is small.
+    true size of the result, so that later joins broadcast it only if it really is small. The table
+    given as `superseding`, such as the last pass of a loop, is released once the new one is whole.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(spark).session_child("tapewatch-step")
+    rows.write.mode("append").parquet(folder.path)
+    scan = spark.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_TABLES[scan] = folder
+    if superseding is not None:
+        release(superseding)
+    return scan
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether `rows` is itself a scan that `materialize` returned."""
+    return rows in _SCRATCH_TABLES
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch tables among `tables`, which nothing may read again. Others are left alone."""
+    for table in filter(is_materialized, tables):
+        _SCRATCH_TABLES.pop(table).remove()
 
 
 @contextmanager
@@ -47,3 +72,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_stand_in() -> str:
+    return tempfile.mkdtemp(prefix="tapewatch-")
