@@ -48,10 +48,10 @@ class Dictionaries:
         return cls(*(_dictionary(samples, size) for samples in pieces))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each whole text: the normalised size difference, and the log of the better compression ratio.
+        """For each whole text: the normalised size difference, and the log of the worse compression ratio.
 
-        A text that mostly repeats itself leaves little for either dictionary to explain. The ratio
-        lets the calibration tell that from an even contest.
+        A text that mostly repeats itself is small under both, which leaves little for either to explain.
+        The ratio lets the calibration tell that from an even contest.
         """
         compressors = [
             zstandard.ZstdCompressor(
@@ -65,14 +65,14 @@ class Dictionaries:
                 compressed = (sum(map(len, map(each.compress, windows))) for each in compressors)
                 sizes[row] = sum(map(len, windows)), *compressed
         plain, bad, good = sizes.T
-        return np.column_stack([(bad - good) / (bad + good), np.log(sizes.min(axis=1) / plain)])
+        return np.column_stack([(bad - good) / (bad + good), np.log(np.minimum(np.maximum(bad, good) / plain, 1))])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries with the logistic curve that calibrates their evidence."""
+    """A pair of dictionaries from each half of the sample, and the logistic curve for their mean evidence."""
 
-    dictionaries: Dictionaries
+    dictionaries: tuple[Dictionaries, ...]
     intercept: float
     slopes: tuple[float, ...]
     good_share: float
@@ -85,7 +85,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            chances = _logistic(self.intercept + self.dictionaries.evidence(texts) @ self.slopes)
+            evidence = np.mean([pair.evidence(texts) for pair in self.dictionaries], axis=0)
+            chances = _logistic(self.intercept + evidence @ self.slopes)
             return pc.if_else(pc.equal(texts, ""), self.good_share, chances)
 
         return quality_score(readable(text))
@@ -122,11 +123,11 @@ def train_quality_model(
     excerpt = f"substring(text, {place}, {excerpt_chars}) AS excerpt"
     excerpts = gathered(sample.selectExpr("draw", "quality", "fold", excerpt)).to_pylist()
 
-    def dictionaries_without(fold: int | None) -> Dictionaries:
+    def dictionaries_without(fold: int) -> Dictionaries:
         rows = [row for row in excerpts if row["fold"] != fold]
         return Dictionaries.train([row["excerpt"] for row in rows], [row["quality"] for row in rows], dictionary_bytes)
 
-    blind = [dictionaries_without(fold) for fold in range(_FOLDS)]
+    blind = tuple(map(dictionaries_without, range(_FOLDS)))
 
     def judge(chunk: pa.RecordBatch) -> list:
         evidence = np.empty((len(chunk), 2))
@@ -139,7 +140,7 @@ def train_quality_model(
     release(drawn, sample)
     is_good = judged["quality"].to_numpy()
     intercept, slopes = _calibrate(np.column_stack([judged["difference"], judged["ratio"]]), is_good)
-    return QualityModel(dictionaries_without(None), intercept, slopes, float(is_good.sum() + 1) / (len(is_good) + 2))
+    return QualityModel(blind, intercept, slopes, float(is_good.sum() + 1) / (len(is_good) + 2))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
