@@ -22,7 +22,7 @@ from tapewatch.functions.evaluation import once_per_row
 from tapewatch.llm.linking import as_ratio, compare_in_blocks, reach_jaccard, shared_keys
 from tapewatch.llm.ragged import Ragged, as_lists, list_lengths, ranges, starts_of
 from tapewatch.llm.shingles import MULTIPLIER, Words
-from tapewatch.llm.steps import map_texts, one_row_per_id, store
+from tapewatch.llm.steps import join_by_id, map_texts, one_row_per_id, store
 from tapewatch.plans.graphs import connected_components
 from tapewatch.plans.joins import join_back
 from tapewatch.sources.scratch import release
@@ -160,7 +160,7 @@ def _paragraph_clusters(
     wanted = places.join(blocks, "label").groupBy("place.doc_id")
     wanted = store(wanted.agg(F.expr("collect_list(struct(place.line, label, blocks)) AS wanted")))
     member = "each -> struct(each.label AS node, 1L AS copies, lines[each.line] AS text, each.blocks AS blocks)"
-    split = texts.join(wanted, "doc_id").select("wanted", once_per_row(F.split("text", "\n")).alias("lines"))
+    split = join_by_id(texts, wanted).select("wanted", once_per_row(F.split("text", "\n")).alias("lines"))
     members = store(split.selectExpr(f"inline(transform(wanted, {member}))"), superseding=wanted)
 
     def linked(lines: pa.Array, candidates: np.ndarray) -> np.ndarray:

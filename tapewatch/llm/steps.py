@@ -17,6 +17,9 @@ from tapewatch.sources.scratch import materialize
 # A task works on about this much text at a time, or on one document if that is longer.
 CHUNK_BYTES = 2**21
 
+# The most 64-bit words in the bitmap of ids that `join_by_id` broadcasts.
+SIEVE_WORDS = 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,6 +89,18 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: Sequence
     return rows.groupBy(id_column).agg(chosen).select("row.*")
 
 
+def join_by_id(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """An inner join on doc_id for when few of the `texts` are `wanted`.
+
+    The wanted ids are hashed into a bitmap of fixed size, so that most other texts are dropped before
+    the shuffle. With so many ids that the bitmap is full, this is the plain join.
+    """
+    word, bit = f"pmod(xxhash64(bigint(doc_id)), {SIEVE_WORDS})", "shiftleft(1L, hash(bigint(doc_id)))"
+    bitmap = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    likely = texts.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "left_semi")
+    return likely.join(wanted, "doc_id")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is not among those of `unwanted`, with all their columns."""
     ids = store(unwanted.select("doc_id"))
