@@ -62,3 +62,8 @@ def utc_date(micros: str) -> Column:
 def time_of_day(micros: str) -> Column:
     """The microseconds since midnight UTC."""
     return F.expr(f"pmod({micros}, {DAY}L)")
+
+
+def is_weekend(micros: str) -> Column:
+    """Whether a time falls on a Saturday or Sunday in UTC."""
+    return F.weekday(utc_date(micros)) >= 5

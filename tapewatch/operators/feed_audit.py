@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import notional
-from tapewatch.functions.times import REGULAR_HOURS, SECOND, TradingHours, time_bucket, time_of_day, utc_date
+from tapewatch.functions.times import REGULAR_HOURS, SECOND, TradingHours, is_weekend, time_bucket, time_of_day
 from tapewatch.operators.cleaning import valid_trades
 from tapewatch.operators.quality import TRADE_TERMS
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, batch_counts, score_trades
@@ -96,7 +96,7 @@ def off_hours_trades(timed: DataFrame, hours: TradingHours = REGULAR_HOURS) -> D
     """The trades timed outside the session, which point to a wrong clock or a deal off the market."""
     clock = time_of_day("trade_micros")
     reason = (
-        F.when(F.weekday(utc_date("trade_micros")) >= 5, "weekend")
+        F.when(is_weekend("trade_micros"), "weekend")
         .when(clock < hours.opens, "before_open")
         .when(clock > hours.closes, "after_close")
     )
@@ -104,26 +104,24 @@ def off_hours_trades(timed: DataFrame, hours: TradingHours = REGULAR_HOURS) -> D
     return timed.select(*columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def amended_trades(trades: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order_size) -> DataFrame:
-    """The trades whose latest report differs from their first in quantity or price.
+def amended_trades(incoming: DataFrame, stored: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order_size) -> DataFrame:
+    """The trades whose reports, stored or incoming, do not all agree in quantity and price.
 
-    Reports belong together if id, trader and symbol agree, and count by batch, then record_id.
-    `crosses_size_limit` marks an amendment that makes or unmakes an order of `order_size` shares.
+    Reports belong together if id, trader and symbol agree. A change counts even if a later report takes
+    it back. `crosses_size_limit` marks a trade that was an order of `order_size` shares in only some of them.
     """
-    terms = ("record_id", "quantity", "price")
-    report = F.struct("batch_id", *terms)
+    identity, terms = ("trade_id", "trader_id", "stock_symbol"), ("quantity", "price")
+    reports = incoming.select(*identity, *terms, "batch_id").unionByName(stored.select(*identity, *terms), True)
     return (
-        trades.groupBy("trade_id", "trader_id", "stock_symbol")
-        .agg(F.count("*").alias("report_count"), F.min(report).alias("first"), F.max(report).alias("last"))
-        .where("first.quantity <> last.quantity OR first.price <> last.price")
-        .selectExpr(
-            "trade_id",
-            "trader_id",
-            "stock_symbol",
-            "report_count",
-            *[f"{end}.{term} AS {end}_{term}" for term in terms for end in ("first", "last")],
-            f"(first.quantity >= {order_size}) <> (last.quantity >= {order_size}) AS crosses_size_limit",
+        reports.groupBy(*identity)
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(F.isnull("batch_id")).alias("stored_count"),
+            *[F.expr(f"{end}({term}) AS {end}_{term}") for term in terms for end in ("min", "max")],
+            F.max("batch_id").alias("last_batch_id"),
         )
+        .where("min_quantity < max_quantity OR min_price < max_price")
+        .withColumn("crosses_size_limit", F.expr(f"min_quantity < {order_size} AND max_quantity >= {order_size}"))
     )
 
 

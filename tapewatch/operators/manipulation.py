@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import change_pct, side_sign
-from tapewatch.functions.times import MINUTE, REGULAR_HOURS, TradingHours, time_of_day, utc_date
+from tapewatch.functions.times import MINUTE, REGULAR_HOURS, TradingHours, is_weekend, time_of_day, utc_date
 from tapewatch.operators.cleaning import TRADE_ORDER
+from tapewatch.operators.quality import TRADE_TERMS
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS
 from tapewatch.operators.spoofing import TRADER_IN_SYMBOL
 from tapewatch.plans.timeline import Nearest, Sum, Timeline
@@ -27,13 +28,13 @@ def marking_the_close(
 
     Both prices are volume-weighted: over the closing period, and over the session before it. The
     trader is the one who bought most into a rise, or sold most into a fall, net of their other side;
-    ties go to the least id. Trades outside the session play no part.
+    ties go to the least id. Trades outside the weekday session play no part.
     """
     clock = time_of_day("trade_micros")
     is_closing = clock >= hours.closes - closing_period
     # Before the close it does not matter who traded, so those trades share one row per day.
     traders = (
-        timed.where(clock.between(hours.opens, hours.closes))
+        timed.where(clock.between(hours.opens, hours.closes) & ~is_weekend("trade_micros"))
         .withColumn("trader_id", F.when(is_closing, F.col("trader_id")))
         .groupBy("stock_symbol", utc_date("trade_micros").alias("trade_date"), "trader_id")
         .agg(
@@ -71,15 +72,17 @@ def marking_the_close(
 def price_ramps(timed: DataFrame, min_trades: int = 4, max_pause: int = MINUTE) -> DataFrame:
     """Unbroken runs in which a trader keeps buying a symbol higher, or keeps selling it lower.
 
-    Any other trade of theirs in the symbol, or more than `max_pause` without one, ends the run.
+    Any other trade of theirs in the symbol, or more than `max_pause` without one, ends the run. A trade
+    that was sent again unchanged counts once.
     """
+    distinct = timed.groupBy("trade_id", *TRADE_TERMS, "trade_micros").agg(F.min("record_id").alias("record_id"))
     continues = (
         (F.col("order_type") == F.col("previous.order_type"))
         & ((F.col("price") - F.col("previous.price")) * side_sign() > 0)
         & (F.col("trade_micros") - F.col("previous.trade_micros") <= max_pause)
     )
     steps = (
-        Timeline.of(timed, TRADER_IN_SYMBOL, TRADE_ORDER)
+        Timeline.of(distinct, TRADER_IN_SYMBOL, TRADE_ORDER, like=timed)
         .scan(previous=Nearest("struct(trade_micros, record_id, order_type, price, quantity)", "before"))
         .transform(lambda trades: trades.withColumn("continues", continues))
         .scan(breaks=Sum("int(continues IS NOT TRUE)", "before"))
@@ -108,24 +111,39 @@ def front_running(
 ) -> DataFrame:
     """The traders who traded just ahead of other traders' large orders, on the same side, and how often.
 
-    A smaller trade is *ahead* if the symbol's next large order on its side is somebody else's and
-    comes at most `lead` later. Looking only at the next one keeps the work linear however crowded
-    the minute. A busy trader is often ahead by chance, which `ahead_share` puts in proportion.
+    A smaller trade is *ahead* of every large order by somebody else that follows it in that symbol and on
+    that side within `lead`. `ahead_count` counts such trades and `orders_preceded` such orders, each once.
+    A busy trader is often ahead by chance, which `ahead_share` puts in proportion.
+
+    Trades and orders are not paired. Each trade opens a span of time, and the orders within it are the
+    difference between the running counts at its two ends: of all large orders, less the trader's own.
     """
-    large_order = f"if(quantity >= {large_quantity}, struct(record_id, trader_id, trade_micros), NULL)"
-    sided = timed.where(F.col("order_type").isin(BUY, SELL))
-    timeline = Timeline.of(sided, ["stock_symbol", "order_type"], TRADE_ORDER)
-    trades = timeline.scan(next=Nearest(large_order, "after")).rows
-    is_ahead = F.expr(f"next.trader_id <> trader_id AND next.trade_micros - trade_micros <= {lead}")
+    opens, is_order, closes = -1, 0, 1
+    marks = timed.where(F.col("order_type").isin(BUY, SELL)).selectExpr(
+        *(*TRADER_IN_SYMBOL, "order_type", "record_id"),
+        f"""inline(if(quantity >= {large_quantity},
+            array(struct(trade_micros AS moment, {is_order} AS event)),
+            array(struct(trade_micros AS moment, {opens} AS event),
+                  struct(trade_micros + {lead} AS moment, {closes} AS event))))""",
+    )
+    # At equal times trades and orders go by record, and spans close after all of them.
+    marks, order = marks.withColumn("closing", F.expr(f"int(event = {closes})")), ["moment", "closing", "record_id"]
+    orders_before = Sum(f"int(event = {is_order})", "before")
+    in_market = Timeline.of(marks, ["stock_symbol", "order_type"], order).scan(orders=orders_before).rows
+    of_trader = Timeline.of(in_market, [*TRADER_IN_SYMBOL, "order_type"], order, like=marks)
+    counted = of_trader.scan(own_orders=orders_before, open_spans=Sum("-event", "before")).rows
+    signed = "event * (orders - own_orders)"
+    # Where a trader's spans overlap, only their outermost ends count, so no order is counted twice.
+    is_outermost = "open_spans = closing"
     return (
-        trades.where(F.col("quantity") < large_quantity)
-        .groupBy("trader_id", F.when(is_ahead, F.col("next.record_id")).alias("large_order"))
-        .count()
+        counted.where(f"event <> {is_order}")
+        .groupBy("trader_id", "record_id")
+        .agg(F.expr(f"sum({signed}) AS in_reach"), F.expr(f"sum(if({is_outermost}, {signed}, 0)) AS newly_reached"))
         .groupBy("trader_id")
         .agg(
-            F.sum("count").alias("trade_count"),
-            F.expr("sum(if(large_order IS NULL, 0, count)) AS ahead_count"),
-            F.count("large_order").alias("orders_preceded"),
+            F.count("*").alias("trade_count"),
+            F.expr("count_if(in_reach > 0) AS ahead_count"),
+            F.sum("newly_reached").alias("orders_preceded"),
         )
         .where(F.col("orders_preceded") >= min_orders)
         .withColumn("ahead_share", F.expr("ahead_count / trade_count"))

@@ -54,7 +54,7 @@ def off_hours_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amended_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trades whose quantity or price was changed after they were first reported."""
-    return feed_audit.amended_trades(valid_feed(spark, data_dir))
+    return feed_audit.amended_trades(valid_feed(spark, data_dir), valid_history(spark, data_dir))
 
 
 def reconcile_feed_with_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,6 @@
-SELECT trade_id, trader_id, stock_symbol, count(*) AS report_count,
-    first(record_id ORDER BY batch_id, record_id) AS first_record_id,
-    last(record_id ORDER BY batch_id, record_id) AS last_record_id,
-    first(quantity ORDER BY batch_id, record_id) AS first_quantity,
-    last(quantity ORDER BY batch_id, record_id) AS last_quantity,
-    first(price ORDER BY batch_id, record_id) AS first_price, last(price ORDER BY batch_id, record_id) AS last_price,
-    (first_quantity >= 50000) <> (last_quantity >= 50000) AS crosses_size_limit
-FROM valid_feed
+SELECT trade_id, trader_id, stock_symbol, count(*) AS report_count, count(*) - count(batch_id) AS stored_count,
+    min(quantity) AS min_quantity, max(quantity) AS max_quantity, min(price) AS min_price, max(price) AS max_price,
+    max(batch_id) AS last_batch_id, count(DISTINCT quantity >= 50000) = 2 AS crosses_size_limit
+FROM (FROM valid_feed UNION ALL BY NAME FROM valid_history)
 GROUP BY trade_id, trader_id, stock_symbol
-HAVING first_quantity <> last_quantity OR first_price <> last_price
+HAVING count(DISTINCT (quantity, price)) > 1

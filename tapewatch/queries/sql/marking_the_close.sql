@@ -1,7 +1,7 @@
 WITH session AS (
     SELECT *, trade_timestamp::TIME >= TIME '15:15:00' AS is_closing
     FROM timed_feed
-    WHERE trade_timestamp::TIME BETWEEN TIME '09:15:00' AND TIME '15:30:00'
+    WHERE trade_timestamp::TIME BETWEEN TIME '09:15:00' AND TIME '15:30:00' AND isodow(trade_date) <= 5
 ),
 days AS (
     SELECT stock_symbol, trade_date,

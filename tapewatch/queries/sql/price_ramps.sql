@@ -1,8 +1,13 @@
-WITH steps AS (
+WITH first_copies AS (
+    SELECT * FROM timed_feed
+    QUALIFY record_id = min(record_id)
+        OVER (PARTITION BY trade_id, trader_id, stock_symbol, order_type, quantity, price, micros)
+),
+steps AS (
     SELECT *, order_type = lag(order_type) OVER own AND micros - lag(micros) OVER own <= 60000000
         AND CASE order_type WHEN 'BUY' THEN price > lag(price) OVER own WHEN 'SELL' THEN price < lag(price) OVER own END
         AS continues
-    FROM timed_feed
+    FROM first_copies
     WINDOW own AS (PARTITION BY trader_id, stock_symbol ORDER BY micros, record_id)
 ),
 numbered AS (

@@ -114,3 +114,20 @@ def test_front_running_needs_another_traders_order_on_the_same_side(spark):
     innocent = [buy(39), sell(99), buy(201), buy(99, trader_id="FUND"), buy(199, trader_id="FUND")]
     found = front_running(timed(spark, *orders, *ahead, *innocent), min_orders=2)
     assert values(found, *found.columns) == [("ANNA", 6, 3, 2, 0.5)]
+
+
+def test_an_own_large_order_in_between_hides_nothing_and_every_order_in_reach_counts(spark):
+    others = [buy(second, trader_id="FUND", quantity=50_000) for second in (10, 20, 60, 61)]
+    found = front_running(timed(spark, buy(0), buy(5, quantity=50_000), *others))
+    assert values(found, "trader_id", "ahead_count", "orders_preceded") == [("ANNA", 1, 3)]
+
+
+def test_a_weekend_has_no_close(spark):
+    friday, saturday = 4 * 86_400, 5 * 86_400
+    trades = [trade for day in (friday, saturday) for trade in (buy(day), buy(day + SECONDS_TO_CLOSE, price=11.0))]
+    assert [day.isoformat() for day in values(marking_the_close(timed(spark, *trades)), "trade_date")] == ["2025-03-07"]
+
+
+def test_a_resent_copy_does_not_break_a_ramp(spark):
+    rising = [buy(step, trade_id=f"R{step}", price=10.0 + step) for step in range(5)]
+    assert values(price_ramps(timed(spark, *rising, rising[2])), "trade_count", "total_quantity") == [(5, 500)]
