@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR, MINUTE, buckets_covering, time_bucket
 from tapewatch.plans.graphs import blend_with_peers, both_ways, connected_components, directed_triangles
-from tapewatch.plans.joins import join_back, join_on_hash
+from tapewatch.plans.joins import join_back, join_crowds, join_on_hash
 from tapewatch.plans.timeline import Nearest, Sum, Timeline
 from tapewatch.schema import BUY, SELL
 from tapewatch.sources.scratch import materialize
@@ -28,15 +28,12 @@ def matched_trader_pairs(timed: DataFrame, min_matches: int = 3, within: int = M
     their sizes; only those that partly do have their trades looked at, with a running count.
     """
     sells = _bursts(timed, SELL, within).withColumn("reached_period", F.col("sell_period"))
-    bursts = materialize(
-        _join_buyers(sells, timed, within).withColumn(
-            "all_in_reach", F.expr(f"greatest(buy_last - sell_first, sell_last - buy_first) <= {within}")
-        )
-    )
-    wholly = bursts.where("all_in_reach").selectExpr(
+    bursts = _join_buyers(sells, timed, within)
+    all_in_reach = F.expr(f"greatest(buy_last - sell_first, sell_last - buy_first) <= {within}")
+    wholly = bursts.where(all_in_reach).selectExpr(
         "seller", "buyer", *LOT, "sell_count * buy_count AS matches", "sell_first", "sell_last"
     )
-    partly = _count_trade_by_trade(bursts.where("NOT all_in_reach"), timed, within)
+    partly = _count_trade_by_trade(materialize(bursts.where(~all_in_reach)), timed, within)
     return (
         wholly.unionByName(partly)
         .groupBy(F.least("seller", "buyer").alias("trader_a"), F.greatest("seller", "buyer").alias("trader_b"))
@@ -60,7 +57,7 @@ def circular_trades(timed: DataFrame, max_duration: int = 2 * HOUR, within: int
     scope = ["stock_symbol", "quantity", "period"]
     # A circle that starts in one period ends by the end of the next, so transfers also go to the one before.
     transfers = (
-        materialize(_transfers(timed, within))
+        materialize(_transfers(_passed_on(timed), within))
         .withColumn("own_period", time_bucket("sold_at", max_duration))
         .withColumn("period", F.explode(F.expr("array(own_period - 1, own_period)")))
     )
@@ -98,9 +95,9 @@ def trader_rings(timed: DataFrame, min_matches: int = 3, within: int = MATCH_WIN
     links = materialize(both_ways(pairs, "trader_a", "trader_b"))
     partners = links.groupBy("node").agg(F.count("*").alias("partner_count"))
     members = materialize(connected_components(links).join(partners, "node"))
-    rings = members.groupBy("component").agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
-    return join_back(members, rings, ["component"]).selectExpr(
-        "node AS trader_id", "ring_id", "ring_size", "partner_count"
+    sizes = members.groupBy("component").agg(F.count("*").alias("ring_size"))
+    return join_back(members, sizes, ["component"]).selectExpr(
+        "node AS trader_id", "component AS ring_id", "ring_size", "partner_count"
     )
 
 
@@ -150,7 +147,7 @@ def _join_buyers(sells: DataFrame, timed: DataFrame, within: int) -> DataFrame:
     earliest, latest = f"buy_first - {within}", f"buy_last + {within}"
     reached = F.explode(buckets_covering(earliest, latest, 2 * within))
     buys = _bursts(timed, BUY, within).withColumn("reached_period", reached)
-    return join_on_hash(sells, buys, [*LOT, "reached_period"]).where(
+    return join_crowds(sells, buys, [*LOT, "reached_period"]).where(
         f"seller <> buyer AND sell_last >= {earliest} AND sell_first <= {latest}"
     )
 
@@ -180,6 +177,15 @@ def _count_trade_by_trade(burst_pairs: DataFrame, timed: DataFrame, within: int)
     )
 
 
+def _passed_on(timed: DataFrame) -> DataFrame:
+    """The trades of those who both bought and sold that quantity of that symbol, as everyone in a circle does."""
+    holding = ["trader_id", "stock_symbol", "quantity"]
+    both_sides = F.expr(f"any(order_type = '{BUY}') AND any(order_type = '{SELL}') AS both_sides")
+    holders = timed.groupBy(*holding).agg(both_sides).where("both_sides")
+    trades = join_back(timed, holders, holding, "left_semi")
+    return materialize(trades.select(*holding, "price", "order_type", "trade_micros"))
+
+
 def _transfers(timed: DataFrame, within: int) -> DataFrame:
     """Each distinct move of shares from a `source` trader to a `target`, at the time of the sale."""
     sells = timed.where(F.col("order_type") == SELL).select(

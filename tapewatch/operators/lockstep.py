@@ -9,6 +9,10 @@ the size of the larger. With that trader's slots hashed into fewer than k parts,
 must land in one part. The number of parts is a power of two, so those two also share one of the
 smaller trader's coarser parts. Each trader therefore signs every two of their slots within a part,
 a handful of signatures per slot, and only traders with signatures in common are compared.
+
+A crowd can still share two slots, such as the first minutes of a popular symbol. So slots are ordered
+rarest first, and there are at most k / 2 parts, which leaves some shared slots to spare. A pair
+spends those on its most crowded slots: a signature with too few slots after it does not count.
 """
 
 import math
@@ -17,11 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MINUTE, time_bucket
-from tapewatch.plans.joins import join_on_hash
+from tapewatch.plans.joins import join_crowds, join_on_hash
+from tapewatch.plans.timeline import Sum, Timeline
 from tapewatch.sources.scratch import materialize
 
 _SLOT = ("stock_symbol", "minute")
 
+# A slot is crowded if more traders than this have it. This changes the work, never the result.
+CROWD = 32
+
 # Keeps a product that should be a whole number from being rounded up to the next one.
 _SLACK = 1e-6
 
@@ -51,13 +59,19 @@ def lockstep_traders(timed: DataFrame, min_similarity: float = 0.1, min_slots: i
 
 
 def _shared_slots(timed: DataFrame, min_slots: int) -> DataFrame:
-    """The slots of active traders that somebody else has too, with the `size` of the trader's set."""
+    """The slots of active traders that somebody else has too.
+
+    Each has the `size` of its trader's set, how many of those are `crowded`, and how many come `later`.
+    """
     minute = time_bucket("trade_micros", MINUTE).alias("minute")
     slots = timed.select("trader_id", "stock_symbol", minute).distinct()
     sizes = slots.groupBy("trader_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_slots)
-    meeting_places = slots.groupBy(*_SLOT).count().where("count > 1")
-    shared = join_on_hash(slots, meeting_places, _SLOT, "left_semi")
-    return materialize(join_on_hash(shared, sizes, ["trader_id"]))
+    meeting_places = slots.groupBy(*_SLOT).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = join_on_hash(join_on_hash(slots, meeting_places, _SLOT), sizes, ["trader_id"])
+    shared = materialize(shared.withColumn("slot", F.xxhash64(*_SLOT)))
+    rarest_first = Timeline.of(shared, ["trader_id"], ["crowd", "slot"])
+    ranked = rarest_first.scan(later=Sum("1", "after"), crowded=Sum(f"int(crowd > {CROWD})", "all"))
+    return materialize(ranked.rows, superseding=shared)
 
 
 def _candidate_pairs(slots: DataFrame, min_similarity: float, min_slots: int) -> DataFrame:
@@ -66,28 +80,37 @@ def _candidate_pairs(slots: DataFrame, min_similarity: float, min_slots: int) ->
     def overlap_needed(both_sizes: str) -> str:
         return f"ceil(({both_sizes}) * {min_similarity / (1 + min_similarity)}D - {_SLACK}D)"
 
-    def parts(size: str) -> str:
-        """The greatest power of two below the overlap that a trader needs with any smaller one."""
-        least_partner = f"greatest({min_slots}, {size} * {min_similarity}D)"
-        return f"shiftleft(1L, length(bin({overlap_needed(f'{size} + {least_partner}')} - 1)) - 1)"
-
+    # The overlap that a trader needs with any smaller one, and the greatest power of two within half of that.
+    least_overlap = overlap_needed(f"size + greatest({min_slots}, size * {min_similarity}D)")
+    parts = F.expr(f"shiftleft(1L, length(bin({least_overlap} div 2)) - 1)")
+    traits = ("size", "parts", "crowded")
     signatures = (
-        slots.select("trader_id", "size", F.xxhash64(*_SLOT).alias("slot"))
-        .groupBy("trader_id", "size", F.expr(f"pmod(slot, {parts('size')})"))
-        # The number of parts grows with the trader, so a part holds about 1 / min_similarity slots.
-        .agg(F.sort_array(F.collect_list("slot")).alias("part"))
-        .selectExpr("trader_id", "size", "part", "posexplode(part) AS (index, one)")
-        .selectExpr("trader_id", "size", "one", "explode(slice(part, 1, index)) AS other")
-        .selectExpr("trader_id", "size", "xxhash64(one, other) AS signature")
+        slots.withColumn("parts", parts)
+        .groupBy("trader_id", *traits, F.expr("pmod(slot, parts)"))
+        # The number of parts grows with the trader, so a part holds a few times 1 / min_similarity slots.
+        .agg(F.expr("sort_array(collect_list(struct(crowd, slot, later))) AS part"))
+        .selectExpr("trader_id", *traits, "part.slot AS slots", "posexplode(part) AS (index, one)")
+        .selectExpr("trader_id", *traits, "one", "explode(slice(slots, 1, index)) AS rarer")
+        .selectExpr("xxhash64(one.slot, rarer) AS signature", "trader_id", *traits, "one.later")
     )
-    smaller, larger = (signatures.toDF(role, f"{role}_size", "signature") for role in ("smaller", "larger"))
+
+    def as_role(role: str, surely_spare: str) -> DataFrame:
+        usable = signatures.where(f"later >= least(crowded, {surely_spare})")
+        return usable.toDF("signature", role, *[f"{role}_{name}" for name in (*traits, "later")])
+
+    smaller = as_role("smaller", f"({overlap_needed('2 * size')} - 1) div 2")
+    larger = as_role("larger", f"{least_overlap} - parts - 1")
     return (
-        smaller.join(larger, "signature")
+        join_crowds(smaller, larger, ["signature"])
+        .withColumn("both_sizes", F.expr("smaller_size + larger_size"))
+        # Every shared slot but the first of its part adds at least one shared signature.
+        .withColumn("expected", F.expr(f"{overlap_needed('both_sizes')} - larger_parts"))
+        .withColumn("spared", F.expr("least(expected - 1, smaller_crowded, larger_crowded)"))
+        .where("least(smaller_later, larger_later) >= spared")
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
         .where(F.col("smaller_size") >= F.col("larger_size") * min_similarity - _SLACK)
-        .groupBy("smaller", "larger", "larger_size", F.expr("smaller_size + larger_size").alias("both_sizes"))
+        .groupBy("smaller", "larger", "both_sizes", F.expr("expected - spared AS required"))
         .count()
-        # Every shared slot but the first of its part adds at least one shared signature.
-        .where(f"count + {parts('larger_size')} >= {overlap_needed('both_sizes')}")
+        .where("count >= required")
         .select("smaller", "larger", "both_sizes")
     )

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.plans.slicing import hot_key_pieces
-from tapewatch.sources.scratch import is_materialized, materialize, shared_path
+from tapewatch.sources.scratch import is_materialized, materialize, release, shared_path
 
 # Files can be small and still hold too many rows for a hash table on every executor.
 MAX_BROADCAST_ROWS = 2_000_000
+# In a tiled join, a task meets about this many rows of a key from each side at a time.
+TILE_ROWS = 128
 
 
 def join_back(
@@ -48,6 +50,32 @@ def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on_hash(left, right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def join_crowds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may be small in the input and still huge in the output.
+
+    Sampling and adaptive execution both look at the input, and would leave such a key in one task. Here the
+    rows of each key are counted. Keys without a partner go, and the others are cut into parts that meet in
+    tiles, spread over all tasks. Both sides are stored, so the result is cheap to evaluate more than once.
+    """
+    sides = left.selectExpr(*keys, "1 AS _left", "0 AS _right").union(right.selectExpr(*keys, "0", "1"))
+    parts = sides.groupBy(*keys).agg(*[F.expr(f"ceil(sum({n}) / {TILE_ROWS}) AS {n}_parts") for n in ("_left", "_right")])
+    parts = materialize(parts.where("_left_parts > 0 AND _right_parts > 0"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = materialize(join_back(rows, parts, keys, "inner"))
+        dealt = dealt.withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}_parts"))
+        dealt = dealt.withColumn(other, F.explode(F.expr(f"sequence(0L, {other}_parts - 1)")))
+        # Naming the number of tasks keeps Spark from merging tiles because their input is small.
+        return dealt.select(*rows.columns, F.xxhash64(*keys, "_left", "_right").alias("_tile")).repartition(tasks, "_tile")
+
+    lefts, rights = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
+    release(parts)
+    aliases = {key: f"_joined_{key}" for key in keys}
+    joined = lefts.join(rights.withColumnsRenamed(aliases).hint("merge"), "_tile")
+    return joined.where(_all_equal(aliases)).drop("_tile", *aliases.values())
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on the keys themselves, across which filters and partitionings carry. It suits a small `right`."""
     aliases = {key: f"_joined_{key}" for key in keys}
@@ -66,12 +94,15 @@ def join_on_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     # Equal numbers hash alike only if their types are equal too.
     types = dict(left.dtypes)
     right_hash = _hash([f"CAST({alias} AS {types[key]})" for key, alias in aliases.items()])
-    # Joined by AND instead of `least`, these comparisons would be taken for further join keys.
-    same_keys = ", ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    condition = F.expr(f"{_hash(keys)} = {right_hash} AND least(true, {same_keys})")
+    condition = F.expr(f"{_hash(keys)} = {right_hash} AND {_all_equal(aliases)}")
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _all_equal(aliases: dict[str, str]) -> str:
+    """Joined by AND instead of `least`, these comparisons would be taken for further join keys."""
+    return f"least(true, {', '.join(f'{key} <=> {alias}' for key, alias in aliases.items())})"
+
+
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 

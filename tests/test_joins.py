@@ -1,8 +1,11 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapewatch.plans import joins
+from tapewatch.sources.scratch import shared_path
 from tests.comparing import assert_same_rows, plan_of, values
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -44,3 +47,22 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once_and_is_spread(rows
     assert_same_rows(pairs, expected)
     placed = pairs.withColumn("task", F.spark_partition_id()).where("key = -1")
     assert values(placed.select("task").distinct(), "task") == [0, 1, 2, 3]
+
+
+def test_a_crowd_on_both_sides_is_paired_in_full_and_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    sellers, buyers = (spark.range(2_000).selectExpr("'lot' AS key", f"id AS {role}") for role in ("seller", "buyer"))
+    pairs = joins.join_crowds(sellers, buyers, ["key"])
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.expr("count(*) AS n"), F.expr("sum(seller * buyer) AS s"))
+    counts, sums = zip(*values(per_task, "n", "s"))
+    assert (sum(counts), sum(sums)) == (2_000**2, sum(range(2_000)) ** 2)
+    assert max(counts) < sum(counts) / 8
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_cluster_without_a_shared_folder_is_refused_at_every_size(rows, settings, monkeypatch, threshold):
+    settings({BROADCAST_THRESHOLD: threshold})
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    monkeypatch.setattr(joins, "shared_path", lambda _: shared_path(cluster))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        joins.join_back(rows, rows.groupBy("key").count(), ["key"])

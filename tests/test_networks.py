@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tapewatch.functions.times import MINUTE
+from tapewatch.operators import lockstep
 from tapewatch.operators.counterparties import circular_trades, matched_trader_pairs, risk_propagation
 from tapewatch.operators.lockstep import lockstep_traders
 from tapewatch.plans.graphs import both_ways, connected_components, directed_triangles
@@ -69,7 +70,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     members = defaultdict(list)
     for node, component in values(connected_components(both_ways(edges, "a", "b")), "node", "component"):
         members[component].append(node)
-    assert sorted(members.values()) == [list(group) for group in groups]
+    assert members == {min(group): list(group) for group in groups}
 
 
 def test_each_directed_triangle_is_found_once(spark):
@@ -81,8 +82,9 @@ def test_each_directed_triangle_is_found_once(spark):
     assert sorted(found) == [cycle for cycle in cycles if cycle[0] == min(cycle)]
 
 
-@pytest.mark.parametrize("limit", [0.1, 0.35])
-def test_lockstep_misses_no_pair_whatever_the_sizes(spark, limit):
+@pytest.mark.parametrize(("limit", "crowd"), [(0.1, 32), (0.35, 32), (0.1, 8), (0.35, 1)])
+def test_lockstep_misses_no_pair_whatever_the_sizes(spark, monkeypatch, limit, crowd):
+    monkeypatch.setattr(lockstep, "CROWD", crowd)
     random = Random(3)
     minutes = {f"T{n:02}": set(random.sample(range(300), random.choice([9, 10, 30, 100, 250]))) for n in range(25)}
     minutes |= {"ALL": set(range(100)), "A TENTH OF IT": set(range(10))}
@@ -96,6 +98,16 @@ def test_lockstep_misses_no_pair_whatever_the_sizes(spark, limit):
     assert values(lockstep_traders(timed(spark, *trades), limit), "trader_a", "trader_b", "shared_slots") == expected
 
 
+def test_a_crowded_open_hides_no_lockstep_pair_and_makes_none(spark):
+    """Everybody shares three of their twenty minutes. Two traders share a fourth, which makes them similar."""
+    trades = spark.range(8_000 * 20).selectExpr(
+        "string(id div 20) AS trader_id",
+        "'ACME' AS stock_symbol",
+        f"CASE WHEN id % 20 < 3 THEN id % 20 WHEN id = 23 THEN 3 ELSE id END * {MINUTE} AS trade_micros",
+    )
+    assert values(lockstep_traders(trades), "trader_a", "trader_b", "shared_slots") == [("0", "1", 4)]
+
+
 def test_lockstep_refuses_limits_under_which_one_meeting_is_enough(spark):
     with pytest.raises(ValueError, match="one chance meeting"):
         lockstep_traders(timed(spark, buy()), min_similarity=0.01)
