@@ -4,6 +4,8 @@ On the wire NaN and infinity go bare, and quoted text is never a number. Spark b
 accepts them in quotes, so the few messages with such a value take a slower way out and in.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tapewatch.schema import TRADE, ddl
 
 _STRICT_QUOTES = {"allowSingleQuotes": "false"}
 _QUOTED_NON_FINITE = r'("(?:price|trade_value)"\s*:\s*)"(NaN|[+-]?(?:INF|Infinity))"'
+_TEXT_FIELDS = [name for name, sql_type in TRADE.items() if sql_type == "string"]
+# Drawn anew in each process, so that no message can hold it.
+_END_MARK = uuid.uuid4().hex[:16]
 
 
 def trade_to_json() -> Column:
@@ -21,12 +26,12 @@ def trade_to_json() -> Column:
 
 
 def json_values(text: Column) -> Column:
-    """The values in `text` as an array of trades, and then an empty one; null if it is not JSON.
+    """The values in `text` as an array of trades, and then an end mark; null if it is not JSON.
 
     Spark stops reading after the first value. Reading the text as the start of an array makes it go
     on to the end, so that trailing junk spoils a message instead of going unnoticed.
     """
-    as_array = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",{}]"))
+    as_array = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"trade_id":"{_END_MARK}"}}]'))
     return F.from_json(as_array, f"array<struct<{ddl(TRADE)}>>", _STRICT_QUOTES)
 
 
@@ -34,7 +39,32 @@ def only_trade(values: Column, text: Column) -> Column:
     """The trade among the `json_values` of `text`, or null unless there is exactly one."""
     without_quoted_numbers = json_values(F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null"))
     strictly_typed = F.when(_has_non_finite(F.get(values, 0)), without_quoted_numbers).otherwise(values)
-    return F.when(F.size(values) == 2, F.get(strictly_typed, 0))
+    return F.when(F.get(values, 1)["trade_id"] == _END_MARK, F.get(strictly_typed, 0))
+
+
+def json_types(trade: str, text: Column) -> Column:
+    """The text fields of the message as variants, but only where one in the column `trade` may be no text.
+
+    Spark reads an object, array or boolean into a text field as its JSON, which a real text may look like.
+    """
+    in_doubt = " OR ".join(_looks_structured(f"{trade}.{name}") for name in _TEXT_FIELDS)
+    return F.when(F.expr(in_doubt), F.from_json(text, ddl(dict.fromkeys(_TEXT_FIELDS, "variant"))))
+
+
+def typed_fields(trade: str, types: str) -> list[str]:
+    """The twelve fields of `trade` in SQL, with null for a text that its `json_types` show to be none."""
+
+    def field(name: str) -> str:
+        if name not in _TEXT_FIELDS:
+            return f"{trade}.{name}"
+        is_no_text = f"schema_of_variant({types}.{name}) IS DISTINCT FROM 'STRING'"
+        return f"if({_looks_structured(f'{trade}.{name}')} AND {is_no_text}, NULL, {trade}.{name})"
+
+    return [f"{field(name)} AS {name}" for name in TRADE]
+
+
+def _looks_structured(value: str) -> str:
+    return f"(startswith({value}, '{{') OR startswith({value}, '[') OR {value} IN ('true', 'false'))"
 
 
 def _has_non_finite(trade: Column) -> Column:

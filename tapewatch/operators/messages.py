@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.trade_json import json_values, only_trade, trade_to_json
+from tapewatch.functions.evaluation import once_per_row
+from tapewatch.functions.trade_json import json_types, json_values, only_trade, trade_to_json, typed_fields
 from tapewatch.operators.cleaning import rejection_reason
 from tapewatch.schema import TRADE
 
@@ -17,13 +18,18 @@ def encode_messages(records: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the twelve trade fields held in `msg_value`. No message is dropped or raises an error.
 
-    Anything but one whole JSON object in UTF-8 gives twelve nulls. A number or boolean of the wrong
-    type is null on its own, and a text field takes the JSON text of any value, such as a numeric id.
+    Anything but one whole JSON object in UTF-8 gives twelve nulls. A field of the wrong type is null on
+    its own, except that a number in a text field, such as a numeric id, becomes its digits.
     """
     text = F.col("msg_value").cast("string")
     # Unpacked by a generator, below which Spark pushes no filter; each would parse the text anew.
-    fields = F.inline(F.array(only_trade(F.col("_values"), text)))
-    return messages.withColumn("_values", json_values(text)).select(*messages.columns, fields)
+    fields = F.expr(f"inline(array(struct({', '.join(typed_fields('_trade', '_types'))})))")
+    return (
+        messages.withColumn("_values", json_values(text))
+        .withColumn("_trade", once_per_row(only_trade(F.col("_values"), text)))
+        .withColumn("_types", json_types("_trade", text))
+        .select(*messages.columns, fields)
+    )
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def test_anything_but_one_whole_object_gives_twelve_nulls(spark):
     whole = payload(extra={"legs": [1, {"venue": "X"}]})
     cut_off = [whole[:length] for length in range(len(whole))]
     not_an_object = [None, b"ping", b"12", b"null", b'"text"', b"[]", b"[" + whole + b"]"]
-    with_more = [whole + tail for tail in (b" x", b"]", b"}", b",", whole, b"," + whole)]
+    with_more = [whole + tail for tail in (b" x", b"]", b"}", b",", whole, b"," + whole, b",{}] junk")]
     not_json = [whole.replace(b'"', b"'"), whole.replace(b"ANNA", b"AN\xffA"), b"\x80\xfe"]
     broken = cut_off + not_an_object + with_more + not_json
     assert decoded(spark, *broken) == [dict.fromkeys(TRADE)] * len(broken)
@@ -34,11 +34,18 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
         *[("price", value) for value in ("12.5", "", "NaN", "Infinity", "-INF", False)],
         *[("is_suspicious", value) for value in ("true", 1)],
         ("trade_value", "NaN"),
+        *[("trader_id", value) for value in ({"a": 1}, True, False, ["x"], [math.nan], {})],
     ]
     trades = decoded(spark, *[payload(**{field: value}) for field, value in mistyped])
     assert trades == [{**ORDINARY_TRADE, field: None} for field, _ in mistyped]
 
 
+def test_text_that_only_looks_like_json_is_kept(spark):
+    look_alikes = {"trade_id": "true", "trader_desk": '{"a":1}', "exchange": "[x"}
+    sent = payload(stock_symbol=["x"], trade_value=math.inf, **look_alikes)
+    assert decoded(spark, sent) == [{**ORDINARY_TRADE, **look_alikes, "stock_symbol": None, "trade_value": math.inf}]
+
+
 def test_layout_and_unknown_fields_do_not_matter(spark):
     reordered = json.dumps(dict(reversed(ORDINARY_TRADE.items())), indent=2).encode()
     unknown = payload(Price=1, nested={"quantity": 7, "price": "NaN"}, note="x" * 100_000)
