@@ -24,6 +24,8 @@ ABUSE_TYPES = (NORMAL, WASH_TRADE, SPOOFING)
 # Each class gets this sliver of a trade, so that a history which lacks one still gives a model.
 _PRIOR_WEIGHT = 2**-10
 
+_MAX_ITERATIONS = 1000
+
 
 @dataclass(frozen=True)
 class _Scorecard:
@@ -44,10 +46,13 @@ class _Scorecard:
         total = counts.agg(F.sum("weight")).first()[0]
         learner = LogisticRegression(
             family="multinomial", weightCol="weight", regParam=caution / total, standardization=False, tol=1e-4
-        )
+        ).setMaxIter(_MAX_ITERATIONS)
         # The counts are a few thousand rows. In one fixed order they add up alike, to the last bit.
         examples = counts.coalesce(1).sortWithinPartitions(*counts.columns)
-        return cls(learner.fit(examples.withColumn("features", array_to_vector(F.col("traits")))))
+        regression = learner.fit(examples.withColumn("features", array_to_vector(F.col("traits"))))
+        if regression.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"the scorecard did not converge in {_MAX_ITERATIONS} iterations")
+        return cls(regression)
 
     def save(self, path: str) -> None:
         """Save the model at a new path. An existing model is never replaced under a running job."""

@@ -13,6 +13,8 @@ _STANDARDISED = [f"{habit}_z" for habit in _HABITS]
 # A habit that varies less than this is constant but for rounding.
 _LEAST_SPREAD = 1e-12
 
+_MAX_ITERATIONS = 1000
+
 
 def trader_peer_groups(
     trades: DataFrame,
@@ -59,6 +61,9 @@ def _cluster(traders: DataFrame, groups: int, seeds: range) -> DataFrame:
         return traders.withColumn("peer_group", F.lit(0))
     points = VectorAssembler(inputCols=_STANDARDISED, outputCol="features").transform(traders)
     # MLlib's block solver fails when there are fewer different traders than groups.
-    learner = KMeans(k=groups, predictionCol="peer_group", maxIter=200, solver="row")
+    learner = KMeans(k=groups, predictionCol="peer_group", maxIter=_MAX_ITERATIONS, solver="row")
     models = [learner.setSeed(seed).fit(points) for seed in seeds]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the peer groups did not settle in {_MAX_ITERATIONS} iterations")
+    return best.transform(points)

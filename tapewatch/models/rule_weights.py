@@ -43,6 +43,6 @@ def _fit_logistic(design: np.ndarray, trades: np.ndarray, positives: np.ndarray,
         curvature = (design.T * (trades * chance * (1 - chance))) @ design / trades.sum() + ridge
         step = np.linalg.lstsq(curvature, gradient)[0]
         weights -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-12:
-            break
-    return weights
+        if np.abs(step).max() < 1e-10:
+            return weights
+    raise ArithmeticError(f"the rule weights did not converge in {_MAX_NEWTON_STEPS} steps")
