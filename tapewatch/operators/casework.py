@@ -11,6 +11,7 @@ from tapewatch.operators.spoofing import TRADER_IN_SYMBOL
 from tapewatch.plans.ranks import top_per_group
 from tapewatch.plans.sessions import merge_spans
 from tapewatch.plans.timeline import Timeline
+from tapewatch.sources.scratch import materialize
 
 
 def alert_cases(scored: DataFrame, max_gap: int = 30 * MINUTE) -> DataFrame:
@@ -67,6 +68,8 @@ def review_sample(scored: DataFrame, per_stratum: int = 25, seed: int = 42) -> D
     """A repeatable sample from every batch and risk level, weighted to stand for all its trades."""
     stratum = ["batch_id", "risk_level"]
     levelled = scored.withColumn("risk_level", risk_level("risk_score"))
+    # Drawing and counting both need the levels, and scoring should run once.
+    levelled = materialize(levelled.select("record_id", "trade_id", *stratum))
     ticket = F.md5(F.concat(F.lit(f"{seed}:"), F.col("record_id").cast("string")))
     drawn = top_per_group(levelled, stratum, [ticket, F.col("record_id")], per_stratum, "draw")
     sizes = levelled.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

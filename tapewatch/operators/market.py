@@ -13,7 +13,8 @@ from tapewatch.plans.timeline import Nearest, Timeline
 def price_bars(timed: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price per symbol and bar."""
     bar_start = F.timestamp_micros(time_bucket("trade_micros", length) * length)
-    position = F.struct(*TRADE_ORDER)
+    # Time and record as one number. With a struct, Spark would have to sort the trades to aggregate them.
+    position = F.expr(f"CAST(trade_micros AS decimal(18)) * {2**64}BD + record_id")
     return timed.groupBy("stock_symbol", bar_start.alias("bar_start")).agg(
         F.min_by("price", position).alias("open_price"),
         F.max("price").alias("high_price"),

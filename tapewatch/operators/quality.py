@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.schema import BUY, SELL
@@ -34,23 +33,26 @@ def quality_report(table: DataFrame, checks: Checks = STAGED_TRADE_CHECKS) -> Da
 
     `not_null` fails once per row. `unique` and `accepted_values` fail once per offending value,
     and leave nulls to `not_null`. Every check runs, whatever the others find.
+
+    The table is read once. Each row offers the values that a check must see, and one aggregation counts them.
     """
-    results = []
-    if checks.not_null:
-        nulls = {column: F.count_if(F.isnull(column)) for column in checks.not_null}
-        results.append(_failures(table, "not_null", nulls))
-    for column in checks.unique:
-        repeated = table.groupBy(column).count().where("count > 1")
-        results.append(_failures(repeated, "unique", {column: F.count(column)}))
-    for column, accepted in checks.accepted_values.items():
-        others = table.where(~F.col(column).isin(*accepted))
-        results.append(_failures(others, "accepted_values", {column: F.count_distinct(column)}))
-    return reduce(DataFrame.union, results).withColumn("passed", F.expr("failures = 0"))
-
-
-def _failures(rows: DataFrame, check_name: str, counts: dict[str, Column]) -> DataFrame:
-    counted = rows.agg(*[count.alias(column) for column, count in counts.items()])
-    return counted.unpivot(F.lit(check_name).alias("check_name"), list(counts), "column_name", "failures")
+    offers = {("not_null", name): F.when(F.isnull(name), F.lit("")) for name in checks.not_null}
+    offers |= {("unique", name): F.col(name) for name in checks.unique}
+    for name, accepted in checks.accepted_values.items():
+        offers["accepted_values", name] = F.when(~F.col(name).isin(*accepted), F.col(name))
+    offered = F.posexplode(F.array(*[value.cast("string") for value in offers.values()])).alias("check", "value")
+    counted = table.select(offered).where("value IS NOT NULL").groupBy("check", "value").count()
+    failures_of_value = {"not_null": "count", "unique": "bigint(count > 1)", "accepted_values": "1L"}
+    results = [
+        F.struct(
+            F.lit(kind).alias("check_name"),
+            F.lit(name).alias("column_name"),
+            F.expr(f"coalesce(sum(if(check = {number}, {failures_of_value[kind]}, 0)), 0) AS failures"),
+        )
+        for number, (kind, name) in enumerate(offers)
+    ]
+    report = counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return report.withColumn("passed", F.expr("failures = 0"))
 
 
 def duplicate_trade_ids(staged: DataFrame) -> DataFrame:

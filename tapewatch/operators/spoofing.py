@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import MINUTE
+from tapewatch.functions.times import MINUTE, buckets_covering, time_bucket
 from tapewatch.operators.cleaning import TRADE_ORDER
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS
+from tapewatch.plans.joins import join_back
 from tapewatch.plans.timeline import Nearest, Timeline
 
 TRADER_IN_SYMBOL = ("trader_id", "stock_symbol")
@@ -27,12 +28,16 @@ DEFAULT_PATTERN = SpoofPattern()
 
 
 def mark_spoofs(
-    timed: DataFrame, pattern: SpoofPattern = DEFAULT_PATTERN, next_columns: Sequence[str] = ()
+    timed: DataFrame,
+    pattern: SpoofPattern = DEFAULT_PATTERN,
+    next_columns: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add `next`, the trader's next trade in the symbol, and `is_spoof`: the two form a sequence.
 
     Only the very next trade counts; any other in between, even a resent copy, breaks the sequence.
-    `next` holds that trade's ids, size and time, and any `next_columns`.
+    `next` holds that trade's ids, size and time, and any `next_columns`. Hot keys are looked for in
+    `like`, if that is given.
     """
     fields = ", ".join(["record_id", "trade_id", "quantity", "trade_micros", *next_columns])
     following = Nearest(f"struct({fields})", "after")
@@ -41,7 +46,7 @@ def mark_spoofs(
         AND next.quantity <= {pattern.small_quantity}
         AND next.trade_micros - trade_micros <= {pattern.within}
     ) IS TRUE"""
-    timeline = Timeline.of(timed, TRADER_IN_SYMBOL, TRADE_ORDER)
+    timeline = Timeline.of(timed, TRADER_IN_SYMBOL, TRADE_ORDER, like)
     return timeline.scan(next=following).rows.withColumn("is_spoof", F.expr(is_spoof))
 
 
@@ -61,5 +66,13 @@ def as_sequences(marked: DataFrame, *extra: str) -> DataFrame:
 
 
 def spoof_sequences(timed: DataFrame, pattern: SpoofPattern = DEFAULT_PATTERN) -> DataFrame:
-    """One row per large order whose next trade is small and follows in time."""
-    return as_sequences(mark_spoofs(timed, pattern).where("is_spoof"))
+    """One row per large order whose next trade is small and follows in time.
+
+    Large orders are rare, so only the trades in the periods just after one are shuffled and sorted.
+    """
+    width = 2 * pattern.within + 1
+    reached = F.explode(buckets_covering("trade_micros", f"trade_micros + {pattern.within}", width)).alias("period")
+    periods = timed.where(F.col("quantity") >= pattern.large_quantity).select(*TRADER_IN_SYMBOL, reached).distinct()
+    by_period = timed.withColumn("period", time_bucket("trade_micros", width))
+    nearby = join_back(by_period, periods, periods.columns, "left_semi")
+    return as_sequences(mark_spoofs(nearby, pattern, like=timed).where("is_spoof"))
