@@ -1,4 +1,4 @@
-WITH valid_feed AS (
+WITH RECURSIVE valid_feed AS (
     SELECT * REPLACE (upper(stock_symbol) AS stock_symbol, upper(order_type) AS order_type)
     FROM trade_feed
     WHERE trade_id IS NOT NULL AND trader_id IS NOT NULL AND stock_symbol IS NOT NULL
@@ -20,19 +20,27 @@ message_objects AS (
     SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text::JSON END AS doc
     FROM (SELECT *, try(decode(msg_value)) AS text FROM trade_messages)
 ),
+message_texts AS (
+    SELECT *, map_from_entries([
+        (field, if(json_type(doc, field) IN ('OBJECT', 'ARRAY', 'BOOLEAN'), NULL, doc ->> field))
+        FOR field IN ['trade_id', 'trader_id', 'trader_desk', 'stock_symbol', 'exchange', 'order_type', 'timestamp',
+            'suspicious_type']
+    ]) AS texts
+    FROM message_objects
+),
 decoded_messages AS (
     SELECT batch_id, topic_partition, msg_offset,
-        doc ->> 'trade_id' AS trade_id, doc ->> 'trader_id' AS trader_id, doc ->> 'trader_desk' AS trader_desk,
-        doc ->> 'stock_symbol' AS stock_symbol, doc ->> 'exchange' AS exchange, doc ->> 'order_type' AS order_type,
+        texts['trade_id'] AS trade_id, texts['trader_id'] AS trader_id, texts['trader_desk'] AS trader_desk,
+        texts['stock_symbol'] AS stock_symbol, texts['exchange'] AS exchange, texts['order_type'] AS order_type,
         CASE WHEN json_type(doc, 'quantity') LIKE '%BIGINT' THEN try_cast(doc ->> 'quantity' AS INT) END AS quantity,
         CASE WHEN json_type(doc, 'price') <> 'VARCHAR' THEN try_cast(doc ->> 'price' AS DOUBLE) END AS price,
         CASE WHEN json_type(doc, 'trade_value') <> 'VARCHAR'
             THEN try_cast(doc ->> 'trade_value' AS DOUBLE) END AS trade_value,
-        doc ->> 'timestamp' AS timestamp,
+        texts['timestamp'] AS timestamp,
         CASE WHEN json_type(doc, 'is_suspicious') = 'BOOLEAN'
             THEN (doc ->> 'is_suspicious') = 'true' END AS is_suspicious,
-        doc ->> 'suspicious_type' AS suspicious_type
-    FROM message_objects
+        texts['suspicious_type'] AS suspicious_type
+    FROM message_texts
 ),
 valid_messages AS (
     SELECT * REPLACE (upper(stock_symbol) AS stock_symbol, upper(order_type) AS order_type)
@@ -98,6 +106,44 @@ spoofs AS (
     WINDOW own AS (PARTITION BY trader_id, stock_symbol ORDER BY micros, record_id)
     QUALIFY large_quantity >= 50000 AND small_quantity <= 1000 AND gap_micros <= 60000000
 ),
+decisions AS (
+    SELECT * REPLACE (upper(outcome) AS outcome, make_timestamp(epoch_us(decided_at)) AS decided_at)
+    FROM alert_decisions
+    WHERE decided_at IS NOT NULL AND upper(outcome) IN ('CONFIRMED', 'DISMISSED', 'REOPENED')
+),
+standard_events AS (
+    SELECT * EXCLUDE (event_time)
+        REPLACE (upper(event_type) AS event_type, upper(stock_symbol) AS stock_symbol, upper(side) AS side),
+        make_timestamp(epoch_us(event_time)) AS happened_at
+    FROM order_events
+),
+usable_events AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY happened_at, event_type <> 'NEW', first_id) AS step
+    FROM (SELECT * EXCLUDE (event_id), min(event_id) AS first_id FROM standard_events GROUP BY ALL)
+    WHERE order_id IS NOT NULL AND happened_at IS NOT NULL AND event_type IN ('NEW', 'AMEND', 'FILL', 'CANCEL')
+        AND (event_type = 'CANCEL' OR quantity > 0 AND price > 0 AND isfinite(price))
+        AND (event_type <> 'NEW' OR trader_id IS NOT NULL AND stock_symbol IS NOT NULL AND side IN ('BUY', 'SELL'))
+),
+-- Each order after each of its events, one by one from its first NEW until it closes.
+order_states AS (
+    (
+        SELECT order_id, step, happened_at, happened_at AS placed_at, trader_id, stock_symbol, side, quantity, price,
+            0::BIGINT AS amend_count, 0::BIGINT AS fill_count, 0::BIGINT AS filled_quantity, 0::DOUBLE AS fill_value,
+            'OPEN' AS status
+        FROM usable_events
+        WHERE event_type = 'NEW'
+        QUALIFY step = min(step) OVER (PARTITION BY order_id)
+    )
+    UNION ALL
+    SELECT o.order_id, e.step, e.happened_at, placed_at, o.trader_id, o.stock_symbol, o.side,
+        if(event_type = 'AMEND', e.quantity, o.quantity) AS total, if(event_type = 'AMEND', e.price, o.price),
+        amend_count + (event_type = 'AMEND')::INT, fill_count + (event_type = 'FILL')::INT,
+        filled_quantity + if(event_type = 'FILL', e.quantity, 0) AS filled,
+        fill_value + if(event_type = 'FILL', e.quantity * e.price, 0),
+        CASE WHEN event_type = 'CANCEL' THEN 'CANCELLED' WHEN filled >= total THEN 'FILLED' ELSE 'OPEN' END
+    FROM order_states o JOIN usable_events e ON e.order_id = o.order_id AND e.step = o.step + 1
+    WHERE status = 'OPEN'
+),
 trader_bands (label, from_pct, below_pct) AS (
     VALUES ('HIGH RISK', 20, 101), ('MEDIUM RISK', 10, 20), ('LOW RISK', 5, 10), ('CLEAN', 0, 5)
 )

@@ -26,6 +26,10 @@ TRADE: Layout = {
 BUY, SELL = "BUY", "SELL"
 WASH_TRADE, SPOOFING, NORMAL = "WASH_TRADE", "SPOOFING", "NORMAL"
 
+# What can happen to an order, and the outcomes of a review that change an alert's state.
+NEW, AMEND, FILL, CANCEL = "NEW", "AMEND", "FILL", "CANCEL"
+CONFIRMED, DISMISSED, REOPENED = "CONFIRMED", "DISMISSED", "REOPENED"
+
 
 def trade_fields(*names: str) -> Layout:
     """The layout of some of the trade's own fields, in the order given."""
@@ -48,6 +52,18 @@ MESSAGE_ID: Layout = {"batch_id": "bigint", "topic_partition": "bigint", "msg_of
 
 MESSAGES: Layout = {**MESSAGE_ID, "broker_time": "timestamp", "msg_key": "binary", "msg_value": "binary"}
 
+ORDER_EVENTS: Layout = {
+    "event_id": "bigint",
+    "order_id": "bigint",
+    "event_time": "timestamp",
+    "event_type": "string",
+    **trade_fields("trader_id", "stock_symbol"),
+    "side": "string",
+    **trade_fields("quantity", "price", "trade_id"),
+}
+
+DECISIONS: Layout = {"decision_id": "bigint", "record_id": "bigint", "outcome": "string", "decided_at": "timestamp"}
+
 RAW_TRADES: Layout = {"batch_id": "bigint", **HISTORY}
 
 CLEANED_TRADES: Layout = {

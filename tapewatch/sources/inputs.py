@@ -1,4 +1,4 @@
-"""The four input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +29,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ingestion run, whose start stands for the ingestion time of its batch."""
     return read_table(spark, f"{data_dir}/ingest_runs.parquet", schema.RUNS)
+
+
+def read_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of what happened to orders. Events may come late, twice or not at all."""
+    return read_table(spark, f"{data_dir}/order_events.parquet", schema.ORDER_EVENTS)
+
+
+def read_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of what analysts decided about records of the feed."""
+    return read_table(spark, f"{data_dir}/alert_decisions.parquet", schema.DECISIONS)
