@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.jobs.backfill import backfill_alerts
 from tapewatch.jobs.compaction import compact_history
-from tapewatch.jobs.daily import RETRY_DELAY_SECONDS, run_daily
+from tapewatch.jobs.daily import run_daily
 from tapewatch.jobs.evidence import export_evidence
 from tapewatch.jobs.merging import TradeLedger, TraderFeatureStore
+from tapewatch.jobs.order_log import rebuild_orders
 from tapewatch.jobs.publishing import publish_feed, publish_stream, quarantine_stream
 from tapewatch.jobs.reporting import build_reports, check_trades, open_for_sql, publish_band_history, read_staged
+from tapewatch.jobs.stages import RETRY_DELAY_SECONDS, StageLimits
 from tapewatch.jobs.training import train_abuse_type_model, train_suspicion_model
 from tapewatch.operators.cleaning import valid_trades, with_ingestion_time
 from tapewatch.operators.scoring import Thresholds
 from tapewatch.queries import catalog
-from tapewatch.schema import FEED, HISTORY, RUNS, ddl
+from tapewatch.schema import FEED, HISTORY, ORDER_EVENTS, RUNS
 from tapewatch.session import open_session
 from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tapewatch.sources.warehouse import Warehouse
-from tapewatch.streaming.aggregates import FeedTotals, FirstSeenTrades, SymbolWindows, TraderBursts
+from tapewatch.streaming.aggregates import FeedTotals, SymbolWindows
 from tapewatch.streaming.carry_over import LateTrades, RepeatOffenders, RunningBaselines
-from tapewatch.streaming.ingest import ingest
+from tapewatch.streaming.ingest import ingest_topic
+from tapewatch.streaming.lookups import FirstSeenTrades, TraderBursts
 from tapewatch.streaming.model_scoring import ModelScoring
 from tapewatch.streaming.patterns import SpoofSequences, TraderSessions, WashPairs
 
@@ -51,10 +54,7 @@ TRAINERS = {"suspicion": train_suspicion_model, "abuse-type": train_abuse_type_m
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = _parser()
-    options = parser.parse_args(argv)
-    if getattr(options, "brokers", None) and getattr(options, "runs", None):
-        parser.error("--runs cannot be used with --brokers, whose batches are stamped with the clock")
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapewatch").setLevel(logging.INFO)
     if options.command == "list":
@@ -67,15 +67,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send trade records to a topic as JSON messages keyed by symbol."""
     if options.checkpoint:
-        publish_stream(Inbox(spark, options.feed).stream(ddl(FEED)), _topic(options), options.checkpoint)
+        publish_stream(Inbox(spark, options.feed, FEED).stream(), _topic(options), options.checkpoint)
     else:
         publish_feed(read_table(spark, options.feed, FEED), _topic(options))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Decode, clean and score a topic's backlog into the three fact tables, then stop."""
-    messages = _topic(options).subscribe(spark)
-    ingest(messages, Warehouse(spark, options.warehouse), _runs(spark, options), _thresholds(options))
+    ingest_topic(_topic(options), Warehouse(spark, options.warehouse), _runs(spark, options), _thresholds(options))
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +93,7 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
-    """Publish, ingest, report and check, retrying each stage once."""
+    """Publish, ingest, report and check, retrying once each stage that fails or overruns."""
     run = run_daily(
         read_table(spark, options.feed, FEED),
         _topic(options),
@@ -102,6 +101,7 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
         _runs(spark, options),
         _thresholds(options),
         options.retry_delay,
+        StageLimits(**{stage.name: getattr(options, f"{stage.name}_limit") for stage in fields(StageLimits)}),
     )
     run.summary().show(truncate=False)
     return 0 if run.succeeded else 1
@@ -164,6 +164,11 @@ def _export_evidence(spark: SparkSession, options: Namespace) -> None:
     export_evidence(_valid_feed(spark, options), Warehouse(spark, options.warehouse), _thresholds(options))
 
 
+def _orders(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the table of orders from their events, and quarantine the events that do not fit."""
+    rebuild_orders(read_table(spark, options.events, ORDER_EVENTS), Warehouse(spark, options.warehouse))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     _deliver(catalog()[options.name](spark, options.data), options)
@@ -244,7 +249,7 @@ def _parser() -> ArgumentParser:
     runs = _path_option("--runs", "Parquet table of each batch's start time (default: the clock)", required=False)
     raw_trades = _path_option("--raw-trades", "raw trades to use instead of the warehouse's", required=False)
     model = _path_option("--model-folder", "folder of a trained model; training needs a new one")
-    data = _path_option("--data", "folder with the four input tables")
+    data = _path_option("--data", "folder with the input tables")
     output = _path_option("--output", "new folder for the whole result, as Parquet", required=False)
     checkpoint = _path_option("--checkpoint", "follow the feed as a stream, with its progress here", required=False)
 
@@ -254,6 +259,8 @@ def _parser() -> ArgumentParser:
     command("check", _check, warehouse, raw_trades)
     daily = command("daily", _daily, feed, topic, warehouse, runs, thresholds)
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
+    for stage in fields(StageLimits):
+        daily.add_argument(f"--{stage.name}-limit", type=float, default=stage.default, metavar="SECONDS")
     command("import-history", _import_history, history, warehouse)
     command("quarantine", _quarantine, topic, warehouse)
     command("monitor", _monitor, topic, warehouse, output).add_argument("name", choices=MONITORS)
@@ -263,6 +270,7 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, feed, warehouse, _threshold_options("old_"), thresholds)
     command("compact", _compact, warehouse, raw_trades)
     command("export-evidence", _export_evidence, feed, warehouse, thresholds)
+    command("orders", _orders, _path_option("--events", "Parquet table of order events"), warehouse)
     command("query", _query, data, output).add_argument("name", choices=catalog(), metavar="name")
     command("sql", _sql, warehouse, output).add_argument("statement")
     commands.add_parser("list", help="List the ready-made queries.")

@@ -2,6 +2,7 @@
 
 The outcome is the table ``alerts``, which has one partition per batch and always reflects the
 thresholds a batch was last scored under. flagged_trades stays the record of what ingestion raised.
+The alert report takes a batch from ``alerts`` once it is there.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ ALERTS = {"record_id": "bigint", **FLAGGED_TRADES}
 def store_alerts(trades: DataFrame, warehouse: Warehouse, thresholds: Thresholds) -> None:
     """Score valid trades and replace the alerts of their batches."""
     alerts = with_trade_time(score_trades(trades, thresholds).where("is_flagged"))
-    _replace_alerts(trades, alerts.select(*ALERTS), warehouse)
+    _replace_alerts(trades, materialize(alerts.select(*ALERTS)), warehouse)
 
 
 def backfill_alerts(trades: DataFrame, warehouse: Warehouse, old: Thresholds, new: Thresholds) -> DataFrame:
@@ -50,13 +51,17 @@ def stored_alerts(warehouse: Warehouse) -> DataFrame:
     return read_table(warehouse.spark, warehouse.path(ALERT_TABLE), ALERTS)
 
 
+def current_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts in force: those that ingestion raised, but for a rescored batch those of its last rescoring."""
+    raised = warehouse.flagged_trades.read()
+    rescored = Folder(warehouse.spark, warehouse.path(ALERT_TABLE)).numbered("batch_id")
+    if not rescored:
+        return raised
+    return raised.where(~F.col("batch_id").isin(rescored)).unionByName(stored_alerts(warehouse).drop("record_id"))
+
+
 def _replace_alerts(trades: DataFrame, alerts: DataFrame, warehouse: Warehouse) -> None:
-    path = warehouse.path(ALERT_TABLE)
-    stored_batches = Folder(warehouse.spark, path).numbered("batch_id")
-    replace_partitions(alerts, path, "batch_id")
-    if stored_batches:
-        # Spark replaces only the partitions it has rows for, so a batch that lost its last alert
-        # has to be emptied by name.
-        rescored = trades.select("batch_id").where(F.col("batch_id").isin(stored_batches)).distinct()
-        for batch in rescored.subtract(alerts.select("batch_id").distinct()).collect():
-            warehouse.replace(f"{ALERT_TABLE}/batch_id={batch.batch_id}", alerts.drop("batch_id").limit(0))
+    replace_partitions(alerts, warehouse.path(ALERT_TABLE), "batch_id")
+    # Spark replaces only the partitions it has rows for, so a batch without alerts is emptied by name.
+    for batch in trades.select("batch_id").distinct().subtract(alerts.select("batch_id").distinct()).collect():
+        warehouse.replace(f"{ALERT_TABLE}/batch_id={batch.batch_id}", alerts.drop("batch_id").limit(0))

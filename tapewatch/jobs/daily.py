@@ -1,7 +1,6 @@
 """The scheduled run: publish the feed, ingest it, rebuild the reports, then check the data."""
 
 import logging
-import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -12,19 +11,14 @@ from pyspark.sql import functions as F
 from tapewatch.functions.measures import CLEAN, TRADE_LEVELS, TRADER_BANDS
 from tapewatch.jobs.publishing import publish_feed
 from tapewatch.jobs.reporting import STAGING_VIEW, CheckResults, Reports, build_reports, check_trades
+from tapewatch.jobs.stages import DEFAULT_LIMITS, RETRY_DELAY_SECONDS, StageLimits, run_stage
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds
 from tapewatch.sources.topics import Topic
 from tapewatch.sources.warehouse import Warehouse
-from tapewatch.streaming.ingest import ingest
+from tapewatch.streaming.ingest import ingest_topic
 
 log = logging.getLogger(__name__)
 
-RETRY_DELAY_SECONDS = 120
-
-
-class StageFailed(RuntimeError):
-    """A stage of the daily run failed twice, so no later stage was started."""
-
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -58,25 +52,18 @@ def run_daily(
     runs: DataFrame | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    limits: StageLimits = DEFAULT_LIMITS,
 ) -> DailyRun:
-    """Run the four stages in order, retrying each once. Raises `StageFailed` on a second failure.
+    """Run the four stages in order. One that fails or overruns is retried once, and then raises `StageFailed`.
 
     A retry doubles no rows, except that a broker may receive a half-sent feed twice.
     """
 
     def stage[Result](name: str, work: Callable[[], Result]) -> Result:
-        try:
-            return work()
-        except Exception:
-            log.exception("stage %s failed; retrying in %s seconds", name, retry_delay_seconds)
-        time.sleep(retry_delay_seconds)
-        try:
-            return work()
-        except Exception as error:
-            raise StageFailed(f"stage {name} failed twice") from error
+        return run_stage(warehouse.spark, name, work, getattr(limits, name), retry_delay_seconds)
 
     stage("publish", lambda: publish_feed(feed, topic))
-    stage("ingest", lambda: ingest(topic.subscribe(warehouse.spark), warehouse, runs, thresholds))
+    stage("ingest", lambda: ingest_topic(topic, warehouse, runs, thresholds))
     reports = stage("report", lambda: build_reports(warehouse))
     run = DailyRun(warehouse, reports, stage("check", lambda: check_trades(warehouse)))
     if run.succeeded:

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.operators.reports import features_from_totals, merge_totals, trader_totals
-from tapewatch.sources.snapshots import SnapshotTable
+from tapewatch.operators.reports import TRADER_AT_DESK, features_from_totals, merge_totals, trader_totals
+from tapewatch.sources.snapshots import MergedTable
 from tapewatch.sources.warehouse import Warehouse
 
 _LEDGER_TERMS = ("trader_id", "stock_symbol", "quantity", "price")
 _LEDGER_ORIGIN = ("last_batch_id", "last_record_id")
+# Rows that came from history have no batch, which sorts below every batch.
+_BY_ARRIVAL = (*_LEDGER_ORIGIN, *_LEDGER_TERMS)
 
 
 class TradeLedger:
     """One current row per trade id, so that resends and corrections stop counting twice."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = SnapshotTable(warehouse.spark, warehouse.path("trade_ledger"))
+        self._table = MergedTable(warehouse.spark, warehouse.path("trade_ledger"), ["trade_id"], _greatest_entries)
 
     def start_from(self, stored: DataFrame) -> None:
         """Open the ledger with the last stored version of each valid trade, unless it is open already."""
@@ -26,13 +28,8 @@ class TradeLedger:
 
     def merge(self, incoming: DataFrame) -> bool:
         """Upsert valid trades; the last by batch, then record, wins. Returns whether any batch was new."""
-
-        def upsert(ledger: DataFrame, trades: DataFrame) -> DataFrame:
-            entries = trades.select("trade_id", *_LEDGER_TERMS, "batch_id", "record_id", F.lit(1))
-            # Rows that came from history have no batch, which sorts below every batch.
-            return _greatest_entries(ledger.union(entries), (*_LEDGER_ORIGIN, *_LEDGER_TERMS))
-
-        return self._table.merge(incoming, upsert)
+        origin = ("batch_id AS last_batch_id", "record_id AS last_record_id", "1L AS times_seen")
+        return self._table.merge(incoming, lambda trades: trades.selectExpr("trade_id", *_LEDGER_TERMS, *origin))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -42,7 +39,7 @@ class TraderFeatureStore:
     """The trader features, stored as mergeable totals so that old trades are never read again."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = SnapshotTable(warehouse.spark, warehouse.path("trader_totals"))
+        self._table = MergedTable(warehouse.spark, warehouse.path("trader_totals"), TRADER_AT_DESK, merge_totals)
 
     def start_from(self, staged: DataFrame) -> None:
         """Store the totals of the staged history, unless the store has been started already."""
@@ -50,13 +47,13 @@ class TraderFeatureStore:
 
     def merge(self, incoming: DataFrame) -> bool:
         """Add cleaned trades. Returns whether any of their batches was new."""
-        return self._table.merge(incoming, lambda stored, trades: merge_totals(stored, trader_totals(trades)))
+        return self._table.merge(incoming, trader_totals)
 
     def read(self) -> DataFrame:
         return features_from_totals(self._table.read())
 
 
-def _greatest_entries(entries: DataFrame, precedence: tuple[str, ...]) -> DataFrame:
+def _greatest_entries(entries: DataFrame, precedence: tuple[str, ...] = _BY_ARRIVAL) -> DataFrame:
     """An aggregate rather than a ranking, so that the copies of one id collapse before the shuffle."""
     winners = entries.groupBy("trade_id").agg(
         F.max(F.struct(*precedence)).alias("winner"), F.sum("times_seen").alias("times_seen")

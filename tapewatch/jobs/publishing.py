@@ -3,11 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tapewatch.operators.feed_audit import feed_summary
+from tapewatch.operators.feed_audit import LABEL_COUNTS
 from tapewatch.operators.messages import encode_messages, rejected_messages
-from tapewatch.sources.tables import replace_partitions
+from tapewatch.schema import MESSAGE_ID
+from tapewatch.sources.files import Folder
+from tapewatch.sources.scratch import materialize
+from tapewatch.sources.tables import read_table, replace_partitions
 from tapewatch.sources.topics import Topic
 from tapewatch.sources.warehouse import Warehouse
 from tapewatch.streaming.drain import drain
@@ -28,9 +32,10 @@ class Published:
 
 def publish_feed(feed: DataFrame, topic: Topic) -> Published:
     """Send every record, valid or not, as a JSON message keyed by its symbol."""
-    records = topic.unsent(feed)
+    counts = Observation()
+    records = topic.unsent(feed).observe(counts, *[F.expr(count).alias(name) for name, count in LABEL_COUNTS.items()])
     topic.send(encode_messages(records))
-    published = Published(*feed_summary(records).first())
+    published = Published(**counts.get)
     log.info("sent %d messages, %d of them suspicious", published.total_count, published.suspicious_count)
     return published
 
@@ -45,9 +50,16 @@ def publish_stream(feed: DataFrame, topic: Topic, checkpoint: str) -> list[Publi
 def quarantine(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the rejected messages with their original bytes, and return the quarantine table.
 
-    Each batch has its own partition, so going over a batch again replaces its rows.
+    Only the partitions of the messages' batches are rewritten. What they hold stays and is not stored
+    twice, so a batch may come again or in parts.
     """
-    return replace_partitions(rejected_messages(messages), warehouse.path(QUARANTINE_TABLE), "batch_id")
+    spark, path = warehouse.spark, warehouse.path(QUARANTINE_TABLE)
+    rejected = rejected_messages(messages)
+    if Folder(spark, path).numbered("batch_id"):
+        stored = read_table(spark, path, dict(rejected.dtypes))
+        stored = stored.join(messages.select("batch_id").distinct(), "batch_id", "left_semi")
+        rejected = materialize(rejected.unionByName(stored).dropDuplicates(list(MESSAGE_ID)))
+    return replace_partitions(rejected, path, "batch_id")
 
 
 def quarantine_stream(messages: DataFrame, warehouse: Warehouse) -> None:

@@ -1,38 +1,65 @@
-"""A drill that shows, on the storage at hand, that ingestion survives stops and failures."""
+"""Drills that show, on the storage at hand, that ingestion and reporting survive stops, failures and stalls."""
 
-from contextlib import suppress
+from collections.abc import Callable
 from functools import reduce
+from itertools import islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.jobs.reporting import MODELS, Reports, build_reports
+from tapewatch.jobs.stages import DEFAULT_LIMITS, StageFailed, run_stage
 from tapewatch.sources.epochs import Epoch, EpochTable
 from tapewatch.sources.warehouse import Warehouse
-from tapewatch.streaming.ingest import ingest
+from tapewatch.streaming.ingest import ingest_deliveries
 from tapewatch.streaming.replay import replay
+from tapewatch.time_limits import run_within
+
+_PLANNED = "planned failure of the recovery drill"
+
+
+class DrillFailed(RuntimeError):
+    """The failure or stall that a drill had planned did not occur, so the drill proves nothing."""
 
 
 class _UnavailableTable(EpochTable):
     def append(self, rows: DataFrame, epoch: Epoch) -> DataFrame:
-        raise OSError(f"{self.path} is unavailable for the recovery drill")
+        raise OSError(_PLANNED)
+
+
+class _FaultyWarehouse(Warehouse):
+    """A warehouse in which one task of every report's write runs into `fault`, a SQL expression."""
+
+    def __init__(self, healthy: Warehouse, fault: str):
+        super().__init__(healthy.spark, healthy.root)
+        self._fault = fault
+        self.writes_begun = 0
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        self.writes_begun += 1
+        faulty_task = self.spark.range(1).where(f"string({self._fault}) = string(id)").drop("id")
+        return super().publish(name, rows.unionByName(faulty_task, allowMissingColumns=True))
 
 
 def run_recovery_drill(messages: DataFrame, runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Ingest stored messages into a spare warehouse the hard way, and return `stored_batches`.
 
-    The earlier batches are drained and the job stops. When the rest have arrived, it restarts and
-    fails between its writes, restarts again, and finally runs once more with nothing new.
+    The earlier batches arrive and are drained, the job stops, and then the rest arrive. Both times it
+    first fails between the writes of a batch and is restarted. A last run finds nothing new.
     """
     impaired = Warehouse(warehouse.spark, warehouse.root)
     cleaned = warehouse.cleaned_trades
     impaired.cleaned_trades = _UnavailableTable(cleaned.spark, cleaned.path, cleaned.layout)
-    for delivery, stream in enumerate(replay(messages)):
-        if delivery > 0:
-            with suppress(StreamingQueryException):
-                ingest(stream, impaired, runs)
-            ingest(stream, warehouse, runs)
-        ingest(stream, warehouse, runs)
+    with replay(messages) as played:
+        for arrivals in (islice(played.arrivals, len(played.batch_ids) // 2), played.arrivals):
+            arrived, stored = list(arrivals), []
+            failed = _fails_as_planned(lambda: stored.extend(ingest_deliveries(played.inbox, impaired, runs)))
+            stored += ingest_deliveries(played.inbox, warehouse, runs)
+            if stored and not failed:
+                raise DrillFailed(f"the batches {arrived} were stored without the planned failure")
+        if ingest_deliveries(played.inbox, warehouse, runs):
+            raise DrillFailed("a run without new messages stored trades")
     return stored_batches(warehouse)
 
 
@@ -48,3 +75,63 @@ def stored_batches(warehouse: Warehouse) -> DataFrame:
     rows = [table.select("batch_id", F.lit(name).alias("source")) for name, table in tables.items()]
     counts = [F.count_if(F.col("source") == name).alias(name) for name in tables]
     return reduce(DataFrame.union, rows).groupBy("batch_id").agg(*counts)
+
+
+def run_rebuild_drill(history: DataFrame, warehouse: Warehouse, stall_limit_seconds: float = 5) -> DataFrame:
+    """Rebuild the reports in a spare warehouse the hard way, and list what readers find after each phase.
+
+    They are first `built` without the last ingestion. After it is added, a rebuild and its retry have
+    `failed` in their first table, another has `timed_out` there, and that one is `retried` with success.
+    """
+    spark, raw_path = warehouse.spark, warehouse.path("drill_trades")
+    last = history.agg(F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
+    is_last = F.unix_micros("ingestion_timestamp").eqNullSafe(last)
+    seen = []
+
+    def rebuild(target: Warehouse) -> None:
+        run_stage(spark, "report", lambda: build_reports(target, raw_path), DEFAULT_LIMITS.report, retry_delay_seconds=0)
+
+    def look(phase: str) -> None:
+        models = Reports.published(spark.newSession(), spark.catalog.currentDatabase()).overview().groupBy("model")
+        sizes = {model: size for model, *size in models.sum("row_count", "total_quantity").collect()}
+        seen.extend((phase, model, *sizes.get(model, (0, 0))) for model in MODELS)
+
+    history.where(~is_last).write.parquet(raw_path)
+    rebuild(warehouse)
+    look("built")
+
+    history.where(is_last).write.mode("append").parquet(raw_path)
+    failing = _FaultyWarehouse(warehouse, f"raise_error('{_PLANNED}')")
+    if not _fails_as_planned(lambda: rebuild(failing)) or failing.writes_begun != 2:
+        raise DrillFailed("the rebuild and its retry did not both fail in their first table")
+    look("failed")
+
+    stalling = _FaultyWarehouse(warehouse, f"reflect('java.lang.Thread', 'sleep', {int(stall_limit_seconds * 3000)}L)")
+    if not _times_out(lambda: run_within(spark, stall_limit_seconds, lambda: build_reports(stalling, raw_path))):
+        raise DrillFailed("the stalled rebuild was not ended at its limit")
+    if stalling.writes_begun != 1:
+        raise DrillFailed("the rebuild was ended before it could stall; raise stall_limit_seconds")
+    look("timed_out")
+
+    rebuild(warehouse)
+    look("retried")
+    return spark.createDataFrame(seen, "phase string, model string, row_count bigint, total_quantity bigint")
+
+
+def _fails_as_planned(work: Callable[[], object]) -> bool:
+    """Whether `work` meets the planned failure. Any other error is raised."""
+    try:
+        work()
+    except (StreamingQueryException, StageFailed) as error:
+        if _PLANNED not in str(error.__cause__ or error):
+            raise
+        return True
+    return False
+
+
+def _times_out(work: Callable[[], object]) -> bool:
+    try:
+        work()
+    except TimeoutError:
+        return True
+    return False

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.jobs.backfill import current_alerts
 from tapewatch.operators import reports
 from tapewatch.operators.quality import quality_report
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
 from tapewatch.operators.staging import stage_trades, staging_sql
 from tapewatch.schema import HISTORY
-from tapewatch.sources.files import Folder
+from tapewatch.sources.catalog import declare_table, declare_view
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.warehouse import Warehouse
 
@@ -24,6 +25,10 @@ TRADE_REPORT = "mart_flagged_trades"
 BAND_HISTORY = "trader_band_history"
 QUALITY_REPORT = "quality_report"
 
+MODELS = (STAGING_VIEW, TRADER_FEATURES, TRADER_REPORT, TRADE_REPORT)
+
+_STAGING_SOURCE = "stg_trades_source"
+
 
 @dataclass(frozen=True)
 class Reports:
@@ -34,6 +39,11 @@ class Reports:
     trader_risk: DataFrame
     flagged_trades: DataFrame
 
+    @classmethod
+    def published(cls, spark: SparkSession, database: str) -> "Reports":
+        """The models as any session finds them by name in the catalog."""
+        return cls(*(spark.table(f"`{database}`.{name}") for name in MODELS))
+
     def overview(self) -> DataFrame:
         """The rows and shares in each model, by band where it has bands."""
 
@@ -64,43 +74,38 @@ def read_staged(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def publish_staging_view(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Define the view stg_trades over the raw trades at `raw_path`.
+    """Define the lasting view stg_trades over the raw trades at `raw_path`, read with their fixed layout.
 
-    A view made from a DataFrame would keep the list of files it found. This one is SQL over the
-    path, which Spark resolves at every use, so it also shows trades that are stored later.
+    The view holds no rows, so it also shows trades that are stored later.
     """
-    typed = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in HISTORY.items())
-    raw_trades = f"(SELECT {typed} FROM parquet.`{raw_path.replace('`', '``')}`)"
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS {staging_sql(raw_trades)}")
+    declare_table(spark, _STAGING_SOURCE, raw_path, HISTORY)
+    declare_view(spark, STAGING_VIEW, staging_sql(_STAGING_SOURCE))
     return spark.table(STAGING_VIEW)
 
 
 def open_for_sql(warehouse: Warehouse) -> None:
-    """Make the fact tables, the staging view and the reports built so far known to ``spark.sql``."""
+    """Make the fact tables, the staging view and all that is published known to ``spark.sql``."""
     spark = warehouse.spark
     publish_staging_view(spark, warehouse.open_raw_trades())
     for name, table in warehouse.fact_tables().items():
         table.createOrReplaceTempView(name)
-    stored = Folder(spark, warehouse.root).names()
-    for name in (TRADER_FEATURES, TRADER_REPORT, TRADE_REPORT, BAND_HISTORY, QUALITY_REPORT):
-        if name in stored:
-            spark.read.parquet(warehouse.path(name)).createOrReplaceTempView(name)
+    warehouse.declare_published()
 
 
 def publish_trader_features(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(TRADER_FEATURES, reports.trader_features(staged))
+    return warehouse.publish(TRADER_FEATURES, reports.trader_features(staged))
 
 
 def publish_trader_report(features: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(TRADER_REPORT, reports.trader_risk_report(features))
+    return warehouse.publish(TRADER_REPORT, reports.trader_risk_report(features))
 
 
 def publish_trade_report(flagged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(TRADE_REPORT, reports.flagged_trade_report(flagged))
+    return warehouse.publish(TRADE_REPORT, reports.flagged_trade_report(flagged))
 
 
 def publish_band_history(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(BAND_HISTORY, reports.trader_band_history(staged))
+    return warehouse.publish(BAND_HISTORY, reports.trader_band_history(staged))
 
 
 def riskiest_traders_first(report: DataFrame) -> DataFrame:
@@ -122,26 +127,25 @@ def build_reports(
 ) -> Reports:
     """Publish the staging view and replace the three report tables in full, each after its inputs.
 
-    By default the reports describe the warehouse's own raw and flagged trades. Given a `raw_path`,
-    they describe that table instead, whose alerts are found by scoring each ingestion as a batch.
+    By default the reports describe the warehouse's own raw trades and its alerts, backfills included.
+    Given a `raw_path`, they describe that table instead, whose alerts are found by scoring each
+    ingestion as a batch. A table whose rebuild fails stays as it was.
     """
-    spark, source = warehouse.spark, raw_path or warehouse.open_raw_trades()
-    view = publish_staging_view(spark, source)
-    staged = read_staged(spark, source)
+    staged = publish_staging_view(warehouse.spark, raw_path or warehouse.open_raw_trades())
+    features = publish_trader_features(staged, warehouse)
+    trader_risk = publish_trader_report(features, warehouse)
     if raw_path:
         with_symbol = staged.where("stock_symbol IS NOT NULL")
         flagged = score_trades(with_symbol, thresholds, ["ingestion_timestamp"]).where("is_flagged")
     else:
-        flagged = warehouse.flagged_trades.read()
-    features = publish_trader_features(staged, warehouse)
-    trader_risk = publish_trader_report(features, warehouse)
-    return Reports(view, features, trader_risk, publish_trade_report(flagged, warehouse))
+        flagged = current_alerts(warehouse)
+    return Reports(staged, features, trader_risk, publish_trade_report(flagged, warehouse))
 
 
 def check_trades(warehouse: Warehouse, raw_path: str | None = None) -> CheckResults:
     """Run all data checks on the staged trades and store the outcome as the table quality_report."""
     staged = read_staged(warehouse.spark, raw_path or warehouse.open_raw_trades())
-    report = warehouse.replace(QUALITY_REPORT, quality_report(staged))
+    report = warehouse.publish(QUALITY_REPORT, quality_report(staged))
     failed = []
     for check in report.where("NOT passed").collect():
         log.warning("check %s on %s has %d failures", check.check_name, check.column_name, check.failures)

@@ -30,11 +30,9 @@ def trader_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy(*TRADER_AT_DESK).agg(*totals)
 
 
-def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The totals that the trades behind both tables would have given together."""
-    columns = [*TRADER_AT_DESK, *_TOTALS]
-    merged = [merge(name).alias(name) for name, (_, merge) in _TOTALS.items()]
-    return earlier.select(*columns).union(later.select(*columns)).groupBy(*TRADER_AT_DESK).agg(*merged)
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Reduce several rows of totals per trader and desk to the one that all their trades would have given."""
+    return totals.groupBy(*TRADER_AT_DESK).agg(*[merge(name).alias(name) for name, (_, merge) in _TOTALS.items()])
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:

@@ -18,14 +18,29 @@ from tapewatch.queries import (
     maintenance,
     markets,
     monitors,
+    order_flow,
     reporting,
+    reviewing,
     rules,
     summaries,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (ingestion, reporting, audits, maintenance, rules, abuse, markets, summaries, monitors, learning)
+_AREAS = (
+    ingestion,
+    reporting,
+    reviewing,
+    audits,
+    maintenance,
+    rules,
+    abuse,
+    order_flow,
+    markets,
+    summaries,
+    monitors,
+    learning,
+)
 
 
 def catalog() -> dict[str, Query]:

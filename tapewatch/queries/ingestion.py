@@ -63,6 +63,6 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    for stream in replay(read_messages(spark, data_dir)):
-        ingest(stream, warehouse, read_runs(spark, data_dir))
+    with replay(read_messages(spark, data_dir)) as played:
+        ingest(played.inbox.stream(), warehouse, read_runs(spark, data_dir), arrivals=played.arrivals)
     return warehouse

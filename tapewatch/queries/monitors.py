@@ -6,8 +6,9 @@ from tapewatch.models.classifiers import SuspicionModel
 from tapewatch.queries.common import valid_history
 from tapewatch.sources.inputs import read_feed, read_messages
 from tapewatch.sources.scratch import scratch_folder
-from tapewatch.streaming.aggregates import FeedTotals, FirstSeenTrades, SymbolWindows, TraderBursts
+from tapewatch.streaming.aggregates import FeedTotals, SymbolWindows
 from tapewatch.streaming.carry_over import LateTrades, RepeatOffenders, RunningBaselines
+from tapewatch.streaming.lookups import FirstSeenTrades, TraderBursts
 from tapewatch.streaming.model_scoring import ModelScoring
 from tapewatch.streaming.patterns import SpoofSequences, TraderSessions, WashPairs
 

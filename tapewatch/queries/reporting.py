@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.jobs import reporting
 from tapewatch.jobs.daily import run_daily
 from tapewatch.jobs.evidence import export_evidence
+from tapewatch.jobs.recovery_drill import run_rebuild_drill
 from tapewatch.operators import casework, reports, risk_views
 from tapewatch.queries.common import scored_feed, scratch_warehouse, staged_history, valid_feed, valid_history
 from tapewatch.sources.inputs import history_path, read_feed, read_history, read_runs
@@ -40,6 +41,11 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.build_reports(scratch_warehouse(spark), history_path(data_dir)).overview()
 
 
+def report_rebuild_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a rebuild of the reports fail, stall and succeed, and show what readers find each time."""
+    return run_rebuild_drill(read_history(spark, data_dir), scratch_warehouse(spark))
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and ingest the feed on top of the history, rebuild the reports and check the data."""
     warehouse = scratch_warehouse(spark)

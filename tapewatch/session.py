@@ -1,6 +1,6 @@
 """A Spark session with the settings the jobs run best under.
 
-The library never changes a session it is handed, and its results do not depend on these settings.
+The library leaves the settings of a session it is handed as they were, and its results do not depend on these.
 """
 
 from collections.abc import Mapping
@@ -22,10 +22,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that only a new session can take. Without this cache the staging view shows new files at
+# once; other sessions see them when they start, or after REFRESH TABLE.
+STARTING_SETTINGS = {"spark.sql.filesourceTableRelationCacheSize": "0"}
+
 
 def open_session(app_name: str = "tapewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Anything set by `settings` or by the cluster wins over our defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. Anything set by `settings` or by the cluster wins over the recommended."""
+    starting = {} if SparkSession.getActiveSession() else STARTING_SETTINGS
+    spark = SparkSession.builder.appName(app_name).config(map={**starting, **(settings or {})}).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

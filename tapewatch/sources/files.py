@@ -25,6 +25,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file in the folder."""
+        stream = self._files.create((self / name)._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():

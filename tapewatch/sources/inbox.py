@@ -1,24 +1,33 @@
 """A folder that receives whole batches and is read as a stream."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from tapewatch.schema import Layout, ddl
 from tapewatch.sources.files import Folder
+from tapewatch.time_limits import check_time
+
+_PLACE: Layout = {"batch_id": "bigint", "delivery": "int"}
+_NOTICE = "notice.txt"
+_ROWS_ONLY = {"pathGlobFilter": "*.parquet"}
 
 
 class Inbox:
-    """One ``batch_id=N`` folder of Parquet files per batch.
+    """Rows of a fixed `layout`, in one ``batch_id=N/delivery=K`` folder of Parquet files per delivery.
 
     Baselines are taken per batch, so a stream must never see half of one. Batches are therefore
-    written to a hidden folder first, by as many tasks as they need, and then renamed into view.
+    written to a hidden folder first, by as many tasks as they need, and then renamed into view. A
+    batch has more than one delivery only if records were added to it later.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._layout = layout
+        # Spark puts the columns that come from folder names last.
+        self._schema = ddl({name: sql_type for name, sql_type in layout.items() if name not in _PLACE} | _PLACE)
 
     def batch_ids(self) -> list[int]:
         """The batches delivered so far."""
@@ -31,11 +40,32 @@ class Inbox:
             rows.write.mode("append").partitionBy("batch_id").parquet(staged.path, compression=compression)
             yield staged
 
-    def deliver(self, staged: Folder, batch_ids: Iterable[int]) -> None:
-        """Bring staged batches into view, in the order given."""
-        for batch_id in batch_ids:
-            (staged / f"batch_id={batch_id}").move_to(self._folder / f"batch_id={batch_id}")
+    def deliver(self, staged: Folder, batch_id: int) -> None:
+        """Bring a staged batch into view, together with the notice that announces it."""
+        check_time()
+        source, batch = staged / f"batch_id={batch_id}", self._folder / f"batch_id={batch_id}"
+        source.write_text(_NOTICE, "delivered\n")
+        batch.create()
+        source.move_to(batch / f"delivery={len(batch.numbered('delivery'))}")
+
+    def read(self) -> DataFrame:
+        """All delivered rows."""
+        return self._scan(self._folder)
+
+    def read_delivery(self, batch_id: int, delivery: int) -> DataFrame:
+        """The rows of one delivery, found without listing the others."""
+        return self._scan(self._folder / f"batch_id={batch_id}/delivery={delivery}")
 
-    def stream(self, schema: StructType | str) -> DataFrame:
+    def stream(self) -> DataFrame:
         """All delivered rows as a stream. A micro-batch takes every batch that is waiting."""
-        return self._spark.readStream.schema(schema).parquet(self._folder.path)
+        reader = self._spark.readStream.schema(self._schema).options(**_ROWS_ONLY)
+        return reader.parquet(self._folder.path).select(*self._layout)
+
+    def notices(self) -> DataFrame:
+        """The `batch_id` and `delivery` of each delivery, as a stream that takes one per micro-batch, oldest first."""
+        reader = self._spark.readStream.schema(ddl({"value": "string", **_PLACE}))
+        return reader.options(pathGlobFilter=_NOTICE, maxFilesPerTrigger=1).text(self._folder.path).select(*_PLACE)
+
+    def _scan(self, part: Folder) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).options(basePath=self._folder.path, **_ROWS_ONLY)
+        return reader.parquet(part.path).select(*self._layout)

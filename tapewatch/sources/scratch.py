@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,7 @@ from tapewatch.sources.files import Folder, OwnFolder
 
 # The scans that `materialize` has handed out, each with the folder it reads.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_path(spark: SparkSession) -> str:
@@ -48,6 +50,7 @@ def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFr
     rows.write.mode("append").parquet(folder.path)
     scan = spark.read.schema(rows.schema).parquet(folder.path)
     _SCRATCH_TABLES[scan] = folder
+    _scope.get([]).append(scan)
     if superseding is not None:
         release(superseding)
     return scan
@@ -64,6 +67,18 @@ def release(*tables: DataFrame) -> None:
         _SCRATCH_TABLES.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, every scratch table that this thread made within it."""
+    made: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. A lost part is computed again."""

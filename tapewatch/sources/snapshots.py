@@ -1,67 +1,125 @@
-"""A table that batches are merged into, one whole version at a time."""
+"""Tables that change by whole versions, so that a failed write never harms a reader.
 
-from collections.abc import Callable
+A version counts only once its marker exists, and that is made last. No file is renamed, so this
+holds on object stores too. There must be one writer at a time.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewatch.plans.joins import join_back
 from tapewatch.sources.files import Folder
-from tapewatch.sources.tables import empty_table, read_table, replacing
+from tapewatch.sources.tables import empty_table, read_table, replace_table, replacing
+from tapewatch.time_limits import check_time
 
 _BATCHES = {"batch_id": "bigint"}
 
 
-class SnapshotTable:
-    """Numbered versions of a table, each stored with the ids of the batches it includes.
-
-    A version counts only once its ``_COMMITTED`` marker exists, and that is made last. A merge that
-    dies half way therefore leaves readers on the version before, and is simply done again. There
-    must be one writer at a time. Superseded versions stay until someone expires them.
-    """
+class _Versions:
+    """Numbered versions that take turns in a fixed number of slots, so that old ones never pile up."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slots: int, markers: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._markers = self._folder / markers
+        self._slots = slots
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._count() > 0
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless the table already has a version."""
-        if not self.exists():
-            self._commit(0, rows, empty_table(self._spark, _BATCHES))
+    def _count(self) -> int:
+        return max(self._markers.numbered("version"), default=-1) + 1
+
+    def _current(self) -> int:
+        if not (count := self._count()):
+            raise FileNotFoundError(f"{self._folder.path} has no complete version")
+        return count - 1
+
+    def _slot(self, version: int) -> str:
+        return f"{self._folder.path}/slot={version % self._slots}"
+
+    def _commit(self, version: int) -> None:
+        check_time()
+        (self._markers / f"version={version}").create()
+
+
+class RebuiltTable(_Versions):
+    """A table that is built anew beside its current version, which stays readable until the build after."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, slots=2, markers="_published")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the next version and return a scan of them."""
+        version = self._count()
+        stored = replace_table(rows, self._slot(version))
+        self._commit(version)
+        return stored
+
+    def location(self) -> str:
+        """The folder of Parquet files that holds the current version."""
+        return self._slot(self._current())
 
     def read(self) -> DataFrame:
-        """The latest complete version."""
-        return self._spark.read.parquet(self._part(self._current(), "rows").path)
+        return self._spark.read.parquet(self.location())
+
+
+class MergedTable(_Versions):
+    """A table with one row per `key` that batches are merged into, each of them once.
+
+    `combine` reduces any rows of the table's form to one per key, and must not care in which order or
+    grouping it meets them. A merge writes only a delta, the combined rows of its own batches, and
+    reading lays the deltas over the base. Every `compact_every` versions they are folded into a new base.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int = 8,
+    ):
+        super().__init__(spark, path, slots=2 * compact_every, markers="_merged")
+        self._key = key
+        self._combine = combine
+        self._compact_every = compact_every
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Store ``combine(stored rows, incoming rows of batches not yet included)`` as a new version.
+    def create(self, rows: DataFrame) -> None:
+        """Store the starting rows, one per key, unless the table already has a version."""
+        if not self.exists():
+            self._write(0, rows, empty_table(self._spark, _BATCHES))
 
-        Returns whether there was such a batch. All waiting batches share one rewrite of the table.
-        """
+    def read(self) -> DataFrame:
+        """The latest complete version. Only the keys that deltas touch are combined."""
         version = self._current()
-        included = read_table(self._spark, self._part(version, "batches").path, _BATCHES)
+        base_version = version - version % self._compact_every
+        base = self._layers(range(base_version, base_version + 1))
+        if version == base_version:
+            return base
+        deltas = self._layers(range(base_version + 1, version + 1))
+        marked = join_back(base, deltas.selectExpr(*self._key, "true AS _touched").distinct(), self._key)
+        touched, untouched = (marked.where(f"_touched IS {state}").drop("_touched") for state in ("TRUE", "NULL"))
+        return self._combine(touched.unionByName(deltas)).unionByName(untouched)
+
+    def merge(self, incoming: DataFrame, as_rows: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge in ``as_rows(incoming rows of batches not yet included)``. Returns whether there was such a batch."""
+        version = self._current() + 1
+        included = read_table(self._spark, f"{self._slot(version - 1)}/batches", _BATCHES)
         pending = incoming.join(included, "batch_id", "left_anti")
         if pending.isEmpty():
             return False
-        batches = included.union(pending.select("batch_id")).distinct()
-        self._commit(version + 1, combine(self.read(), pending), batches)
+        rows = as_rows(pending)
+        if version % self._compact_every == 0:
+            rows = self._layers(range(version - self._compact_every, version)).unionByName(rows)
+        self._write(version, self._combine(rows), included.union(pending.select("batch_id")).distinct())
         return True
 
-    def _commit(self, version: int, rows: DataFrame, batches: DataFrame) -> None:
-        replacing(rows).parquet(self._part(version, "rows").path)
-        replacing(batches).parquet(self._part(version, "batches").path)
-        self._part(version, "_COMMITTED").create()
-
-    def _part(self, version: int, name: str) -> Folder:
-        return self._folder / f"version={version}/{name}"
+    def _layers(self, versions: range) -> DataFrame:
+        return self._spark.read.parquet(*[f"{self._slot(version)}/rows" for version in versions])
 
-    def _latest(self) -> int | None:
-        newest_first = reversed(self._folder.numbered("version"))
-        return next((version for version in newest_first if self._part(version, "_COMMITTED").exists()), None)
-
-    def _current(self) -> int:
-        version = self._latest()
-        if version is None:
-            raise FileNotFoundError(f"{self._folder.path} has no complete version")
-        return version
+    def _write(self, version: int, rows: DataFrame, batches: DataFrame) -> None:
+        replacing(rows).parquet(f"{self._slot(version)}/rows")
+        replacing(batches).parquet(f"{self._slot(version)}/batches")
+        self._commit(version)

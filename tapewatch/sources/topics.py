@@ -3,7 +3,6 @@
 Both give a stream with the same columns, so every streaming job runs on either.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tapewatch.schema import MESSAGE_ID, MESSAGES, ddl
 from tapewatch.sources.inbox import Inbox
-from tapewatch.sources.tables import read_table
-
-log = logging.getLogger(__name__)
 
 DEFAULT_TOPIC = "trades"
 
@@ -24,7 +20,8 @@ _TOPIC_MESSAGES = {"record_id": "bigint", **MESSAGES}
 class KafkaTopic:
     """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
-    Its messages carry no batch_id: whatever backlog a run finds is that run's batch.
+    Our own messages carry their batch_id in a header. Of other senders' messages, whatever backlog a
+    run finds is that run's batch.
     """
 
     servers: str
@@ -70,29 +67,36 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as gzip-compressed Parquet, one folder per batch. A batch is sent once, whole."""
+    """A topic kept as gzip-compressed Parquet, one folder per batch. Each record is sent once."""
 
     path: str
 
+    def inbox(self, spark: SparkSession) -> Inbox:
+        return Inbox(spark, self.path, _TOPIC_MESSAGES)
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream of messages, each with its batch_id."""
-        return _fully_identified(Inbox(spark, self.path).stream(ddl(_TOPIC_MESSAGES)))
+        return _fully_identified(self.inbox(spark).stream())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds, as a table."""
-        return _fully_identified(read_table(spark, self.path, _TOPIC_MESSAGES))
+        return _fully_identified(self.inbox(spark).read())
 
     def unsent(self, feed: DataFrame) -> DataFrame:
-        """The records of the batches that the topic does not hold yet."""
-        held = Inbox(feed.sparkSession, self.path).batch_ids()
-        if held:
-            log.info("%s already holds %d batches, which are not sent again", self.path, len(held))
-        return feed.where(~F.col("batch_id").isin(held))
+        """The records that the topic does not hold yet. Only batches that are on both sides are compared."""
+        inbox = self.inbox(feed.sparkSession)
+        overlap = feed.select("batch_id").where(F.col("batch_id").isin(inbox.batch_ids())).distinct()
+        on_both_sides = [batch.batch_id for batch in overlap.collect()]
+        if not on_both_sides:
+            return feed
+        sent = inbox.read().where(F.col("batch_id").isin(on_both_sides))
+        return feed.join(sent, ["record_id", "batch_id"], "left_anti")
 
     def send(self, messages: DataFrame) -> None:
-        inbox = Inbox(messages.sparkSession, self.path)
+        inbox = self.inbox(messages.sparkSession)
         with inbox.staging(messages, compression="gzip") as staged:
-            inbox.deliver(staged, staged.numbered("batch_id"))
+            for batch_id in staged.numbered("batch_id"):
+                inbox.deliver(staged, batch_id)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -101,13 +105,16 @@ Topic = KafkaTopic | FolderTopic
 def from_broker_records(records: DataFrame) -> DataFrame:
     """Turn the stream of Spark's Kafka source into messages.
 
-    A backlog's batch_id is the time of its micro-batch in milliseconds. Spark repeats that time on
-    a retry, and unlike the micro-batch's number it keeps ascending under a new checkpoint.
+    A message without a batch_id header gets the time of its micro-batch in milliseconds. Spark repeats
+    that time on a retry, and unlike the micro-batch's number it keeps ascending under a new checkpoint.
     """
-    header = "get(filter(headers, header -> header.key = 'record_id'), 0)"
+
+    def header(name: str) -> str:
+        return f"try_cast(string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS bigint)"
+
     messages = records.selectExpr(
-        f"try_cast(string({header}.value) AS bigint) AS record_id",
-        "unix_millis(current_timestamp()) AS batch_id",
+        f"{header('record_id')} AS record_id",
+        f"coalesce({header('batch_id')}, unix_millis(current_timestamp())) AS batch_id",
         "CAST(partition AS bigint) AS topic_partition",
         "offset AS msg_offset",
         "timestamp AS broker_time",

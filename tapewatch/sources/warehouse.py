@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.schema import CLEANED_TRADES, FLAGGED_TRADES, HISTORY, RAW_TRADES
+from tapewatch.sources.catalog import declare_view, parquet_files
 from tapewatch.sources.epochs import EpochTable
 from tapewatch.sources.files import Folder
+from tapewatch.sources.snapshots import RebuiltTable
 from tapewatch.sources.tables import empty_table, replace_table, replacing
 
 # Where imported trades go. They belong to no batch, and this is how Spark names a null partition.
@@ -41,6 +43,25 @@ class Warehouse:
         """Replace a table in full and return a scan of what was stored."""
         return replace_table(rows, self.path(name), partition_by)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Build a new version of a report aside, then switch the catalog's view `name` to it, and return a scan.
+
+        Until the new version is complete, readers find the one before.
+        """
+        stored = self.published(name).replace(rows)
+        self._declare(name)
+        return stored
+
+    def published(self, name: str) -> RebuiltTable:
+        """A report that `publish` keeps, for readers who do not share the catalog."""
+        return RebuiltTable(self.spark, self.path(name))
+
+    def declare_published(self) -> None:
+        """Give every published report its view, in a catalog that may be new."""
+        for name in Folder(self.spark, self.root).names():
+            if name.isidentifier() and self.published(name).exists():
+                self._declare(name)
+
     def import_history(self, history: DataFrame) -> None:
         """Make raw trades stored elsewhere part of raw_trades, in place of any earlier import."""
         replacing(history.select(*HISTORY)).parquet(f"{self.raw_trades.path}/{_IMPORTED}")
@@ -50,3 +71,6 @@ class Warehouse:
         if not Folder(self.spark, self.raw_trades.path).exists():
             self.import_history(empty_table(self.spark, HISTORY))
         return self.raw_trades.path
+
+    def _declare(self, name: str) -> None:
+        declare_view(self.spark, name, f"SELECT * FROM {parquet_files(self.published(name).location())}")

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import notional
-from tapewatch.operators.cleaning import CLEANING_FIELDS, timed_trades, valid_trades
+from tapewatch.operators.cleaning import timed_trades, valid_trades
 from tapewatch.operators.feed_audit import LABEL_COUNTS, feed_summary
-from tapewatch.operators.quality import TRADE_TERMS
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS
-from tapewatch.schema import BUY, SELL, trade_fields
-from tapewatch.sources.epochs import Epoch, EpochTable, RevisedTable
+from tapewatch.sources.epochs import Epoch, RevisedTable
 from tapewatch.streaming.monitor import Monitor
 
 
@@ -42,76 +40,30 @@ class FeedTotals(Monitor):
 
 
 @dataclass
-class FirstSeenTrades(Monitor):
-    """Lets each trade id through once: its first valid record by batch, then record_id.
+class SymbolWindows(Monitor):
+    """Volume and price range per symbol and window, revised whenever a late trade falls into one.
 
-    ``dropDuplicates`` would keep whichever record a task met first, and would shuffle every copy.
-    """
-
-    output_mode = "update"
-    reads = CLEANING_FIELDS
-
-    def __post_init__(self) -> None:
-        layout = {"trade_id": "string", "record_id": "bigint", "batch_id": "bigint", **trade_fields(*TRADE_TERMS)}
-        self._trades = EpochTable(self.spark, f"{self.folder}/first_seen_trades", layout)
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        # On a stream the clock is fixed per epoch, so an id is new while it has only one reading.
-        stamped = valid_trades(records).withColumn("seen_at", F.current_timestamp())
-        return stamped.groupBy("trade_id").agg(
-            F.min(F.struct("batch_id", "record_id", *TRADE_TERMS)).alias("first"),
-            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-        )
-
-    def store(self, rows: DataFrame, epoch: Epoch) -> None:
-        self._trades.append(rows.where("is_new").select("trade_id", "first.*"), epoch)
-
-    def result(self) -> DataFrame:
-        return self._trades.read()
-
-
-@dataclass
-class _WindowMonitor(Monitor):
-    """Windows on trade time, revised whenever a late trade falls into one.
-
-    By default no trade is too late, so windows stay in the state for good. `max_lateness`, such as
-    ``"30 days"``, bounds the state with a watermark. Choose it with room to spare: one sender whose
-    clock runs ahead moves the watermark for everybody.
+    By default no trade is too late, so the state keeps one row per symbol and window, however many trades
+    there are. `max_lateness`, such as ``"30 days"``, closes old windows with a watermark. Choose it with
+    room to spare: one sender whose clock runs ahead moves the watermark for everybody.
     """
 
+    length: str = "15 minutes"
+    large_quantity: int = DEFAULT_THRESHOLDS.order_size
     max_lateness: str | None = None
 
     output_mode = "update"
 
-    def _timed(self, records: DataFrame) -> DataFrame:
-        timed = timed_trades(valid_trades(records))
-        return timed.withWatermark("trade_timestamp", self.max_lateness) if self.max_lateness else timed
-
-    def _open_table(self, name: str, key: str, measures: dict[str, str]) -> None:
-        layout = {key: "string", "window_start": "timestamp", **measures}
-        self._windows = RevisedTable(self.spark, f"{self.folder}/{name}", layout, [key, "window_start"])
-
-    def store(self, rows: DataFrame, epoch: Epoch) -> None:
-        self._windows.revise(rows.withColumn("window_start", F.col("window.start")), epoch)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
-
-@dataclass
-class SymbolWindows(_WindowMonitor):
-    """Volume and price range per symbol and window."""
-
-    length: str = "15 minutes"
-    large_quantity: int = DEFAULT_THRESHOLDS.order_size
-
     def __post_init__(self) -> None:
+        key = {"stock_symbol": "string", "window_start": "timestamp"}
         prices = dict.fromkeys(["low_price", "high_price", "weighted_price"], "double")
-        measures = {"trade_count": "bigint", "volume": "bigint", **prices, "large_count": "bigint"}
-        self._open_table("symbol_windows", "stock_symbol", measures)
+        layout = {**key, "trade_count": "bigint", "volume": "bigint", **prices, "large_count": "bigint"}
+        self._windows = RevisedTable(self.spark, f"{self.folder}/symbol_windows", layout, list(key))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        trades = self._timed(records)
+        trades = timed_trades(valid_trades(records))
+        if self.max_lateness:
+            trades = trades.withWatermark("trade_timestamp", self.max_lateness)
         return trades.groupBy("stock_symbol", F.window("trade_timestamp", self.length)).agg(
             F.count("*").alias("trade_count"),
             F.sum("quantity").alias("volume"),
@@ -121,24 +73,8 @@ class SymbolWindows(_WindowMonitor):
             F.count_if(F.col("quantity") >= self.large_quantity).alias("large_count"),
         )
 
+    def store(self, rows: DataFrame, epoch: Epoch) -> None:
+        self._windows.revise(rows.withColumn("window_start", F.col("window.start")), epoch)
 
-@dataclass
-class TraderBursts(_WindowMonitor):
-    """The sliding windows in which a trader made at least `min_trades` trades."""
-
-    length: str = "60 seconds"
-    slide: str = "30 seconds"
-    min_trades: int = 10
-
-    def __post_init__(self) -> None:
-        measures = dict.fromkeys(["trade_count", "total_quantity", "buy_count", "sell_count"], "bigint")
-        self._open_table("trader_bursts", "trader_id", measures)
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        windows = self._timed(records).groupBy("trader_id", F.window("trade_timestamp", self.length, self.slide))
-        return windows.agg(
-            F.count("*").alias("trade_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count_if(F.col("order_type") == BUY).alias("buy_count"),
-            F.count_if(F.col("order_type") == SELL).alias("sell_count"),
-        ).where(F.col("trade_count") >= self.min_trades)
+    def result(self) -> DataFrame:
+        return self._windows.read()

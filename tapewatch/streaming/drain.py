@@ -1,31 +1,57 @@
 """Running a stream until its backlog is gone."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from tapewatch.sources.epochs import Epoch
+from tapewatch.sources.scratch import scratch_scope
+from tapewatch.time_limits import check_time
+
+_SECONDS_BETWEEN_CHECKS = 1
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, Epoch], object], output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    store: Callable[[DataFrame, Epoch], object],
+    output_mode: str = "append",
+    arrivals: Iterable[object] | None = None,
 ) -> None:
     """Hand `store` everything that arrived since the progress recorded at `checkpoint`, then stop.
 
+    Each step of `arrivals` must add something to the stream. The query then keeps running, and takes
+    the next step only when the last is stored, so that every arrival is an epoch of its own.
+
     If `store` fails, the error is raised here and the next drain starts with the same epoch.
     """
     # The id is known only once the query has started, which may be after its first epoch begins.
     stream_id: Future[str] = Future()
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: store(rows, Epoch(stream_id.result(), number)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    stored = Event()
+
+    def store_epoch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(rows, Epoch(stream_id.result(), number))
+        stored.set()
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_epoch)
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if arrivals is None else writer).start()
     try:
         stream_id.set_result(query.id)
-        query.awaitTermination()
+        if arrivals is None:
+            while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
+                check_time()
+            return
+        query.processAllAvailable()
+        stored.clear()
+        for _ in arrivals:
+            query.processAllAvailable()
+            # A look at the source that began just before the arrival can end that wait too soon.
+            if not stored.is_set():
+                query.processAllAvailable()
+            stored.clear()
     finally:
         query.stop()

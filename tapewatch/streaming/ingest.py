@@ -1,21 +1,27 @@
 """The main job: decode, clean and score the message stream, and store three tables."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tapewatch.operators.cleaning import valid_trades, with_ingestion_time, with_trade_time
 from tapewatch.operators.messages import decode_messages
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, batch_counts, score_trades
 from tapewatch.schema import RAW_TRADES
 from tapewatch.sources.epochs import Epoch
+from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.scratch import cached
+from tapewatch.sources.topics import FolderTopic, Topic
 from tapewatch.sources.warehouse import Warehouse
 from tapewatch.streaming.drain import drain
 
 log = logging.getLogger(__name__)
 
+_TOTALS = ("min(batch_id) AS first", "max(batch_id) AS last", "count(*) AS total", "count_if(is_flagged) AS flagged")
+
 
 @dataclass(frozen=True, order=True)
 class BatchCounts:
@@ -27,18 +33,28 @@ class BatchCounts:
     clean_count: int
 
 
+def ingest_topic(
+    topic: Topic, warehouse: Warehouse, runs: DataFrame | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> list[BatchCounts]:
+    """Ingest a topic's backlog: from a folder batch by batch, and from a broker all that this run finds."""
+    if isinstance(topic, FolderTopic):
+        return ingest_deliveries(topic.inbox(warehouse.spark), warehouse, runs, thresholds)
+    return ingest(topic.subscribe(warehouse.spark), warehouse, runs, thresholds)
+
+
 def ingest(
     messages: DataFrame,
     warehouse: Warehouse,
     runs: DataFrame | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     checkpoint: str | None = None,
+    arrivals: Iterable[object] | None = None,
 ) -> list[BatchCounts]:
     """Drain a stream of messages into raw_trades, cleaned_trades and flagged_trades, then stop.
 
     Each batch is scored by itself, however many are waiting. The ingestion time is the start of the
     batch's run in `runs`, or else the clock. Progress is kept in the warehouse unless `checkpoint`
-    is given.
+    is given. With `arrivals`, as `drain` takes them, the job stays up and stores each as it comes.
 
     The three writes are not one transaction. After a failure between them the next run repeats the
     epoch, and each write replaces its own earlier attempt.
@@ -46,23 +62,55 @@ def ingest(
     stored: list[BatchCounts] = []
     drain(
         # Stamped on the stream, where Spark gives a repeated epoch the clock of its first attempt.
-        with_ingestion_time(valid_trades(decode_messages(messages)), runs).select(*RAW_TRADES),
+        _raw_trades(messages, runs),
         checkpoint or warehouse.path("checkpoints/ingest"),
         lambda trades, epoch: stored.extend(_store_trades(trades, epoch, warehouse, thresholds)),
+        arrivals=arrivals,
     )
     return stored
 
 
+def ingest_deliveries(
+    inbox: Inbox, warehouse: Warehouse, runs: DataFrame | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> list[BatchCounts]:
+    """`ingest` the batches of messages that wait in an inbox, each in an epoch of its own, oldest first.
+
+    Spark cuts a backlog of files by count or size, which would split a batch. So the stream is that of
+    the inbox's notices, and each epoch reads the batch that its notice names. A failure redoes only that.
+    """
+    stored: list[BatchCounts] = []
+
+    def store(notices: DataFrame, epoch: Epoch) -> None:
+        [notice] = notices.collect()
+        trades = _raw_trades(inbox.read_delivery(notice.batch_id, notice.delivery), runs)
+        if runs is None:
+            trades = trades.withColumn("ingestion_timestamp", F.timestamp_micros(F.lit(notice.clock)))
+        stored.extend(_store_trades(trades, epoch, warehouse, thresholds))
+
+    clocked = inbox.notices().withColumn("clock", F.unix_micros(F.current_timestamp()))
+    drain(clocked, warehouse.path("checkpoints/ingest-deliveries"), store)
+    return stored
+
+
+def _raw_trades(messages: DataFrame, runs: DataFrame | None) -> DataFrame:
+    return with_ingestion_time(valid_trades(decode_messages(messages)), runs).select(*RAW_TRADES)
+
+
 def _store_trades(trades: DataFrame, epoch: Epoch, warehouse: Warehouse, thresholds: Thresholds) -> list[BatchCounts]:
     if trades.isEmpty():
         log.info("epoch %d: no valid trades", epoch.number)
         return []
     # Scoring reads the stored raw trades back, so the JSON is parsed once and never cached.
     raw = warehouse.raw_trades.append(trades, epoch)
+    totals = Observation()
     with cached(with_trade_time(score_trades(raw, thresholds)).drop("timestamp")) as scored:
-        warehouse.cleaned_trades.append(scored, epoch)
+        cleaned = warehouse.cleaned_trades.append(scored.observe(totals, *map(F.expr, _TOTALS)), epoch)
         warehouse.flagged_trades.append(scored.where("is_flagged"), epoch)
-        counts = sorted(BatchCounts(*batch) for batch in batch_counts(scored).collect())
+    first, last, total, flagged = (totals.get[name] for name in ("first", "last", "total", "flagged"))
+    if first == last:
+        counts = [BatchCounts(first, total, flagged, total - flagged)]
+    else:
+        counts = sorted(BatchCounts(*batch) for batch in batch_counts(cleaned).collect())
     for batch in counts:
         log.info("stored %s", batch)
     return counts

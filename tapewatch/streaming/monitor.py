@@ -1,6 +1,7 @@
 """The shape shared by all stream monitors."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,7 +12,7 @@ from tapewatch.operators.messages import decode_messages
 from tapewatch.schema import TRADE
 from tapewatch.sources.epochs import Epoch
 from tapewatch.streaming.drain import drain
-from tapewatch.streaming.replay import DEFAULT_DELIVERIES, replay
+from tapewatch.streaming.replay import replay
 
 
 @dataclass
@@ -41,14 +42,14 @@ class Monitor(ABC):
     def result(self) -> DataFrame:
         """The result so far, read from storage."""
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process what a stream of trade records or of messages has gained since the last drain."""
+    def drain(self, stream: DataFrame, arrivals: Iterable[object] | None = None) -> None:
+        """Process what a stream of trade records or of messages has gained since the last drain, and any `arrivals`."""
         records = decode_messages(stream) if "msg_value" in stream.columns else stream
-        drain(self.prepare(records), f"{self.folder}/checkpoint", self.store, self.output_mode)
+        drain(self.prepare(records), f"{self.folder}/checkpoint", self.store, self.output_mode, arrivals)
 
-    def replay(self, table: DataFrame, deliveries: int | None = DEFAULT_DELIVERIES) -> DataFrame:
-        """Play a stored table through the monitor and return the final result."""
+    def replay(self, table: DataFrame) -> DataFrame:
+        """Play a stored table through the monitor, one epoch per batch, and return the final result."""
         unread = [field for field in TRADE if field not in self.reads]
-        for stream in replay(table.drop(*unread), deliveries):
-            self.drain(stream)
+        with replay(table.drop(*unread)) as played:
+            self.drain(played.inbox.stream(), played.arrivals)
         return self.result()

@@ -1,30 +1,36 @@
 """Playing a stored table back to a streaming job, to catch up or to back-test it."""
 
-import math
 from collections.abc import Iterator
-from itertools import batched
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.scratch import shared_folder
 
-DEFAULT_DELIVERIES = 2
 
+@dataclass(frozen=True)
+class Replay:
+    """An `inbox` that starts empty. Each step of `arrivals` delivers the next of the `batch_ids` to it."""
 
-def replay(table: DataFrame, deliveries: int | None = DEFAULT_DELIVERIES) -> Iterator[DataFrame]:
-    """Deliver a table's batches in ascending order, and yield the stream after each delivery.
+    inbox: Inbox
+    batch_ids: list[int]
+    arrivals: Iterator[int]
 
-    The batches are spread over at most `deliveries` deliveries, or get one each if that is None.
-    The jobs treat each batch by itself however many are waiting, so results do not depend on this:
-    fewer deliveries only mean fewer restarts. A batch is never split between deliveries.
-    """
+
+@contextmanager
+def replay(table: DataFrame) -> Iterator[Replay]:
+    """Make a table's batches ready to arrive one by one, in ascending order, for the length of a block."""
     spark = table.sparkSession
     with shared_folder(spark).temporary_child("tapewatch-inbox") as folder:
-        inbox = Inbox(spark, folder.path)
+        inbox = Inbox(spark, folder.path, dict(table.dtypes))
         with inbox.staging(table) as staged:
             batch_ids = staged.numbered("batch_id")
-            at_a_time = max(1, math.ceil(len(batch_ids) / deliveries)) if deliveries else 1
-            for delivery in batched(batch_ids, at_a_time):
-                inbox.deliver(staged, delivery)
-                yield inbox.stream(table.schema)
+
+            def arrivals() -> Iterator[int]:
+                for batch_id in batch_ids:
+                    inbox.deliver(staged, batch_id)
+                    yield batch_id
+
+            yield Replay(inbox, batch_ids, arrivals())
