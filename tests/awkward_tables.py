@@ -14,7 +14,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tapewatch.schema import FEED, HISTORY, MESSAGES, RUNS, TRADE
+from tapewatch.schema import DECISIONS, FEED, HISTORY, MESSAGES, ORDER_EVENTS, RUNS, TRADE
 from tests.building import ORDINARY_TRADE, arrow_table, buy, moment, sell
 
 _DAY = 86_400
@@ -54,13 +54,21 @@ _BROKEN = {
 
 
 def write_tables(
-    folder: Path, feed: Sequence = (), messages: Sequence = (), history: Sequence = (), runs: Sequence = ()
+    folder: Path,
+    feed: Sequence = (),
+    messages: Sequence = (),
+    history: Sequence = (),
+    runs: Sequence = (),
+    events: Sequence = (),
+    decisions: Sequence = (),
 ) -> None:
     tables = {
         "trade_feed": (FEED, feed),
         "trade_messages": (MESSAGES, messages),
         "trade_history": (HISTORY, history),
         "ingest_runs": (RUNS, runs),
+        "order_events": (ORDER_EVENTS, events),
+        "alert_decisions": (DECISIONS, decisions),
     }
     for name, (layout, rows) in tables.items():
         pq.write_table(arrow_table(layout, rows), folder / f"{name}.parquet")
@@ -83,7 +91,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     feed.append({"record_id": 0, "batch_id": 3})
 
     runs = [{"batch_id": run, "started_at": moment(day * _DAY), "run_type": "manual"} for run, day in _RUN_DAYS.items()]
-    write_tables(folder, feed, _messages(random, _trades(random, 500)), history, runs)
+    messages = _messages(random, _trades(random, 500))
+    write_tables(folder, feed, messages, history, runs, _order_events(random, feed), _decisions(random, record_ids))
 
 
 def _trades(random: Random, count: int) -> list[dict]:
@@ -132,3 +141,37 @@ def _messages(random: Random, trades: list[dict]) -> list[dict]:
         position = {"batch_id": batch_id, "topic_partition": partition, "msg_offset": offsets[partition]}
         messages.append({**position, "broker_time": moment(0), "msg_value": value})
     return messages
+
+
+def _order_events(random: Random, feed: list[dict]) -> list[dict]:
+    """Orders around ten and around midnight. One is amended and filled without end, and some events come twice."""
+
+    def some_event(order_id: int, event_type: str, seconds: float, trade: dict) -> dict:
+        terms = {field: trade.get(field) for field in ("trade_id", "trader_id", "stock_symbol", "quantity", "price")}
+        happened = {"event_type": event_type, "event_time": moment(seconds + random.choice([0, 0, 0, 1e-6]))}
+        return {"order_id": order_id, "side": trade.get("order_type"), **happened, **terms}
+
+    endless = {**ORDINARY_TRADE, "stock_symbol": "HOT", "quantity": 400}
+    events = [some_event(0, "NEW", 0, endless)]
+    for _ in range(300):
+        events.append(some_event(0, "AMEND", random.randrange(200), {**endless, "price": random.choice(_USUAL["price"])}))
+        events.append(some_event(0, "FILL", random.randrange(200), {**endless, "quantity": random.randint(1, 2)}))
+    for order_id in range(1, 400):
+        placed = random.choice([0, 0, 0, 14 * 3_600 - 90]) + 30 * random.randrange(6)
+        events.append(some_event(order_id, random.choice(["NEW", "new"]), placed, random.choice(feed)))
+        for event_type in random.choices(["CANCEL", "Cancel", "FILL", "fill", "AMEND", "NEW", "FILL "], k=3):
+            events.append(some_event(order_id, event_type, placed + 30 * random.randint(-1, 5), random.choice(feed)))
+    events += [{**each, random.choice(list(each)): None} for each in random.sample(events, 60)]
+    events += random.choices(events, k=200)
+    return [{**each, "event_id": number} for each, number in zip(events, random.sample(range(10**9), len(events)))]
+
+
+def _decisions(random: Random, record_ids: list[int]) -> list[dict]:
+    """Decisions at and around the starts of the runs, a third of them on one record."""
+    outcomes = ["CONFIRMED", "confirmed", "DISMISSED", "Dismissed", "REOPENED", "ESCALATED", " CONFIRMED", None]
+    times = [None, *(moment(day * _DAY + shift) for day in range(-1, 9) for shift in (0, 1e-6))]
+    reviewed = [*random.choices(record_ids, k=2_000), *[record_ids[3]] * 1_000, None, -1]
+    return [
+        {"decision_id": number, "record_id": record, "outcome": random.choice(outcomes), "decided_at": random.choice(times)}
+        for number, record in zip(random.sample(range(10**9), len(reviewed)), reviewed)
+    ]

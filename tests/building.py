@@ -67,6 +67,21 @@ def records(changes: Iterable[dict]) -> list[dict]:
     ]
 
 
+def order_events(*changes: dict) -> list[dict]:
+    """Events of one ordinary order with the given changes, numbered from 0."""
+    ordinary = {"order_id": 1, "trader_id": "ANNA", "stock_symbol": "ACME", "side": "BUY", "quantity": 100, "price": 10.0}
+    return [{**ordinary, "event_id": number, **change} for number, change in enumerate(changes)]
+
+
+def event(event_type: str | None, seconds: float, **fields) -> dict:
+    return {"event_type": event_type, "event_time": moment(seconds), **fields}
+
+
+def stored(*changes: dict) -> list[dict]:
+    """Ordinary stored trades with the given changes."""
+    return records({"ingestion_timestamp": MONDAY_MORNING, **change} for change in changes)
+
+
 def feed(spark: SparkSession, *changes: dict) -> DataFrame:
     return table(spark, FEED, records(changes))
 
@@ -76,7 +91,7 @@ def timed(spark: SparkSession, *changes: dict) -> DataFrame:
 
 
 def history(spark: SparkSession, *changes: dict) -> DataFrame:
-    return table(spark, HISTORY, records({"ingestion_timestamp": MONDAY_MORNING, **change} for change in changes))
+    return table(spark, HISTORY, stored(*changes))
 
 
 def messages(spark: SparkSession, *payloads: bytes | None) -> DataFrame:

@@ -2,14 +2,15 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("trade_feed", "trade_messages", "trade_history", "ingest_runs")
+INPUT_TABLES = ("trade_feed", "trade_messages", "trade_history", "ingest_runs", "order_events", "alert_decisions")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -35,6 +36,22 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that after the block holds the plan of every action and write within it, in any thread or stream."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    plans, first = [], latest() + 1
+    yield plans
+    executions = map(history.execution, range(first, latest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ by the order they were summed in."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)

@@ -1,17 +1,19 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.plans import slicing
+from tapewatch.plans import intervals, joins, slicing
+from tapewatch.queries import catalog
 from tapewatch.session import open_session
 from tapewatch.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.building import records
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     settings = {
         "spark.master": "local[*]",
@@ -20,6 +22,7 @@ def spark() -> SparkSession:
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -28,14 +31,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +61,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def query(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """A function that runs a ready-made query over a feed of ordinary trades with changes, and any other tables."""
+
+    def run(name: str, *changes: dict, **tables: list[dict]) -> DataFrame:
+        folder = tmp_path_factory.mktemp(name)
+        write_tables(folder, records(changes), **tables)
+        return catalog()[name](spark, str(folder))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -63,6 +84,8 @@ def tiny_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(slicing, "SAMPLE_EVERY", 1)
     monkeypatch.setattr(slicing, "SAMPLES_PER_HOT_KEY", 3)
     monkeypatch.setattr(slicing, "SAMPLES_PER_SLICE", 1)
+    monkeypatch.setattr(intervals, "STRETCH", 16)
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
 
 
 @pytest.fixture

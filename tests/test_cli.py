@@ -8,7 +8,7 @@ from tapewatch.jobs.backfill import stored_alerts
 from tapewatch.jobs.merging import TradeLedger, TraderFeatureStore
 from tapewatch.queries import catalog
 from tests.awkward_tables import write_tables
-from tests.building import buy, moment, records, sell
+from tests.building import buy, event, moment, order_events, records, sell
 from tests.comparing import values
 
 
@@ -20,11 +20,13 @@ def tapewatch(spark, warehouse, tmp_path):
         feed=records([buy(), sell(), buy(5, quantity=40_000, price=20.0, is_suspicious=True), {"price": None}]),
         history=records([{"trade_id": "old", "ingestion_timestamp": moment(0)}] * 2),
         runs=[{"batch_id": 0, "started_at": moment(60), "run_type": "manual"}],
+        events=order_events(event("NEW", 0), event("FILL", 1), event("CANCEL", 2)),
     )
     options = {
         "DATA": f"--data={tmp_path}",
         "FEED": f"--feed={tmp_path}/trade_feed.parquet",
         "HISTORY": f"--history={tmp_path}/trade_history.parquet",
+        "EVENTS": f"--events={tmp_path}/order_events.parquet",
         "RUNS": f"--runs={tmp_path}/ingest_runs.parquet",
         "TOPIC": f"--topic-folder={tmp_path}/topic",
         "MODEL": f"--model-folder={tmp_path}/model",
@@ -35,7 +37,8 @@ def tapewatch(spark, warehouse, tmp_path):
 
 
 def stored(warehouse, table: str, *columns: str) -> list:
-    return values(warehouse.spark.read.parquet(warehouse.path(table)), *columns)
+    report = warehouse.published(table)
+    return values(report.read() if report.exists() else warehouse.spark.read.parquet(warehouse.path(table)), *columns)
 
 
 def test_the_pipeline_stage_by_stage(tapewatch, warehouse):
@@ -83,6 +86,12 @@ def test_maintenance_commands(tapewatch, warehouse):
     assert Path(warehouse.path("alert_evidence/trade_date=2025-03-03")).is_dir()
 
 
+def test_orders_are_rebuilt_from_their_events(tapewatch, warehouse):
+    assert tapewatch("orders EVENTS WAREHOUSE") == 0
+    assert stored(warehouse, "order_lifecycles", "status") == ["FILLED"]
+    assert stored(warehouse, "quarantined_order_events", "event_type", "reason") == [("CANCEL", "after_close")]
+
+
 def test_queries_are_listed_and_run_by_name(tapewatch, warehouse, capsys):
     tapewatch("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
@@ -90,7 +99,7 @@ def test_queries_are_listed_and_run_by_name(tapewatch, warehouse, capsys):
     assert stored(warehouse, "output", "record_id") == [2]
 
 
-@pytest.mark.parametrize("line", ["ingest WAREHOUSE", "ingest WAREHOUSE RUNS --brokers x", "query unknown DATA"])
+@pytest.mark.parametrize("line", ["ingest WAREHOUSE", "ingest WAREHOUSE TOPIC --brokers x", "query unknown DATA"])
 def test_wrong_usage_is_refused(tapewatch, line):
     with pytest.raises(SystemExit, match="2"):
         tapewatch(line)

@@ -1,10 +1,14 @@
+import time
 from pathlib import Path
 
 import pytest
 
 from tapewatch.jobs import daily
 from tapewatch.jobs.reporting import TRADER_REPORT
+from tapewatch.jobs.stages import StageFailed, run_stage
 from tapewatch.sources.topics import FolderTopic
+from tapewatch.streaming.drain import drain
+from tapewatch.time_limits import run_within
 from tests.building import feed
 from tests.comparing import values
 
@@ -29,7 +33,7 @@ def make_unreliable(monkeypatch, stage: str, failures: int) -> None:
 
 
 def test_every_stage_is_retried_without_doubling_rows(run, monkeypatch):
-    for stage in ("publish_feed", "ingest", "build_reports", "check_trades"):
+    for stage in ("publish_feed", "ingest_topic", "build_reports", "check_trades"):
         make_unreliable(monkeypatch, stage, failures=1)
     outcome = run({}, {"is_suspicious": True})
     assert outcome.succeeded
@@ -40,8 +44,8 @@ def test_every_stage_is_retried_without_doubling_rows(run, monkeypatch):
 
 
 def test_a_second_failure_stops_the_run_before_the_next_stage(run, warehouse, monkeypatch):
-    make_unreliable(monkeypatch, "ingest", failures=2)
-    with pytest.raises(daily.StageFailed, match="ingest"):
+    make_unreliable(monkeypatch, "ingest_topic", failures=2)
+    with pytest.raises(StageFailed, match="ingest"):
         run({})
     assert not Path(warehouse.path(TRADER_REPORT)).exists()
 
@@ -50,3 +54,26 @@ def test_a_failed_check_fails_the_run_but_leaves_the_reports(run):
     outcome = run({"trade_id": "same"}, {"trade_id": "same"})
     assert (outcome.succeeded, outcome.checks.failed) == (False, ["unique:trade_id"])
     assert values(outcome.reports.trader_risk, "total_trades") == [2]
+
+
+def test_a_hung_stream_is_ended_at_its_limit_and_retried(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "source"))
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "source"))
+    naps = iter([600_000, 0])
+
+    def store(rows, epoch) -> None:
+        rows.selectExpr(f"reflect('java.lang.Thread', 'sleep', {next(naps)}L)").collect()
+
+    run_stage(spark, "ingest", lambda: drain(stream, str(tmp_path / "progress"), store), 10, retry_delay_seconds=0)
+    assert not list(naps)
+    assert not spark.streams.active
+
+
+def test_overdue_work_publishes_nothing(spark, warehouse):
+    def publish_late() -> None:
+        time.sleep(1)
+        warehouse.publish("late_report", spark.range(0))
+
+    with pytest.raises(TimeoutError):
+        run_within(spark, 0.2, publish_late)
+    assert not warehouse.published("late_report").exists()

@@ -1,21 +1,27 @@
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tapewatch.jobs import recovery_drill
 from tapewatch.jobs.publishing import Published, publish_feed, publish_stream, quarantine
 from tapewatch.operators.messages import encode_messages
 from tapewatch.queries.ingestion import publish_trade_feed
-from tapewatch.schema import FEED, ddl
+from tapewatch.schema import FEED
+from tapewatch.sources.epochs import EpochTable
 from tapewatch.sources.inbox import Inbox
 from tapewatch.sources.inputs import read_feed, read_messages, read_runs
 from tapewatch.sources.topics import FolderTopic, KafkaTopic, from_broker_records, to_broker_records
 from tapewatch.sources.warehouse import Warehouse
-from tapewatch.streaming.ingest import BatchCounts, ingest
+from tapewatch.streaming.ingest import BatchCounts, ingest, ingest_topic
 from tapewatch.streaming.replay import replay
-from tests.building import ORDINARY_TRADE, feed, messages
+from tests.building import ORDINARY_TRADE, feed, messages, runs
 from tests.comparing import assert_same_rows, values
 
 FACT_TABLES = ("raw_trades", "cleaned_trades", "flagged_trades")
@@ -55,11 +61,20 @@ def test_a_folder_topic_is_gzipped_and_takes_each_batch_once(spark, topic):
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"GZIP"}
 
 
+def test_a_held_batch_that_gains_records_sends_just_those(spark, topic, warehouse):
+    assert publish_feed(feed(spark, {}), topic) == Published(1, 0, 1)
+    ingest_topic(topic, warehouse)
+    assert publish_feed(feed(spark, {}, {}, {}), topic) == Published(2, 0, 2)
+    assert publish_feed(feed(spark, {}, {}, {}), topic) == Published(0, 0, 0)
+    assert ingest_topic(topic, warehouse) == [BatchCounts(0, 2, 0, 2)]
+    assert values(warehouse.raw_trades.read(), "trade_id") == ["T0", "T1", "T2"]
+
+
 def test_a_streamed_feed_is_published_from_where_it_left_off(spark, topic, tmp_path):
     source, checkpoint = str(tmp_path / "feed"), str(tmp_path / "progress")
     for batch_id in (0, 1):
         feed(spark, {"batch_id": batch_id}).write.mode("append").partitionBy("batch_id").parquet(source)
-        assert publish_stream(Inbox(spark, source).stream(ddl(FEED)), topic, checkpoint) == [Published(1, 0, 1)]
+        assert publish_stream(Inbox(spark, source, FEED).stream(), topic, checkpoint) == [Published(1, 0, 1)]
     assert values(topic.read(spark), "batch_id") == [0, 1]
 
 
@@ -83,10 +98,10 @@ def test_a_failure_between_the_writes_is_redone_without_doubling_rows(spark, top
     publish_feed(feed(spark, {}, {"quantity": 50_000}), topic)
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="storage is down"):
         outage.setattr(getattr(warehouse, failing), "append", fail)
-        ingest(topic.subscribe(spark), warehouse)
+        ingest_topic(topic, warehouse)
     first_stamps = values(warehouse.raw_trades.read(), "ingestion_timestamp")
 
-    ingest(topic.subscribe(spark), warehouse)
+    ingest_topic(topic, warehouse)
     assert row_counts(warehouse) == [2, 2, 1]
     assert values(warehouse.cleaned_trades.read(), "ingestion_timestamp") == first_stamps
 
@@ -99,31 +114,74 @@ def test_a_new_checkpoint_does_not_overwrite_stored_batches(spark, warehouse, tm
     assert values(warehouse.raw_trades.read(), "batch_id") == [0, 1]
 
 
-def test_the_tables_do_not_depend_on_where_the_stops_fall(spark, awkward_dir, tmp_path):
-    unbroken, stopped = Warehouse(spark, str(tmp_path / "unbroken")), Warehouse(spark, str(tmp_path / "stopped"))
-    for warehouse, deliveries in ((unbroken, 1), (stopped, None)):
-        for stream in replay(read_messages(spark, awkward_dir), deliveries):
-            ingest(stream, warehouse, read_runs(spark, awkward_dir))
+def test_a_folder_topics_backlog_is_ingested_in_one_epoch_per_batch(spark, topic, warehouse):
+    publish_feed(feed(spark, *[{"batch_id": batch_id} for batch_id in (10, 2, 9, 2)]).repartition(4), topic)
+    assert [batch.total_trades for batch in ingest_topic(topic, warehouse)] == [2, 1, 1]
+    assert values(warehouse.raw_trades.read_with_epoch(), "epoch", "batch_id") == [(0, 2), (0, 2), (1, 9), (2, 10)]
+
+
+def test_a_replay_has_one_epoch_per_batch_and_stores_what_a_single_epoch_would(spark, awkward_dir, tmp_path):
+    by_batch, at_once = Warehouse(spark, str(tmp_path / "by-batch")), Warehouse(spark, str(tmp_path / "at-once"))
+    with replay(read_messages(spark, awkward_dir)) as played:
+        ingest(played.inbox.stream(), by_batch, read_runs(spark, awkward_dir), arrivals=played.arrivals)
+        ingest(played.inbox.stream(), at_once, read_runs(spark, awkward_dir))
+    epochs = by_batch.raw_trades.read_with_epoch().select("epoch", "batch_id").distinct()
+    assert values(epochs, "epoch", "batch_id") == list(enumerate(played.batch_ids))
     for name in FACT_TABLES:
-        assert_same_rows(getattr(stopped, name).read(), getattr(unbroken, name).read())
+        assert_same_rows(getattr(by_batch, name).read(), getattr(at_once, name).read())
 
 
-def test_each_backlog_of_a_broker_is_one_batch_even_if_offsets_start_again(spark, warehouse, tmp_path):
+def test_the_drill_insists_on_its_planned_failure_and_hides_no_other(spark, tmp_path, monkeypatch):
+    def drill(name: str):
+        one_batch = messages(spark, json.dumps(ORDINARY_TRADE).encode())
+        return recovery_drill.run_recovery_drill(one_batch, runs(spark, {}), Warehouse(spark, str(tmp_path / name)))
+
+    assert values(drill("as-planned"), "raw_rows", "cleaned_rows") == [(1, 1)]
+    monkeypatch.setattr(recovery_drill._UnavailableTable, "append", EpochTable.append)
+    with pytest.raises(recovery_drill.DrillFailed):
+        drill("no-failure")
+    monkeypatch.setattr(recovery_drill._UnavailableTable, "append", fail)
+    with pytest.raises(StreamingQueryException, match="storage is down"):
+        drill("another-failure")
+
+
+def test_each_backlog_without_headers_is_one_batch_even_if_offsets_start_again(spark, warehouse, tmp_path):
     log = str(tmp_path / "log")
     for sizes in ([100] * 5 + [2_500], [2_500]):
         records = through_broker(feed(spark, *[{"quantity": size} for size in sizes]))
+        records = records.withColumn("headers", F.expr("filter(headers, header -> false)"))
         records.write.mode("append").parquet(log)
         ingest(from_broker_records(spark.readStream.schema(records.schema).parquet(log)), warehouse)
     large = warehouse.cleaned_trades.read().where("quantity = 2500")
     assert values(large, "trader_trade_count", "is_flagged", by="batch_id") == [(6, True), (1, False)]
 
 
-def test_broker_options():
+def test_a_feed_sent_through_the_broker_connector_is_scored_batch_by_batch(spark, warehouse, tmp_path, monkeypatch):
+    """Spark's connector is replaced by a folder of Parquet files, and what it was asked for is recorded."""
+    log, asked = str(tmp_path / "log"), []
+    position = ["0 AS partition", "0L AS offset", "now() AS timestamp"]
+    layout = "key binary, value binary, headers array<struct<key: string, value: binary>>"
+
+    def stub(real, source):
+        def options(**given):
+            asked.append({"format": source, **given})
+            return SimpleNamespace(
+                save=lambda: real.parquet(log), load=lambda: real.schema(layout).parquet(log).selectExpr("*", *position)
+            )
+
+        return SimpleNamespace(options=options)
+
+    monkeypatch.setattr(DataFrameWriter, "format", stub)
+    monkeypatch.setattr(DataStreamReader, "format", stub)
     topic = KafkaTopic("broker.invalid:9092")
-    reading = {"subscribe": "trades", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    assert publish_feed(feed(spark, {}, {"batch_id": 1, "price": 50.0}), topic) == Published(2, 0, 2)
+    assert ingest_topic(topic, warehouse) == [BatchCounts(0, 1, 0, 1), BatchCounts(1, 1, 0, 1)]
+
+    both = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
     writing = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "10", "kafka.compression.type": "gzip"}
-    assert reading.items() <= topic.reader_options().items()
-    assert {"topic": "trades", **writing}.items() <= topic.writer_options().items()
+    reading = {"subscribe": "trades", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    assert {**both, "topic": "trades", **writing}.items() <= asked[0].items()
+    assert {**both, **reading}.items() <= asked[1].items()
 
 
 def test_records_keep_their_ids_through_a_broker(spark):
@@ -131,7 +189,7 @@ def test_records_keep_their_ids_through_a_broker(spark):
     [record] = received.collect()
     assert (record.key, json.loads(record.value)) == (b"ACME", ORDINARY_TRADE)
     assert dict(record.headers) == {"record_id": b"5", "batch_id": b"7"}
-    assert values(from_broker_records(received), "record_id") == [5]
+    assert values(from_broker_records(received), "record_id", "batch_id") == [(5, 7)]
 
 
 def test_quarantining_a_batch_again_does_not_double_it(spark, warehouse):
@@ -139,3 +197,9 @@ def test_quarantining_a_batch_again_does_not_double_it(spark, warehouse):
     garbled = messages(spark, b"\x80\xfe")
     quarantine(garbled, warehouse)
     assert values(quarantine(garbled, warehouse), "msg_value", "reason") == [(b"\x80\xfe", "unreadable")]
+
+
+def test_a_batch_that_comes_in_parts_keeps_all_its_rejects(spark, warehouse):
+    batch = messages(spark, b"", None)
+    quarantine(batch.where("msg_offset = 0"), warehouse)
+    assert values(quarantine(batch.where("msg_offset = 1"), warehouse), "msg_offset") == [0, 1]

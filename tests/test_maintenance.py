@@ -9,8 +9,11 @@ from tapewatch.jobs.backfill import backfill_alerts, store_alerts, stored_alerts
 from tapewatch.jobs.compaction import COMPACTED_TABLE, compact_history
 from tapewatch.jobs.evidence import EVIDENCE_TABLE, export_evidence
 from tapewatch.jobs.merging import TradeLedger, TraderFeatureStore
-from tapewatch.operators.cleaning import with_ingestion_time
-from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds
+from tapewatch.jobs.reporting import build_reports
+from tapewatch.operators.cleaning import with_ingestion_time, with_trade_time
+from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
+from tapewatch.sources.epochs import Epoch
+from tapewatch.sources.snapshots import MergedTable
 from tapewatch.sources.warehouse import Warehouse
 from tests.building import buy, feed, history, moment, sell
 from tests.comparing import values
@@ -44,6 +47,25 @@ def test_an_interrupted_merge_leaves_the_previous_ledger_and_can_be_redone(spark
     assert values(ledger.read(), "quantity", "times_seen") == [(2, 2)]
 
 
+def test_a_merge_into_the_ledger_writes_only_the_ids_it_changes(spark, warehouse):
+    ledger = TradeLedger(warehouse)
+    ledger.start_from(history(spark, *[{}] * 50))
+    base = set(Path(warehouse.root).rglob("rows/*.parquet"))
+    ledger.merge(feed(spark, {"quantity": 7}))
+    delta = set(Path(warehouse.root).rglob("rows/*.parquet")) ^ base
+    assert values(spark.read.parquet(*map(str, delta)), "trade_id") == ["T0"]
+    assert values(ledger.read(), "quantity", "times_seen") == [(7, 2), *[(100, 1)] * 49]
+
+
+def test_deltas_are_compacted_and_old_versions_do_not_pile_up(spark, tmp_path):
+    sums = MergedTable(spark, str(tmp_path), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    sums.create(spark.sql("VALUES (NULL, 100L), (5, 1L) AS start(key, n)"))
+    for batch_id in range(5):
+        sums.merge(spark.sql(f"SELECT {batch_id}L batch_id, int(NULL) key, 1L n"), lambda rows: rows.drop("batch_id"))
+        assert values(sums.read(), "key", "n") == [(None, 101 + batch_id), (5, 1)]
+    assert len(partitions(str(tmp_path))) == 4
+
+
 def test_a_ledger_must_be_started_before_it_is_read(warehouse):
     with pytest.raises(FileNotFoundError):
         TradeLedger(warehouse).read()
@@ -69,6 +91,14 @@ def test_a_backfill_replaces_only_its_batches_and_empties_those_left_without_ale
         assert values(stored_alerts(warehouse), "batch_id") == [1, 2]
 
 
+def test_the_alert_report_follows_a_backfill(spark, warehouse):
+    trades = feed(spark, *[{"batch_id": n, "quantity": size} for n, size in enumerate([50_000, 40_000, 50_000])])
+    warehouse.flagged_trades.append(with_trade_time(score_trades(trades)).where("is_flagged"), Epoch("ingest", 0))
+    backfill_alerts(trades.where("batch_id = 0"), warehouse, DEFAULT_THRESHOLDS, Thresholds(order_size=60_000))
+    backfill_alerts(trades.where("batch_id = 1"), warehouse, DEFAULT_THRESHOLDS, Thresholds(order_size=30_000))
+    assert values(build_reports(warehouse).flagged_trades, "trade_id") == ["T1", "T2"]
+
+
 def test_compaction_drops_only_exact_copies_and_then_nothing_more(spark, warehouse, tmp_path):
     copy = {"trade_id": None, "price": math.nan}
     others = [{**copy, "exchange": "exa"}, {**copy, "ingestion_timestamp": moment(DAY)}]

@@ -1,5 +1,7 @@
 """The models are trained on the history and judged on the feed, which they have never seen."""
 
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,6 +19,7 @@ from tapewatch.queries.common import scored_feed, valid_feed, valid_history
 from tapewatch.schema import MESSAGE_ID
 from tapewatch.sources.inputs import read_messages
 from tapewatch.streaming.model_scoring import ModelScoring
+from tapewatch.streaming.replay import replay
 from tests.building import feed, history
 from tests.comparing import assert_same_rows, values
 
@@ -81,11 +84,12 @@ def test_stream_scores_rank_suspicious_trades_first(spark, sample_dir):
 def test_restarts_change_no_stream_score(spark, awkward_dir, tmp_path):
     model = str(tmp_path / "model")
     SuspicionModel.fit(valid_history(spark, awkward_dir)).save(model)
-    unbroken, restarted = (
-        ModelScoring(spark, str(tmp_path / str(runs)), model).replay(read_messages(spark, awkward_dir), runs)
-        for runs in (1, 3)
-    )
-    assert_same_rows(restarted, unbroken)
+    stored = read_messages(spark, awkward_dir)
+    with replay(stored) as played:
+        for _ in batched(played.arrivals, 3):
+            restarted = ModelScoring(spark, str(tmp_path / "restarted"), model)
+            restarted.drain(played.inbox.stream())
+    assert_same_rows(restarted.result(), ModelScoring(spark, str(tmp_path / "unbroken"), model).replay(stored))
 
 
 def test_rule_weights_are_at_the_optimum(spark, data_dir):

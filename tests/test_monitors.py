@@ -1,14 +1,19 @@
+import re
+from itertools import islice
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapewatch.queries.sql import statements
 from tapewatch.sources.inputs import read_feed, read_messages
-from tapewatch.streaming.aggregates import FeedTotals, FirstSeenTrades, SymbolWindows, TraderBursts
+from tapewatch.streaming.aggregates import FeedTotals, SymbolWindows
 from tapewatch.streaming.carry_over import LateTrades, RepeatOffenders, RunningBaselines
+from tapewatch.streaming.lookups import FirstSeenTrades, TraderBursts
 from tapewatch.streaming.patterns import SpoofSequences, TraderSessions, WashPairs
 from tapewatch.streaming.replay import replay
 from tests.building import buy, feed, moment, sell
-from tests.comparing import assert_same_rows, run_sql, values
+from tests.comparing import assert_same_rows, plans_run, run_sql, values
 
 MONITORS = {
     "stream_feed_totals": (FeedTotals, read_feed),
@@ -40,9 +45,10 @@ def crash_after_storing(monitor):
 
 def results_after_each_batch(monitor, records, *columns) -> list[list]:
     results = []
-    for stream in replay(records, deliveries=None):
-        monitor.drain(stream)
-        results.append(values(monitor.result(), *columns))
+    with replay(records) as played:
+        for _ in played.arrivals:
+            monitor.drain(played.inbox.stream())
+            results.append(values(monitor.result(), *columns))
     return results
 
 
@@ -53,12 +59,16 @@ def test_stops_and_a_crash_neither_lose_nor_repeat_output(spark, awkward_dir, tm
     def restarted():
         return monitor_type(spark, str(tmp_path))
 
-    for delivery, stream in enumerate(replay(read(spark, awkward_dir), deliveries=3)):
-        if delivery == 1:
-            with pytest.raises(StreamingQueryException, match="crashed"):
-                crash_after_storing(restarted()).drain(stream)
-        else:
-            restarted().drain(stream)
+    with replay(read(spark, awkward_dir)) as played:
+
+        def after_batches(count: int | None):
+            assert list(islice(played.arrivals, count))
+            return played.inbox.stream()
+
+        restarted().drain(after_batches(3))
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            crash_after_storing(restarted()).drain(after_batches(2))
+        restarted().drain(after_batches(None))
     assert_same_rows(restarted().result(), run_sql(statements()[name], awkward_dir))
 
 
@@ -85,11 +95,39 @@ def test_a_late_trade_joins_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_baseline_outlasts_batches_without_valid_trades(spark, tmp_path):
     records = feed(spark, *[{"batch_id": n, "quantity": size} for n, size in enumerate([0, 100, 0, 500, 900])])
-    spikes = RunningBaselines(spark, str(tmp_path)).replay(records, deliveries=None)
+    spikes = RunningBaselines(spark, str(tmp_path)).replay(records)
     assert values(spikes, "quantity", "baseline_quantity") == [(500, 100.0), (900, pytest.approx(180.0))]
 
 
 def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path):
     records = feed(spark, buy(0), buy(7_200), buy(7_201, batch_id=1), buy(1, batch_id=2))
-    windows = SymbolWindows(spark, str(tmp_path), max_lateness="1 hour").replay(records, deliveries=None)
+    windows = SymbolWindows(spark, str(tmp_path), max_lateness="1 hour").replay(records)
     assert values(windows, "window_start", "trade_count") == [(moment(0), 1), (moment(7_200), 2)]
+
+
+def test_totals_are_published_after_each_of_twelve_batches(spark, tmp_path):
+    FeedTotals(spark, str(tmp_path)).replay(feed(spark, *[{"batch_id": batch_id} for batch_id in range(12)]))
+    published = spark.read.parquet(str(tmp_path / "feed_totals")).groupBy("epoch").max("total_count")
+    assert values(published.toDF("epoch", "total"), "epoch", "total") == [(n, n + 1) for n in range(12)]
+
+
+@pytest.mark.parametrize(
+    ("monitor_type", "memory", "expected"), [(FirstSeenTrades, "first_seen_trades", 28), (TraderBursts, "memory", 2)]
+)
+def test_a_batch_of_one_trade_reads_and_writes_only_its_own_folder(spark, tmp_path, monitor_type, memory, expected):
+    three_days = [buy(day * 86_400) for day in range(3) for _ in range(9)]
+    monitor = monitor_type(spark, str(tmp_path))
+
+    def files() -> dict[Path, bytes]:
+        return {file: file.read_bytes() for file in (tmp_path / memory).rglob("*.parquet")}
+
+    with replay(feed(spark, *three_days, buy(1, batch_id=1))) as played:
+        monitor.drain(played.inbox.stream(), islice(played.arrivals, 1))
+        before = files()
+        with plans_run(spark) as plans:
+            monitor.drain(played.inbox.stream(), played.arrivals)
+    [written] = files().keys() - before.keys()
+    column, value = written.parent.name.split("=")
+    assert before.items() < files().items()
+    assert any(re.search(rf"PartitionFilters: .*\({column}#\w+ = {value}\)", plan) for plan in plans)
+    assert monitor.result().count() == expected

@@ -4,7 +4,7 @@ import pytest
 
 from tapewatch.queries import catalog
 from tapewatch.queries.sql import statements
-from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.comparing import assert_same_rows, plans_run, run_sql
 
 QUERIES = catalog()
 STATEMENTS = statements()
@@ -14,11 +14,12 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_and_plan(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    with plans_run(spark) as plans:
+        assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert plans
+    assert not [step for plan in plans for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from tapewatch.functions.measures import rate_pct, trader_band
 from tapewatch.jobs.reporting import STAGING_VIEW, build_reports, check_trades, publish_staging_view
 from tapewatch.operators.quality import Checks, quality_report
@@ -40,6 +43,23 @@ def test_the_staging_view_shows_trades_stored_later(spark, tmp_path):
     assert spark.table(STAGING_VIEW).count() == 2
 
 
+def test_the_staging_view_has_a_fixed_layout_and_is_known_to_other_sessions(spark, tmp_path):
+    path = str(tmp_path / "anna's raw trades")
+    history(spark, {}).drop("suspicious_type").write.parquet(path)
+    publish_staging_view(spark, path)
+    assert not spark.catalog.getTable(STAGING_VIEW).isTemporary
+    assert values(spark.newSession().table(STAGING_VIEW), "suspicious_type") == ["NORMAL"]
+
+
+def test_a_failed_rebuild_leaves_the_previous_report(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.publish("some_report", spark.range(size))
+        with pytest.raises(Exception, match="disk lost"):
+            warehouse.publish("some_report", spark.range(9).where(F.expr("id < 8 OR raise_error('disk lost')")))
+        assert warehouse.published("some_report").read().count() == size
+        assert spark.newSession().table("some_report").count() == size
+
+
 def test_a_build_replaces_the_reports_in_full(spark, warehouse):
     warehouse.import_history(history(spark, {"is_suspicious": True}, {"trader_id": "BERT"}))
     first = build_reports(warehouse, warehouse.raw_trades.path).overview().toArrow()

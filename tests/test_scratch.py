@@ -3,16 +3,36 @@ from types import SimpleNamespace
 import pytest
 
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import cached, materialize, shared_folder
+from tapewatch.sources.scratch import cached, materialize, release, scratch_scope, shared_folder, shared_path
 from tests.comparing import plan_of, values
 
 
 def test_intermediate_results_are_files_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert values(stored, "id") == [0, 1, 2]
     assert "Range" not in plan_of(stored)
-    assert {Folder(spark, root).overlaps(Folder(spark, file)) for file in stored.inputFiles()} == {True}
+    assert {shared_folder(spark).overlaps(Folder(spark, file)) for file in stored.inputFiles()} == {True}
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_path(session) == shared_path(session)
+    assert not session.conf
+
+
+def test_only_superseded_or_released_scratch_tables_are_freed(spark, tmp_path):
+    def is_there(table) -> bool:
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = materialize(given, superseding=given)
+    second = materialize(first, superseding=first)
+    with scratch_scope():
+        passing = materialize(second)
+    release(given, second.select("id"))
+    assert [is_there(table) for table in (given, first, second, passing)] == [True, False, True, False]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
