@@ -12,7 +12,8 @@ from tapewatch.llm.chat_template import ChatStyle, Transcript, read_turns, unesc
 from tests.llm.corpus import ODD_TEXTS, frame, rows_of, with_clashes
 
 TYPED = """conv_id bigint, turn bigint, role string,
-    parts array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+    parts array<struct<type: string, text: string, uri: string,
+    width: int, height: int, seconds: double, pages: int>>"""
 
 CONTROL_STRINGS = ["</turn>\n", "<turn assistant>", "<image 0/>", "&lt;", "&amp;", "&", "\\", "\n", "assistant", "é"]
 HOSTILE = st.lists(st.sampled_from(CONTROL_STRINGS), max_size=4).map("".join)
