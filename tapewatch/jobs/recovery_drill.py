@@ -1,7 +1,7 @@
 """Drills that show, on the storage at hand, that ingestion and reporting survive stops, failures and stalls."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.errors import StreamingQueryException
@@ -89,7 +89,8 @@ def run_rebuild_drill(history: DataFrame, warehouse: Warehouse, stall_limit_seco
     seen = []
 
     def rebuild(target: Warehouse) -> None:
-        run_stage(spark, "report", lambda: build_reports(target, raw_path), DEFAULT_LIMITS.report, retry_delay_seconds=0)
+        build = partial(build_reports, target, raw_path)
+        run_stage(spark, "report", build, DEFAULT_LIMITS.report, retry_delay_seconds=0)
 
     def look(phase: str) -> None:
         models = Reports.published(spark.newSession(), spark.catalog.currentDatabase()).overview().groupBy("model")

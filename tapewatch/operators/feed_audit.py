@@ -104,14 +104,16 @@ def off_hours_trades(timed: DataFrame, hours: TradingHours = REGULAR_HOURS) -> D
     return timed.select(*columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def amended_trades(incoming: DataFrame, stored: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order_size) -> DataFrame:
+def amended_trades(
+    incoming: DataFrame, stored: DataFrame, order_size: int = DEFAULT_THRESHOLDS.order_size
+) -> DataFrame:
     """The trades whose reports, stored or incoming, do not all agree in quantity and price.
 
     Reports belong together if id, trader and symbol agree. A change counts even if a later report takes
     it back. `crosses_size_limit` marks a trade that was an order of `order_size` shares in only some of them.
     """
     identity, terms = ("trade_id", "trader_id", "stock_symbol"), ("quantity", "price")
-    reports = incoming.select(*identity, *terms, "batch_id").unionByName(stored.select(*identity, *terms), True)
+    reports = incoming.select(*identity, *terms, "batch_id").union(stored.select(*identity, *terms, F.lit(None)))
     return (
         reports.groupBy(*identity)
         .agg(

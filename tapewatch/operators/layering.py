@@ -29,7 +29,8 @@ def layered_orders(events: DataFrame, min_layers: int = 3, within: int = MINUTE)
     """
     marks = _with_open_layers(_fills_and_layer_ends(usable_events(events), within))
     fills = marks.where(f"event = {_LOOKS} AND layer_count >= {min_layers}")
-    layers = join_back(marks.where(f"event <> {_LOOKS}"), fills.select(*ORDER_OWNER).distinct(), ORDER_OWNER, "left_semi")
+    suspects = fills.select(*ORDER_OWNER).distinct()
+    layers = join_back(marks.where(f"event <> {_LOOKS}"), suspects, ORDER_OWNER, "left_semi")
     spans = (
         layers.groupBy(*ORDER_OWNER, "order_id", "placed", "cancelled")
         .agg(F.min("position").alias("first"), F.max("position").alias("end"))
@@ -51,7 +52,8 @@ def layered_orders(events: DataFrame, min_layers: int = 3, within: int = MINUTE)
 
 def _fills_and_layer_ends(events: DataFrame, within: int) -> DataFrame:
     """The `moment` of each fill, and the first and last at which an order is a layer for fills on the other `side`."""
-    first_new = F.expr(f"min(struct(event_micros AS placed, event_id, {', '.join(ORDER_OWNER)}, quantity, price)) AS new")
+    placing = F.struct(F.col("event_micros").alias("placed"), "event_id", *ORDER_OWNER, "quantity", "price")
+    first_new = F.min(placing).alias("new")
     orders = events.where(F.col("event_type") == NEW).groupBy("order_id").agg(first_new).select("order_id", "new.*")
     later = events.where(F.col("event_type").isin(FILL, CANCEL)).select("order_id", "event_type", "event_micros")
     placed = join_back(later, orders, ["order_id"], "inner").where("event_micros >= placed")

@@ -35,7 +35,9 @@ def alert_outcomes(scored: DataFrame, decisions: DataFrame) -> DataFrame:
     return alerts.agg(rows.alias("rows")).select(F.inline("rows")).withColumn("confirmation_rate", rate)
 
 
-def alert_backlog(scored: DataFrame, decisions: DataFrame, runs: DataFrame, overdue_after: int = 72 * HOUR) -> DataFrame:
+def alert_backlog(
+    scored: DataFrame, decisions: DataFrame, runs: DataFrame, overdue_after: int = 72 * HOUR
+) -> DataFrame:
     """At the start of each run and per risk level: the alerts raised so far, and those open, reopened and overdue.
 
     An alert is raised at the start of its batch's run, and left out if `runs` does not list that. A decision
@@ -51,12 +53,10 @@ def alert_backlog(scored: DataFrame, decisions: DataFrame, runs: DataFrame, over
         return F.size(F.filter(F.lit(starts).cast("array<bigint>"), lambda start: start < F.unix_micros(time)))
 
     alerts = with_ingestion_time(scored.where("is_flagged"), runs).where("ingestion_timestamp IS NOT NULL")
-    alerts = alerts.select(
-        "record_id",
-        F.struct(risk_level("risk_score").alias("risk_level"), F.col("ingestion_timestamp").alias("raised")).alias("alert"),
-        first_run_from("ingestion_timestamp").alias("run"),
-    )
-    events = alerts.unionByName(_last_outcomes(decisions, first_run_from("decided_at").alias("run")), True)
+    alert = F.struct(risk_level("risk_score").alias("risk_level"), F.col("ingestion_timestamp").alias("raised"))
+    raisings = alerts.select("record_id", alert.alias("alert"), first_run_from("ingestion_timestamp").alias("run"))
+    outcomes = _last_outcomes(decisions, first_run_from("decided_at").alias("run"))
+    events = raisings.unionByName(outcomes, allowMissingColumns=True)
 
     # A record has at most one decision per run here, so this window stays small.
     in_order = Window.partitionBy("record_id").orderBy("run", F.col("alert").isNotNull())
@@ -92,9 +92,10 @@ def alert_backlog(scored: DataFrame, decisions: DataFrame, runs: DataFrame, over
 
 def _last_outcomes(decisions: DataFrame, *periods: Column) -> DataFrame:
     """The last `outcome` that changes an alert's state, per record and within any `periods`."""
-    dated = decisions.withColumn("outcome", F.upper("outcome")).where("record_id IS NOT NULL AND decided_at IS NOT NULL")
     return (
-        dated.where(F.col("outcome").isin(CONFIRMED, DISMISSED, REOPENED))
+        decisions.where("record_id IS NOT NULL AND decided_at IS NOT NULL")
+        .withColumn("outcome", F.upper("outcome"))
+        .where(F.col("outcome").isin(CONFIRMED, DISMISSED, REOPENED))
         .groupBy("record_id", *periods)
         .agg(F.expr("max_by(outcome, struct(decided_at, decision_id)) AS outcome"))
     )

@@ -58,16 +58,17 @@ def join_crowds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     tiles, spread over all tasks. Both sides are stored, so the result is cheap to evaluate more than once.
     """
     sides = left.selectExpr(*keys, "1 AS _left", "0 AS _right").union(right.selectExpr(*keys, "0", "1"))
-    parts = sides.groupBy(*keys).agg(*[F.expr(f"ceil(sum({n}) / {TILE_ROWS}) AS {n}_parts") for n in ("_left", "_right")])
-    parts = materialize(parts.where("_left_parts > 0 AND _right_parts > 0"))
+    counts = [F.expr(f"ceil(sum({side}) / {TILE_ROWS}) AS {side}_parts") for side in ("_left", "_right")]
+    parts = materialize(sides.groupBy(*keys).agg(*counts).where("_left_parts > 0 AND _right_parts > 0"))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = materialize(join_back(rows, parts, keys, "inner"))
         dealt = dealt.withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}_parts"))
         dealt = dealt.withColumn(other, F.explode(F.expr(f"sequence(0L, {other}_parts - 1)")))
+        tile = F.xxhash64(*keys, "_left", "_right").alias("_tile")
         # Naming the number of tasks keeps Spark from merging tiles because their input is small.
-        return dealt.select(*rows.columns, F.xxhash64(*keys, "_left", "_right").alias("_tile")).repartition(tasks, "_tile")
+        return dealt.select(*rows.columns, tile).repartition(tasks, "_tile")
 
     lefts, rights = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
     release(parts)

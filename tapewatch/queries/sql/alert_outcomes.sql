@@ -1,6 +1,7 @@
 WITH alerts AS (
     SELECT risk_score,
-        (SELECT last(outcome ORDER BY decided_at, decision_id) FROM decisions d WHERE d.record_id = s.record_id) AS state,
+        (SELECT last(outcome ORDER BY decided_at, decision_id)
+            FROM decisions d WHERE d.record_id = s.record_id) AS state,
         unnest([if(rule_volume_spike, 'volume', NULL), if(rule_spoofing, 'spoofing', NULL),
             if(rule_price_deviation, 'price', NULL), if(rule_upstream_label, 'label', NULL), 'any']) AS rule_name
     FROM scored_feed s

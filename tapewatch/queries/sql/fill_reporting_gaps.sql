@@ -13,8 +13,10 @@ agreeing AS (
     WHERE side IS NOT DISTINCT FROM order_type
 )
 SELECT trade_id,
-    CASE WHEN reports IS NULL THEN 'unreported' WHEN fill_count IS NOT NULL THEN 'misreported' ELSE 'no_fill' END AS problem,
-    coalesce(fill_count, 0) AS fill_rows, coalesce(reports, 0) AS report_rows, first_event_id, record_id AS last_record_id
+    CASE WHEN reports IS NULL THEN 'unreported' WHEN fill_count IS NOT NULL THEN 'misreported'
+        ELSE 'no_fill' END AS problem,
+    coalesce(fill_count, 0) AS fill_rows, coalesce(reports, 0) AS report_rows,
+    first_event_id, record_id AS last_record_id
 FROM (SELECT trade_id, count(*) AS fill_count, min(event_id) AS first_event_id FROM fills GROUP BY trade_id)
 FULL JOIN last_reports USING (trade_id)
 WHERE trade_id NOT IN (FROM agreeing) AND (fill_count > 0 OR trade_date IN (SELECT happened_at::DATE FROM fills))

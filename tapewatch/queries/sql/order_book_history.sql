@@ -1,6 +1,6 @@
 WITH resting AS (
-    SELECT stock_symbol, side, price, quantity - filled_quantity AS shares, placed_at::DATE AS day, happened_at AS since,
-        lead(happened_at, 1, 'infinity') OVER (PARTITION BY order_id ORDER BY step) AS until
+    SELECT stock_symbol, side, price, quantity - filled_quantity AS shares, placed_at::DATE AS day,
+        happened_at AS since, lead(happened_at, 1, 'infinity') OVER (PARTITION BY order_id ORDER BY step) AS until
     FROM order_states
     QUALIFY status = 'OPEN'
 ),
@@ -26,4 +26,5 @@ quotes AS (
 )
 SELECT * EXCLUDE (quote)
 FROM quotes
-QUALIFY quote <> lag(quote, 1, [0, 0, 0, 0, 0, 0]) OVER (PARTITION BY stock_symbol, event_time::DATE ORDER BY event_time)
+QUALIFY quote <> lag(quote, 1, [0, 0, 0, 0, 0, 0])
+    OVER (PARTITION BY stock_symbol, event_time::DATE ORDER BY event_time)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.schema import MESSAGE_ID, MESSAGES, ddl
+from tapewatch.schema import MESSAGE_ID, MESSAGES
 from tapewatch.sources.inbox import Inbox
 
 DEFAULT_TOPIC = "trades"

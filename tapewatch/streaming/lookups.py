@@ -40,8 +40,9 @@ class FirstSeenTrades(Monitor):
     reads = CLEANING_FIELDS
 
     def __post_init__(self) -> None:
-        layout = {"trade_id": "string", "record_id": "bigint", "batch_id": "bigint", **trade_fields(*TRADE_TERMS)}
-        self._trades = EpochTable(self.spark, f"{self.folder}/first_seen_trades", {**layout, "bucket": "int"}, ["bucket"])
+        identity = {"trade_id": "string", "record_id": "bigint", "batch_id": "bigint"}
+        layout = {**identity, **trade_fields(*TRADE_TERMS), "bucket": "int"}
+        self._trades = EpochTable(self.spark, f"{self.folder}/first_seen_trades", layout, ["bucket"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return valid_trades(records)
@@ -49,7 +50,8 @@ class FirstSeenTrades(Monitor):
     def store(self, rows: DataFrame, epoch: Epoch) -> None:
         # An aggregate, so that the copies of one id collapse before the shuffle.
         firsts = rows.groupBy("trade_id").agg(F.min(F.struct("batch_id", "record_id", *TRADE_TERMS)).alias("first"))
-        firsts = materialize(firsts.selectExpr("trade_id", "first.*", f"pmod(hash(trade_id), {self.buckets}) AS bucket"))
+        bucket = f"pmod(xxhash64(trade_id), {self.buckets}) AS bucket"
+        firsts = materialize(firsts.selectExpr("trade_id", "first.*", bucket))
         unseen = firsts.join(_remembered(self._trades, firsts, ["trade_id"], epoch), "trade_id", "left_anti")
         self._trades.append(clustered_by(unseen, "bucket"), epoch)
 

@@ -154,7 +154,8 @@ def _order_events(random: Random, feed: list[dict]) -> list[dict]:
     endless = {**ORDINARY_TRADE, "stock_symbol": "HOT", "quantity": 400}
     events = [some_event(0, "NEW", 0, endless)]
     for _ in range(300):
-        events.append(some_event(0, "AMEND", random.randrange(200), {**endless, "price": random.choice(_USUAL["price"])}))
+        amended = {**endless, "price": random.choice(_USUAL["price"])}
+        events.append(some_event(0, "AMEND", random.randrange(200), amended))
         events.append(some_event(0, "FILL", random.randrange(200), {**endless, "quantity": random.randint(1, 2)}))
     for order_id in range(1, 400):
         placed = random.choice([0, 0, 0, 14 * 3_600 - 90]) + 30 * random.randrange(6)
@@ -172,6 +173,6 @@ def _decisions(random: Random, record_ids: list[int]) -> list[dict]:
     times = [None, *(moment(day * _DAY + shift) for day in range(-1, 9) for shift in (0, 1e-6))]
     reviewed = [*random.choices(record_ids, k=2_000), *[record_ids[3]] * 1_000, None, -1]
     return [
-        {"decision_id": number, "record_id": record, "outcome": random.choice(outcomes), "decided_at": random.choice(times)}
+        dict(zip(DECISIONS, (number, record, random.choice(outcomes), random.choice(times))))
         for number, record in zip(random.sample(range(10**9), len(reviewed)), reviewed)
     ]

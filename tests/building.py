@@ -69,7 +69,7 @@ def records(changes: Iterable[dict]) -> list[dict]:
 
 def order_events(*changes: dict) -> list[dict]:
     """Events of one ordinary order with the given changes, numbered from 0."""
-    ordinary = {"order_id": 1, "trader_id": "ANNA", "stock_symbol": "ACME", "side": "BUY", "quantity": 100, "price": 10.0}
+    ordinary = {**ORDINARY_TRADE, "order_id": 1, "side": "BUY", "trade_id": None}
     return [{**ordinary, "event_id": number, **change} for number, change in enumerate(changes)]
 
 

@@ -54,7 +54,9 @@ def test_the_field_profile_counts_null_odd_and_distinct_values(query):
     profile = query("feed_field_profile", *[{"trader_desk": d, "price": p} for d, p in zip(desks, prices)])
     counts = {name: tuple(rest) for name, *rest in values(profile, *profile.columns[1:])}
     assert len(counts) == 12
-    assert (counts["trader_desk"], counts["price"], counts["is_suspicious"]) == ((6, 1, 2, 4), (6, 1, 4, 3), (6, 0, 0, 1))
+    assert counts["trader_desk"] == (6, 1, 2, 4)
+    assert counts["price"] == (6, 1, 4, 3)
+    assert counts["is_suspicious"] == (6, 0, 0, 1)
 
 
 def test_repeated_ids_are_told_from_conflicting_versions(query):

@@ -47,7 +47,10 @@ def test_a_wash_leg_counts_once_and_on_its_own_day(query):
 def test_a_position_carries_over_days_and_may_be_short(query):
     trades = [sell(DAY, quantity=250, price=0.333), buy(0, batch_id=3), {"order_type": "HOLD"}]
     positions = query("net_positions", *trades)
-    assert values(positions, *positions.columns[2:]) == [(MONDAY, 100, 0, 1_000.0, 100), (TUESDAY, 0, 250, -83.25, -150)]
+    assert values(positions, *positions.columns[2:]) == [
+        (MONDAY, 100, 0, 1_000.0, 100),
+        (TUESDAY, 0, 250, -83.25, -150),
+    ]
 
 
 def test_shares_are_matched_first_in_first_out(query):

@@ -94,7 +94,9 @@ def test_layers_lie_within_a_minute_on_both_sides_of_the_fill(query):
     same_side = [event("NEW", 90, order_id=2), event("CANCEL", 110, order_id=2)]
     traded = [event("NEW", 0), event("FILL", 100), event("FILL", 100), event("FILL", 45)]
     found = query("layered_orders", events=order_events(*stack, *stack, *same_side, *traded))
-    assert values(found, *found.columns) == [(1, moment(100), "ANNA", "ACME", "BUY", 3, 2, 300, moment(40), moment(160))]
+    assert values(found, *found.columns) == [
+        (1, moment(100), "ANNA", "ACME", "BUY", 3, 2, 300, moment(40), moment(160))
+    ]
 
 
 def test_fills_are_held_against_the_last_report_of_their_id(query):

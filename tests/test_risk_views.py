@@ -44,7 +44,10 @@ def test_the_rollup_tells_a_null_desk_from_the_grand_total(query):
 
 def test_a_symbol_without_alerts_has_no_top_trader_share(query):
     report = query("symbol_risk_report", *ONE_HIGH_ALERT, LABELLED_BERT, LABELLED_BERT, {"stock_symbol": "calm"})
-    assert values(report, *report.columns) == [("ACME", 6, 0, 1, 1, 3, 3, 2, 2 / 3), ("CALM", 1, 0, 0, 0, 0, 0, 0, None)]
+    assert values(report, *report.columns) == [
+        ("ACME", 6, 0, 1, 1, 3, 3, 2, 2 / 3),
+        ("CALM", 1, 0, 0, 0, 0, 0, 0, None),
+    ]
 
 
 def test_a_watch_list_has_ten_places_and_ties_go_by_id(query):
@@ -100,7 +103,7 @@ def test_the_sweep_includes_trades_exactly_on_a_limit(query):
 
 def test_planted_spoofs_are_caught_by_size_and_planted_wash_trades_are_not(query):
     def drawing(lot: int) -> str:
-        return next(name for name in map(str, count()) if int(md5(f"42:{name}".encode()).hexdigest()[:8], 16) % 100 == lot)
+        return next(str(n) for n in count() if int(md5(f"42:{n}".encode()).hexdigest()[:8], 16) % 100 == lot)
 
     recall = query("injected_scenario_recall", *[{"trade_id": drawing(lot)} for lot in (89, 90, 95)])
     assert values(recall, *recall.columns) == [
@@ -142,6 +145,7 @@ def test_price_outliers_are_measured_against_medians(query):
 
 def test_a_ring_is_a_chain_of_traders_with_three_matches_each(query):
     deals = ["AB", "BA", "AB", "BC", "BC", "BC", "CD", "CD"]
-    legs = [(sell(1_000 * n, trader_id=one), buy(1_000 * n + 60, trader_id=other)) for n, (one, other) in enumerate(deals)]
-    rings = query("trader_rings", *[leg for deal in legs for leg in deal])
+    sells = [sell(1_000 * number, trader_id=deal[0]) for number, deal in enumerate(deals)]
+    buys = [buy(1_000 * number + 60, trader_id=deal[1]) for number, deal in enumerate(deals)]
+    rings = query("trader_rings", *sells, *buys)
     assert values(rings, *rings.columns) == [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1)]
