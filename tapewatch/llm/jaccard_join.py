@@ -14,10 +14,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.linking import as_ratio, compare_in_blocks, overlaps, reach_jaccard, shared_keys, with_clusters
+from tapewatch.llm.linking import (
+    as_ratio,
+    compare_in_blocks,
+    merged_blocks,
+    overlaps,
+    reach_jaccard,
+    shared_keys,
+    with_clusters,
+)
 from tapewatch.llm.ragged import Ragged, as_lists, ranges
 from tapewatch.llm.shingles import Words
-from tapewatch.llm.steps import map_texts, one_row_per_id, store, without_ids
+from tapewatch.llm.steps import join_by_id, map_texts, one_row_per_id, store, without_ids
 from tapewatch.sources.scratch import release
 
 # At most this many shingles are known to be frequent, in a table of `_FREQUENCY_CELLS` bytes.
@@ -98,9 +106,9 @@ def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, orders: int)
     classes = sizes.where("n_shingles > 0").groupBy("digest")
     classes = store(classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
-    labelled = classes.select("node", "copies", F.xxhash64("digest").alias("label"))
+    labelled = classes.selectExpr("node AS doc_id", "copies", "xxhash64(digest) AS label")
     promising = store(labelled.join(_sharing_enough(profiles), "label"), superseding=profiles)
-    promising = store(texts.withColumnRenamed("doc_id", "node").join(promising, "node"))
+    promising = store(join_by_id(texts, promising).withColumnRenamed("doc_id", "node"))
     members = store(promising.join(_blocks(promising, filters), "label"), superseding=promising)
     tallies = compare_in_blocks(members, filters.linked)
     release(members)
@@ -177,11 +185,9 @@ def _blocks(promising: DataFrame, filters: _PrefixFilters) -> DataFrame:
     blocks = leaders.where("ordering = 0").selectExpr("label", "leader AS block")
     meetings = blocks.join(leaders.where("ordering > 0"), "label")
     meetings = store(meetings.selectExpr("label", "block", "ordering", "xxhash64(block, ordering, leader) AS key"))
-    return (
+    return merged_blocks(
         shared_keys(meetings, "label")
         .groupBy("label", "block")
         .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(ordering)))) AS orders_met"))
         .where(F.col("orders_met") == filters.orders - 1)
-        .groupBy("label")
-        .agg(F.collect_list("block").alias("blocks"))
     )

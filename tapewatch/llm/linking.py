@@ -35,6 +35,24 @@ def shared_keys(entries: DataFrame, member: str) -> DataFrame:
     return join_back(entries, store(holders.where("leader < last").drop("last")), ["key"], "inner")
 
 
+def merged_blocks(memberships: DataFrame) -> DataFrame:
+    """The array of `blocks` of each `label`, from rows of label and block.
+
+    A crowd of near copies collides on many keys, and so fills several blocks with much the same members.
+    A block therefore joins the one that is the least for most of its members. That parts no pair, and
+    spares the crowd from being sent and compared once per block.
+    """
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("label").agg(F.collect_set("block").alias("blocks"))
+
+    placed = store(listed(memberships)).selectExpr("label", "array_min(blocks) AS least", "explode(blocks) AS block")
+    votes = placed.groupBy("block", "least").count()
+    moves = votes.groupBy("block").agg(F.expr("if(2 * max(count) > sum(count), max_by(least, count), block) AS target"))
+    moved = join_back(placed, store(moves.where("target <> block")), ["block"])
+    return listed(moved.withColumn("block", F.coalesce("target", "block")))
+
+
 def compare_in_blocks(members: DataFrame, linked: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
     """Compare every two `members` that share a block, once, and return the stored `TALLIES`.
 
