@@ -18,18 +18,22 @@ from tapewatch.llm.ragged import Ragged, starts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the tokens of this many words of up to this many characters, and then starts afresh.
-MAX_REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED_WORD = 40
+# A worker remembers words of up to `_LONGEST_REMEMBERED_WORD` bytes, with their tokens, in about this much memory.
+MEMORY_BYTES = 2**25
+_LONGEST_REMEMBERED_WORD = 48
+_MAX_MEMORY_CHUNKS = 128
+_MEMORY = pa.schema({"word": pa.string(), "packed": pa.binary()})
+# Cutting these off a word keeps it from being remembered once for each.
+_PUNCTUATION = ".,;:!?)#$%&*"
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer that tasks can use. Its results are those of ``encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never joins a word with the white space after it. For such a one, texts are
-    cut there and each worker encodes each distinct word once, which is many times faster and gives the
-    same tokens. Any other tokenizer is handed the texts in one piece.
+    A byte-level tokenizer never joins a word with the white space or punctuation after it. For such a one,
+    texts are cut there and each worker encodes each distinct word once, which is many times faster and
+    gives the same tokens. Any other tokenizer is handed the texts in one piece.
     """
 
     # The tokenizer and its memory of words. A worker keeps a broadcast value between its tasks.
@@ -73,6 +77,9 @@ class Encoder:
         ends_visible = (data > 0x20) & (data < 0x7F)
         ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         opens = ((data == ord(" ")) | (data == ord("\n"))) & np.roll(ends_visible, 1)
+        marks = np.flatnonzero(np.isin(np.arange(256), list(_PUNCTUATION.encode()))[data])
+        lowered = data[marks - 1] | 0x20
+        opens[marks] = (lowered >= ord("a")) & (lowered <= ord("z"))
         opens[text_bytes.starts[text_bytes.counts > 0]] = True
         starts = np.flatnonzero(opens)
         offsets = np.append(starts, len(data)).astype(np.int32)
@@ -83,22 +90,31 @@ class Encoder:
         """The `numbers` of each piece's encoding."""
         tokenizer, memories = self.shared.value
         tokenizer.encode_special_tokens = self.special_strings_as_text
-        memory = memories.setdefault(numbers.__name__, {})
-        if len(memory) > MAX_REMEMBERED_WORDS:
-            memory.clear()
-
-        def encode(piece: str) -> bytes:
-            packed = array("I", numbers(tokenizer.encode(piece, add_special_tokens=False))).tobytes()
-            if len(piece) <= _LONGEST_REMEMBERED_WORD:
-                memory[piece] = packed
-            return packed
-
-        coded = pieces.dictionary_encode()
-        distinct = [memory.get(piece) or encode(piece) for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
-        packed = Ragged.of_bytes(pa.array(distinct, pa.binary()).take(coded.indices))
+        memory = memories.get(numbers.__name__, _MEMORY.empty_table())
+        coded = pieces.cast(pa.string()).dictionary_encode()
+        known = memory.filter(pc.is_in(memory["word"], coded.dictionary))
+        unknown = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["word"])))
+        spellings = unknown.to_numpy(zero_copy_only=False)
+        encodings = (tokenizer.encode(spelling, add_special_tokens=False) for spelling in spellings)
+        learned = pa.table([unknown, [array("I", numbers(each)).tobytes() for each in encodings]], schema=_MEMORY)
+        memories[numbers.__name__] = _remember(memory, learned)
+
+        at_hand = pa.concat_tables([known, learned])
+        distinct = at_hand["packed"].take(pc.index_in(coded.dictionary, at_hand["word"])).combine_chunks()
+        packed = Ragged.of_bytes(distinct.take(coded.indices))
         return Ragged(packed.values.view(np.uint32), packed.counts // 4)
 
 
+def _remember(memory: pa.Table, learned: pa.Table) -> pa.Table:
+    """Add the short words among `learned`. Common words are met early, so a full memory forgets its later half."""
+    if memory.get_total_buffer_size() > MEMORY_BYTES:
+        memory = memory.take(np.arange(len(memory) // 2))
+    if memory["word"].num_chunks > _MAX_MEMORY_CHUNKS:
+        memory = memory.combine_chunks()
+    is_short = pc.less_equal(pc.binary_length(learned["word"]), _LONGEST_REMEMBERED_WORD)
+    return pa.concat_tables([memory, learned.filter(is_short)])
+
+
 def _ids(encoding: Encoding) -> Iterable[int]:
     return encoding.ids
 
@@ -117,7 +133,7 @@ def _splits_before_blanks(settings: dict) -> bool:
         plain.items() <= (settings["pre_tokenizer"] or {}).items()
         and not (settings["normalizer"] or settings["post_processor"] or settings["model"].get("dropout"))
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
             for token in settings["added_tokens"]
         )
     )

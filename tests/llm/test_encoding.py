@@ -1,4 +1,5 @@
 import os
+from random import Random
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -6,8 +7,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tapewatch.llm.encoding import Encoder
+from tests.llm.corpus import prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x7f\x85\u00a0\u2003\u2028\u3000aZ7.'éà漢\U0001f600", "  ", "'s", " the", "<|endoftext|>"]
+BLANKS = " \n\t\r\x0b\x1c\x7f\x85\u00a0\u2003\u2028\u3000"
+FRAGMENTS = [*BLANKS, *"aZ7.,!@['×éà漢\U0001f600", "  ", "'s", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6)
 
 
@@ -24,6 +27,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, tokenizer, t
         origin += len(text)
 
 
+def test_a_full_memory_forgets_words_but_changes_no_token(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr("tapewatch.llm.encoding.MEMORY_BYTES", 5000)
+    encoder = Encoder.load(spark)
+    for seed in [*range(20), 0]:
+        text = prose(Random(seed), 100)
+        assert encoder.ids(pa.array([text])).values.tolist() == tokenizer.encode(text).ids
+    [memory] = encoder.shared.value[1].values()
+    assert len(memory) < 400
+
+
 def test_other_tokenizers_get_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, texts = Encoder.load(spark, path), ["Two  Words\nand more", ""]
