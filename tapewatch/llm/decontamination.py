@@ -5,7 +5,7 @@ For each length that an item has, every window of that many words gets the SimHa
 (Norouzi, Punjani and Fleet, 2012), and each such candidate is verified on its weighted shingles.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -147,7 +147,7 @@ class _Search:
         self._item_ids = [item.item_id for item in items]
         words = Words.loose(pa.array([item.text for item in items], pa.string()))
         sets = words.sized_shingles(rules.shingle_words).as_sets()
-        self._sets = sets.rows()
+        self._weights = [dict(zip(row.tolist(), shingle_lengths(row).tolist())) for row in sets.rows()]
         self._present = np.zeros(_PRESENCE_CELLS, bool)
         self._present[sets.values & (_PRESENCE_CELLS - 1)] = True
         self._classes = []
@@ -155,15 +155,15 @@ class _Search:
             alike = np.flatnonzero(words.counts == length)
             starts = starts_of(words.counts)[alike]
             index = HammingIndex(simhashes(words.hashes, starts, starts + length), rules.radius)
-            least_hits = min(_fewest_to_reach(self._sets[item], rules.threshold) for item in alike)
+            least_hits = min(_fewest_to_reach(self._weights[item].values(), rules.threshold) for item in alike)
             self._classes.append(_SizeClass(length, alike, least_hits, index))
 
     def run(self, chunk: pa.RecordBatch) -> list:
         """The columns of `_MATCHES`."""
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for row, item, start, end, shingles in self._candidates(Words.loose(chunk["text"])):
-            similarity = weighted_jaccard(np.unique(shingles), self._sets[item])
-            if similarity >= self._rules.threshold and ((row, item) not in best or similarity > best[row, item][0]):
+            similarity = _verified_similarity(shingles, self._weights[item], self._rules.threshold)
+            if similarity and ((row, item) not in best or similarity > best[row, item][0]):
                 best[row, item] = similarity, start, end
         doc_ids = chunk["doc_id"].take(pa.array([row for row, _ in best], pa.int64()))
         windows = [[window[field] for window in best.values()] for field in range(3)]
@@ -182,22 +182,26 @@ class _Search:
                 rows, starts = (each[first : first + _WINDOWS_AT_ONCE] for each in (all_rows, all_starts))
                 ends = np.minimum(starts + size.words, words.counts[rows])
                 fingerprints = simhashes(words.hashes, first_words[rows] + starts, first_words[rows] + ends)
-                for window, item in zip(*size.index.search(fingerprints)):
-                    row, start = rows[window], starts[window]
-                    of_row = shingles.values[first_shingles[row] :][: shingles.counts[row]]
-                    yield row, size.items[item], start, ends[window], of_row[start : start + span]
+                near, items = size.index.search(fingerprints)
+                lows = first_shingles[rows] + starts
+                windows = np.column_stack([rows, starts, ends, lows, lows + np.minimum(span, shingles.counts[rows])])
+                for (row, start, end, low, high), item in zip(windows[near].tolist(), size.items[items].tolist()):
+                    yield row, item, start, end, shingles.values[low:high]
 
 
-def weighted_jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    """The similarity of two sets of sized shingles, each of which weighs its length."""
-    common = shingle_lengths(np.intersect1d(one, other, assume_unique=True)).sum()
-    return float(common / (shingle_lengths(one).sum() + shingle_lengths(other).sum() - common))
+def _verified_similarity(window: np.ndarray, item: dict[int, int], threshold: float) -> float | None:
+    """The weighted Jaccard similarity of a window's shingles and an item's, if it reaches `threshold`."""
+    common, whole = sum(map(item.get, item.keys() & window.tolist())), sum(item.values())
+    if common / whole < threshold:
+        return None
+    similarity = common / (whole + int(shingle_lengths(np.unique(window)).sum()) - common)
+    return similarity if similarity >= threshold else None
 
 
-def _fewest_to_reach(shingles: np.ndarray, threshold: float) -> int:
+def _fewest_to_reach(weights: Iterable[int], threshold: float) -> int:
     """How many of an item's heaviest shingles make up `threshold` of its weight."""
-    weights = np.cumsum(np.sort(shingle_lengths(shingles))[::-1])
-    return int(np.searchsorted(weights / weights[-1], threshold)) + 1
+    running = np.cumsum(sorted(weights, reverse=True))
+    return int(np.searchsorted(running / running[-1], threshold)) + 1
 
 
 def _windows_with_hits(shingles: Ragged, hits: Ragged, span: int, least: int) -> tuple[np.ndarray, np.ndarray]:
