@@ -8,6 +8,7 @@ pairs would.
 
 from collections.abc import Callable
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ TALLIES = "node bigint, links bigint, peer bigint"
 # A block is cut into parts of about this many rows or bytes of text, and a task compares two parts at a time.
 PART_ROWS = 512
 PART_BYTES = 2**22
-# Small blocks are handed over together, as many as fill this share of a part.
-_BUNDLE_SHARE = 0.25
+# Small blocks travel in bundles of the size of a part, and are compared about this many rows at a time.
+_ROWS_AT_ONCE = 128
 _MATRIX_COLUMNS = 4096
 
 
@@ -65,7 +66,7 @@ def compare_in_blocks(members: DataFrame, linked: Callable[[pa.Array, np.ndarray
     )
     load = F.greatest(F.octet_length("text") / PART_BYTES, F.lit(1 / PART_ROWS))
     loads = store(placed.groupBy("block").agg(F.sum(load).alias("load")))
-    bundles = int((loads.agg(F.sum("load")).first()[0] or 0) / _BUNDLE_SHARE) + 1
+    bundles = int(loads.agg(F.sum("load")).first()[0] or 0) + 1
     tiles = (
         join_back(placed, loads, ["block"], "inner")
         .withColumn("part", F.expr("pmod(xxhash64(node), ceil(load))"))
@@ -78,15 +79,21 @@ def compare_in_blocks(members: DataFrame, linked: Callable[[pa.Array, np.ndarray
     )
     schema = arrow_schema(TALLIES)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        block, part, facing = (tile[name].to_numpy() for name in ("block", "part", "facing"))
+    def tally_of(rows: pa.Table) -> pa.RecordBatch:
+        block, part, facing = (rows[name].to_numpy() for name in ("block", "part", "facing"))
         faces = part[:, None] == facing
         # A pair that shares several blocks belongs to the least of them.
-        met_before = overlaps(Ragged.of_lists(tile["earlier"].combine_chunks())) > 0
+        met_before = overlaps(Ragged.of_lists(rows["earlier"].combine_chunks())) > 0
         candidates = np.triu((block[:, None] == block) & faces & faces.T & ~met_before, 1)
-        tally = Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-        tally.add(*np.nonzero(linked(tile["text"].combine_chunks(), candidates)))
-        return pa.Table.from_batches([as_batch(tally.columns(), schema)])
+        tally = Tally(rows["node"].to_numpy(), rows["copies"].to_numpy())
+        tally.add(*np.nonzero(linked(rows["text"].combine_chunks(), candidates)))
+        return as_batch(tally.columns(), schema)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        _, block_starts = np.unique(tile["block"].to_numpy(), return_index=True)
+        cuts = block_starts[np.diff(block_starts // _ROWS_AT_ONCE, prepend=-1) > 0].tolist()
+        return pa.Table.from_batches([tally_of(tile[first:end]) for first, end in pairwise([*cuts, len(tile)])])
 
     return store(tiles.groupBy("tile").applyInArrow(compare, TALLIES))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.evaluation import once_per_row
-from tapewatch.llm.linking import as_ratio, compare_in_blocks, reach_jaccard, shared_keys
+from tapewatch.llm.linking import as_ratio, compare_in_blocks, merged_blocks, reach_jaccard, shared_keys
 from tapewatch.llm.ragged import Ragged, as_lists, list_lengths, ranges, starts_of
 from tapewatch.llm.shingles import MULTIPLIER, Words
 from tapewatch.llm.steps import join_by_id, map_texts, one_row_per_id, store
@@ -155,7 +155,7 @@ def _paragraph_clusters(
 ) -> DataFrame:
     """The `component` of each paragraph `label` that is similar to another."""
     colliding = shared_keys(bands.select("label", F.explode("keys").alias("key")), "label")
-    blocks = colliding.groupBy("label").agg(F.collect_set("leader").alias("blocks"))
+    blocks = merged_blocks(colliding.withColumnRenamed("leader", "block"))
     places = paragraphs.groupBy("label").agg(F.expr("min(struct(doc_id, line)) AS place"))
     wanted = places.join(blocks, "label").groupBy("place.doc_id")
     wanted = store(wanted.agg(F.expr("collect_list(struct(place.line, label, blocks)) AS wanted")))
