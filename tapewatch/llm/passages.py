@@ -3,7 +3,8 @@
 Paragraphs are matched by MinHash banding, verified on their exact Jaccard similarity, and clustered.
 A passage pasted into the middle of a paragraph, or spread over short ones, makes no similar
 paragraphs. Such copies are found by windows of words that the content itself chooses (winnowing:
-Schleimer, Wilkerson and Aiken, 2003).
+Schleimer, Wilkerson and Aiken, 2003). Only around the ends of a copy is every run of words compared,
+which finds its first and last word.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.evaluation import once_per_row
@@ -80,13 +81,22 @@ class PassageRules:
     passage_words: int = 50
     window_words: int = 32
 
+    def __post_init__(self) -> None:
+        if not 0 < self.window_words <= self.passage_words:
+            raise ValueError(f"a window of {self.window_words} words does not fit a passage of {self.passage_words}")
+
+    @property
+    def margin(self) -> int:
+        """How many words a passage can reach beyond its chosen window."""
+        return self.passage_words - self.window_words
+
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut out of each document the passages that an earlier one, or an earlier paragraph of its own, holds.
 
     Of each cluster of similar paragraphs the first by doc_id and position stays, and a shared window
-    stays in the least document that has it. Windows cover a copied passage without gaps, but may
-    leave up to ``passage_words - window_words`` words at either end.
+    stays in the least document that has it. Every run of `passage_words` words or more that an earlier
+    document holds is cut from its first word to its last.
 
     Returns per document its `doc_id`, the remaining `text`, the `n_words` it had, its
     `repeated_words` (kept first occurrences included), its `removed_words`, and the `removed` spans
@@ -104,11 +114,13 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     paragraphs = signatures.select("doc_id", F.inline("paragraphs"))
     clusters = _paragraph_clusters(texts, paragraphs, signatures.select(F.inline("bands")), rules, threshold)
-    windows = shared_keys(signatures.select("doc_id", F.inline("windows")), "doc_id").selectExpr(
-        "doc_id", "start", f"start + {rules.window_words} AS end", "doc_id <> leader AS goes"
-    )
-    repeats = _repeated_paragraphs(paragraphs, clusters).unionByName(windows).groupBy("doc_id")
-    repeats = store(repeats.agg(F.expr("collect_list(struct(start, end, goes)) AS repeats")), superseding=signatures)
+    similar = _repeated_paragraphs(paragraphs, clusters)
+    windows = store(shared_keys(signatures.select("doc_id", F.inline("windows")), "doc_id"), superseding=signatures)
+    runs = store(_runs_around_ends(texts, windows, rules))
+    copied = _spans(windows, rules.window_words).unionByName(_spans(shared_keys(runs, "doc_id"), rules.passage_words))
+    repeats = similar.unionByName(copied).groupBy("doc_id")
+    repeats = store(repeats.agg(F.expr("collect_list(struct(start, end, goes)) AS repeats")))
+    release(windows, runs)
     marked = texts.withColumn("is_null", F.isnull("text")).join(repeats, "doc_id", "left")
     return map_texts(marked, _cut, _RESULT)
 
@@ -141,7 +153,7 @@ def _sign(chunk: pa.RecordBatch, rules: PassageRules, banding: Banding) -> list:
 def _winnow(words: Words, rules: PassageRules) -> pa.Array:
     """Per document, the windows that have the least hash within some run of `passage_words` words."""
     windows = words.shingles(rules.window_words)
-    choices = rules.passage_words - rules.window_words + 1
+    choices = rules.margin + 1
     runs = ranges(windows.starts, np.maximum(words.counts - rules.passage_words + 1, 0))
     chosen = runs + sliding_window_view(windows.values, choices).argmin(axis=1)[runs] if len(runs) else runs
     chosen = chosen[np.diff(chosen, prepend=-1) > 0]
@@ -150,6 +162,42 @@ def _winnow(words: Words, rules: PassageRules) -> pa.Array:
     return as_lists(_structs(key=windows.values[chosen].view(np.int64), start=starts), counts)
 
 
+def _runs_around_ends(texts: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """The `key` and `start` of each run of `passage_words` around the shared `windows` near the end of a cut.
+
+    A copied word that no window covers lies within `margin` of one that the earlier document chose too.
+    So all holders of such a window list the runs around it, and the inside of a copy costs nothing more.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+
+    def is_last_on(side: int) -> Column:
+        distance = F.abs(F.lead("start", side).over(in_order) - F.col("start"))
+        return F.coalesce(distance > rules.window_words, F.lit(True))
+
+    going = windows.where("doc_id <> leader").withColumns({"opens": is_last_on(-1), "closes": is_last_on(1)})
+    near_opening = F.bool_or("opens").over(in_order.rangeBetween(-rules.margin, 0))
+    near_closing = F.bool_or("closes").over(in_order.rangeBetween(0, rules.margin))
+    outer = store(going.withColumn("is_outer", near_opening | near_closing).where("is_outer").select("key").distinct())
+    holders = join_back(windows, outer, ["key"], "left_semi").groupBy("doc_id")
+    holders = store(holders.agg(F.collect_list("start").alias("window_starts")), superseding=outer)
+
+    def runs_around(chunk: pa.RecordBatch) -> list:
+        runs = Words.exact(chunk["text"]).shingles(rules.passage_words)
+        chosen = Ragged.of_lists(chunk["window_starts"])
+        first = np.maximum(chosen.values - rules.margin, 0)
+        last = np.minimum(chosen.values, runs.counts[chosen.owners] - 1)
+        around = np.unique(ranges(runs.starts[chosen.owners] + first, last - first + 1))
+        owners = runs.owners[around]
+        return [chunk["doc_id"].take(owners), runs.values[around].view(np.int64), around - runs.starts[owners]]
+
+    return map_texts(join_by_id(texts, holders), runs_around, "doc_id bigint, key bigint, start int")
+
+
+def _spans(shared: DataFrame, words: int) -> DataFrame:
+    """Where each of the `shared` runs of so many `words` lies, and whether it `goes` for an earlier holder."""
+    return shared.selectExpr("doc_id", "start", f"start + {words} AS end", "doc_id <> leader AS goes")
+
+
 def _paragraph_clusters(
     texts: DataFrame, paragraphs: DataFrame, bands: DataFrame, rules: PassageRules, threshold: Fraction
 ) -> DataFrame:

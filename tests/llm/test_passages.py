@@ -38,16 +38,46 @@ def test_passages_inside_paragraphs_are_cut_and_clean_texts_stay_as_they_are(spa
     rows = rows_of(remove_repeated_passages(documents(spark, texts, [(0, texts[0]), (None, passage)])))
 
     assert [row["n_words"] for row in rows] == [len(words_of(text)) for text in texts]
-    assert [32 <= row["repeated_words"] <= 51 for row in rows] == [text in hosts for text in texts]
+    assert [row["repeated_words"] for row in rows] == [51 if text in hosts else 0 for text in texts]
     assert [row["text"] for row in rows if not row["removed_words"]] == [hosts[0], *clean]
     for text, row in zip(hosts[1:], rows[1:]):
         [span] = row["removed"]
         cut = words_of(text[span["start"] : span["end"]])
         assert row["text"] == text[: span["start"]] + text[span["end"] :]
-        assert " ".join(cut) in passage
+        assert " ".join(cut) == passage
         assert len(cut) == row["removed_words"]
 
 
+@pytest.mark.parametrize(("passage_words", "window_words"), [(50, 32), (12, 3)])
+def test_overlapping_excerpts_are_cut_to_their_last_word(spark, large_table_plans, passage_words, window_words):
+    random = Random(5)
+    source = prose(random, 20 * passage_words).split()
+
+    def excerpt() -> str:
+        start, length = random.randrange(len(source)), random.randint(window_words, 2 * passage_words)
+        return " ".join([*source[start : start + length], prose(random, random.choice([0, 1, 40]))])
+
+    texts = [" ".join(excerpt() for _ in range(random.randint(1, 3))) for _ in range(40)]
+    rules = PassageRules(min_paragraph_words=10**6, passage_words=passage_words, window_words=window_words)
+    rows = rows_of(remove_repeated_passages(documents(spark, texts), rules))
+
+    def copied(number: int, size: int) -> set[int]:
+        earlier = set().union(*(shingles_of(words_of(text), size) for text in texts[:number]))
+        words = words_of(texts[number])
+        starts = [start for start in range(len(words) - size + 1) if tuple(words[start : start + size]) in earlier]
+        return {place for start in starts for place in range(start, start + size)}
+
+    assert sum(bool(copied(number, passage_words)) for number in range(len(texts))) > 10
+    for number, (text, row) in enumerate(zip(texts, rows)):
+        spans = [range(*(len(words_of(text[: span[end]])) for end in ("start", "end"))) for span in row["removed"]]
+        assert copied(number, passage_words) <= set().union(*spans) <= copied(number, window_words)
+
+
+def test_a_window_must_fit_in_a_passage():
+    with pytest.raises(ValueError, match="does not fit"):
+        PassageRules(passage_words=20, window_words=21)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
     assert [row["text"] for row in rows_of(remove_repeated_passages(documents(spark, texts)))] == texts
