@@ -1,6 +1,6 @@
 """Other yardsticks than the batch mean, each of which closes one of its blind spots."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import change_pct
@@ -150,7 +150,8 @@ def unmasked_volume_spikes(trades: DataFrame, ratio: float = DEFAULT_THRESHOLDS.
 
     Spikes leave from the top, so every mean along the way is that of all sizes up to some size, and
     a running sum gives them all at once. Only a size that is a spike against its own such mean can
-    ever be marked. One walk down those few distinct sizes replays all passes, however many.
+    ever be marked. One walk down those few distinct sizes replays all passes, however many. A trader
+    with just one such size needs no walk: it is found in the first pass if it is the largest.
     """
     group = ["batch_id", "trader_id"]
 
@@ -176,14 +177,19 @@ def unmasked_volume_spikes(trades: DataFrame, ratio: float = DEFAULT_THRESHOLDS.
         "group_size - smaller - count AS larger",
         "count",
     ).where(F.expr("quantity / mean_up_to") >= ratio)
-    spikes = fold_in_order(
-        candidates,
+    candidates = materialize(candidates.withColumn("is_alone", F.count("*").over(Window.partitionBy(*group)) == 1))
+    settled = candidates.where("is_alone AND larger = 0").selectExpr(
+        *group, "quantity", "1 AS found_in_round", "mean_up_to AS baseline_quantity"
+    )
+    walked = fold_in_order(
+        candidates.where("NOT is_alone"),
         keys=group,
         order=["larger"],
         inputs=["quantity", "mean_up_to", "larger", "count"],
         state_schema="found_in_round int, baseline_quantity double, marked bigint",
         step=descend,
-    ).where("marked IS NOT NULL")
+    )
+    spikes = settled.union(walked.where("marked IS NOT NULL").select(*settled.columns))
     return join_back(trades, spikes, [*group, "quantity"], "inner").select(
         "record_id", *group, "quantity", "found_in_round", "baseline_quantity"
     )

@@ -5,7 +5,7 @@ All functions take timed trades. `within` is in microseconds and includes its li
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.measures import side_sign
@@ -51,6 +51,7 @@ def wash_one_to_one(timed: DataFrame, within: int = WASH_WINDOW) -> DataFrame:
     reach: `expired` are too old and `opened` are not too new. If `used` sells were taken or passed
     over by earlier buys, this one takes number ``max(used, expired) + 1``, provided it has opened.
     That makes `used` a bounded counter, so even one endless run of trades is paired in parallel.
+    Most buys have no rival for any sell in their reach, and take the oldest without a counter.
     """
     # At equal times a sell opens before the buys look, and expires after.
     opens, looks, expires = 0, 1, 2
@@ -74,8 +75,15 @@ def wash_one_to_one(timed: DataFrame, within: int = WASH_WINDOW) -> DataFrame:
         )
     )
 
-    buys_in_order = Timeline.of(legs.where(f"order_type = '{BUY}'"), OWN_LOT, TRADE_ORDER)
-    buys = with_bounded_counter(buys_in_order, "oldest_open", "opened", "used").where("used < opened")
+    def rivalry(in_order: WindowSpec) -> dict[str, Column]:
+        with_earlier = F.lag("opened").over(in_order) >= F.col("oldest_open")
+        with_later = F.lead("oldest_open").over(in_order) <= F.col("opened")
+        return {"has_rival": (with_earlier | with_later).eqNullSafe(True)}
+
+    all_buys = Timeline.of(legs.where(f"order_type = '{BUY}'"), OWN_LOT, TRADE_ORDER).neighbours(rivalry, 1, 1)
+    rivals = all_buys.transform(lambda rows: rows.where("has_rival"))
+    served = with_bounded_counter(rivals, "oldest_open", "opened", "used").where("used < opened")
+    buys = served.unionByName(all_buys.rows.where("NOT has_rival").withColumn("used", F.lit(0)))
     takers = _legs(buys, BUY, "greatest(used + 1, oldest_open) AS sell_number")
     sells = _legs(legs, SELL, "oldest_open AS sell_number")
     return _with_gap(takers.join(sells, [*OWN_LOT, "sell_number"])).select(*WASH_PAIR_COLUMNS)
