@@ -8,6 +8,7 @@ from tapewatch.functions.times import MINUTE
 from tapewatch.operators.cleaning import TRADE_ORDER, timed_trades
 from tapewatch.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, score_trades
 from tapewatch.operators.spoofing import TRADER_IN_SYMBOL
+from tapewatch.plans.joins import join_back
 from tapewatch.plans.ranks import top_per_group
 from tapewatch.plans.sessions import merge_spans
 from tapewatch.plans.timeline import Timeline
@@ -46,7 +47,10 @@ def alert_evidence(
     min_score: int = TRADE_LEVELS["HIGH"],
     context: int = 5,
 ) -> DataFrame:
-    """Each high-risk trade with the trader's `context` trades before and after it in that symbol."""
+    """Each high-risk trade with the trader's `context` trades before and after it in that symbol.
+
+    Such trades are rare, so only the traders and symbols that have one are shuffled and sorted.
+    """
     details = F.struct("record_id", "trade_id", "trade_timestamp", "order_type", "quantity", "price")
 
     def surrounding_trades(in_order: WindowSpec) -> dict[str, Column]:
@@ -55,11 +59,14 @@ def alert_evidence(
 
         return {"trades_before": at(range(-context, 0)), "trades_after": at(range(1, context + 1))}
 
-    scored = timed_trades(score_trades(trades, thresholds)).withColumn("_details", details)
-    timeline = Timeline.of(scored, TRADER_IN_SYMBOL, TRADE_ORDER, like=timed_trades(trades))
+    alerts = score_trades(trades, thresholds).where(F.col("risk_score") >= min_score)
+    alerts = materialize(alerts.select("record_id", *TRADER_IN_SYMBOL, "risk_score"))
+    involved = join_back(trades, alerts.select(*TRADER_IN_SYMBOL).distinct(), TRADER_IN_SYMBOL, "left_semi")
+    detailed = timed_trades(involved).withColumn("_details", details)
+    timeline = Timeline.of(detailed, TRADER_IN_SYMBOL, TRADE_ORDER, like=timed_trades(trades))
     return (
         timeline.neighbours(surrounding_trades, before=context, after=context)
-        .rows.where(F.col("risk_score") >= min_score)
+        .rows.join(alerts.drop(*TRADER_IN_SYMBOL), "record_id")
         .select("_details.*", *TRADER_IN_SYMBOL, "risk_score", "trades_before", "trades_after")
     )
 
