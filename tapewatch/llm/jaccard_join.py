@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.llm.linking import (
+    Linked,
     as_ratio,
     compare_in_blocks,
+    connect_in_blocks,
     merged_blocks,
     overlaps,
     reach_jaccard,
@@ -26,6 +28,7 @@ from tapewatch.llm.linking import (
 from tapewatch.llm.ragged import Ragged, as_lists, ranges
 from tapewatch.llm.shingles import Words
 from tapewatch.llm.steps import join_by_id, map_texts, one_row_per_id, store, without_ids
+from tapewatch.plans.joins import join_back
 from tapewatch.sources.scratch import release
 
 # At most this many shingles are known to be frequent, in a table of `_FREQUENCY_CELLS` bytes.
@@ -45,13 +48,34 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     is left out, rows that repeat one count once, and columns besides doc_id and text are ignored.
     No rows give no rows. The number of `orders` changes the work, never the result.
     """
-    return _join(one_row_per_id(docs), shingle_words, as_ratio(threshold), orders)
+    found = _find_candidates(one_row_per_id(docs), shingle_words, as_ratio(threshold), orders)
+    tallies = compare_in_blocks(found.members, found.linked)
+    release(found.members)
+    return with_clusters(found.sizes, "doc_id", found.classes, tallies)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
-    """Keep, with all its columns, the document with the least doc_id in each component of `jaccard_join`."""
+    """Keep, with all its columns, the document with the least doc_id in each component of `jaccard_join`.
+
+    Links are not counted here, so near copies that are already known to belong together are not compared.
+    """
     docs = one_row_per_id(docs)
-    return without_ids(docs, _join(docs, shingle_words, as_ratio(threshold), orders).where("doc_id <> component_id"))
+    found = _find_candidates(docs, shingle_words, as_ratio(threshold), orders)
+    components = connect_in_blocks(found.members, found.linked)
+    release(found.members)
+    repeated = found.classes.join(components, "node", "left").where("copies > 1 OR component <> node")
+    keepers = store(repeated.selectExpr("digest", "coalesce(component, node) AS keeper"))
+    return without_ids(docs, join_back(found.sizes, keepers, ["digest"], "inner").where("doc_id <> keeper"))
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """The `sizes` and digests of all sets, the `classes` of equal ones, and the `members` of blocks to verify."""
+
+    sizes: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    linked: Linked
 
 
 @dataclass(frozen=True)
@@ -96,7 +120,7 @@ class _PrefixFilters:
         return reach_jaccard(sets, candidates, self.threshold)
 
 
-def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, orders: int) -> DataFrame:
+def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction, orders: int) -> _Candidates:
     if not 2 <= orders < 64:
         raise ValueError(f"the number of orders must lie between 2 and 63, unlike {orders}")
     texts = docs.select("doc_id", "text")
@@ -110,9 +134,7 @@ def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, orders: int)
     promising = store(labelled.join(_sharing_enough(profiles), "label"), superseding=profiles)
     promising = store(join_by_id(texts, promising).withColumnRenamed("doc_id", "node"))
     members = store(promising.join(_blocks(promising, filters), "label"), superseding=promising)
-    tallies = compare_in_blocks(members, filters.linked)
-    release(members)
-    return with_clusters(sizes, "doc_id", classes, tallies)
+    return _Candidates(sizes, classes, members, filters.linked)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

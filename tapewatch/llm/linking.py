@@ -28,6 +28,16 @@ PART_BYTES = 2**22
 # Small blocks travel in bundles of the size of a part, and are compared about this many rows at a time.
 _ROWS_AT_ONCE = 128
 _MATRIX_COLUMNS = 4096
+# A block of more parts than this is a crowd.
+_CROWD_PARTS = 3
+
+_EVERY_PART = "sequence(0L, ceil(load) - 1)"
+# A part, its parent and its children in a tree over all parts of the block, 32 children to a parent.
+_RELATED_PARTS = """filter(
+    array_union(array(part, (part - 1) div 32), sequence(32 * part + 1, 32 * part + 32)), other -> other < load)"""
+
+# Narrows a matrix of flags for pairs of texts down to the links.
+type Linked = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 
 def shared_keys(entries: DataFrame, member: str) -> DataFrame:
@@ -54,28 +64,77 @@ def merged_blocks(memberships: DataFrame) -> DataFrame:
     return listed(moved.withColumn("block", F.coalesce("target", "block")))
 
 
-def compare_in_blocks(members: DataFrame, linked: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
+def compare_in_blocks(members: DataFrame, linked: Linked) -> DataFrame:
     """Compare every two `members` that share a block, once, and return the stored `TALLIES`.
 
     A member has a unique `node`, the number of `copies` it stands for, a `text` and an array of
-    `blocks`. ``linked(texts, candidates)`` narrows a matrix of flags for pairs down to the links.
-    The parts of a large block meet two by two in different tasks, so no task holds a whole block.
+    `blocks`. The parts of a large block meet two by two in different tasks, so no task holds a whole block.
     """
+    dealt, _ = _dealt_into_parts(members)
+    return _compare_parts(dealt, _EVERY_PART, linked)
+
+
+def connect_in_blocks(members: DataFrame, linked: Linked) -> DataFrame:
+    """The `component` of each linked `node`, exactly as the tallies of `compare_in_blocks` would give it.
+
+    Two rows that are known to be connected need no comparison. So the parts of a crowd first meet only
+    along a tree, which joins near copies into one core. Then the rows outside that core meet all the
+    others. A crowd of near copies so costs in proportion to its size, and not to the square of it.
+    """
+    dealt, largest = _dealt_into_parts(members)
+    tallies = _compare_parts(dealt, f"if(load > {_CROWD_PARTS}, {_RELATED_PARTS}, {_EVERY_PART})", linked)
+    components = connected_components(tallies)
+    if largest <= _CROWD_PARTS:
+        return components
+    crowds = dealt.where(f"load > {_CROWD_PARTS}").drop("part")
+    seats = _seats_around_cores(crowds, components)
+    if seats.isEmpty():
+        return components
+    further = _compare_parts(crowds.join(seats, ["node", "block"]), "sequence(0L, parts_to_meet - 1)", linked)
+    return connected_components(tallies.unionByName(further))
+
+
+def _dealt_into_parts(members: DataFrame) -> tuple[DataFrame, float]:
+    """A row for each member and `block`, with its `part` and the block's `load` in parts; and the largest load."""
     placed = members.select(
         "node", "copies", readable("text").alias("text"), "blocks", F.explode("blocks").alias("block")
+    ).withColumn("weight", F.greatest(F.octet_length("text") / PART_BYTES, F.lit(1 / PART_ROWS)))
+    loads = store(placed.groupBy("block").agg(F.sum("weight").alias("load")))
+    total, largest = (load or 0 for load in loads.agg(F.sum("load"), F.max("load")).first())
+    dealt = join_back(placed, loads, ["block"], "inner").selectExpr(
+        "*", "pmod(xxhash64(node), ceil(load)) AS part", f"pmod(block, {int(total) + 1}) AS bundle"
+    )
+    return dealt, largest
+
+
+def _seats_around_cores(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal anew each crowd that is not yet one component: first the outer rows, and then its largest, the core.
+
+    Returns each `node` and `block` with its `part` and its `parts_to_meet`: all, or for the core the outer ones.
+    """
+    places = crowds.select("node", "block", "weight").join(components, "node", "left")
+    places = store(places.withColumn("component", F.coalesce("component", "node")))
+    sizes = places.groupBy("block", "component").agg(F.sum("weight").alias("load"))
+    cores = sizes.groupBy("block").agg(
+        F.expr("max_by(component, load) AS core"),
+        F.expr("ceil(max(load)) AS core_parts"),
+        F.expr("ceil(sum(load) - max(load)) AS outer_parts"),
     )
-    load = F.greatest(F.octet_length("text") / PART_BYTES, F.lit(1 / PART_ROWS))
-    loads = store(placed.groupBy("block").agg(F.sum(load).alias("load")))
-    bundles = int(loads.agg(F.sum("load")).first()[0] or 0) + 1
-    tiles = (
-        join_back(placed, loads, ["block"], "inner")
-        .withColumn("part", F.expr("pmod(xxhash64(node), ceil(load))"))
-        .withColumn("facing", F.explode(F.expr("sequence(0L, ceil(load) - 1)")))
-        .selectExpr(
-            f"if(load > 1, xxhash64(block, least(part, facing), greatest(part, facing)), pmod(block, {bundles})) tile",
-            "filter(blocks, other -> other < block) AS earlier",
-            *("node", "copies", "text", "block", "part", "facing"),
-        )
+    seats = join_back(places, store(cores.where("outer_parts > 0")), ["block"], "inner").selectExpr(
+        "node",
+        "block",
+        "if(component = core, outer_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), outer_parts)) part",
+        "outer_parts + if(component = core, 0, core_parts) AS parts_to_meet",
+    )
+    return store(seats, superseding=places)
+
+
+def _compare_parts(dealt: DataFrame, faced_parts: str, linked: Linked) -> DataFrame:
+    """The stored `TALLIES` of each part against its `faced_parts`, a SQL array. Parts must face each other."""
+    tiles = dealt.withColumn("facing", F.explode(F.expr(faced_parts))).selectExpr(
+        "if(load > 1, xxhash64(block, least(part, facing), greatest(part, facing)), bundle) AS tile",
+        "filter(blocks, other -> other < block) AS earlier",
+        *("node", "copies", "text", "block", "part", "facing"),
     )
     schema = arrow_schema(TALLIES)
 

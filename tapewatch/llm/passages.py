@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.evaluation import once_per_row
-from tapewatch.llm.linking import as_ratio, compare_in_blocks, merged_blocks, reach_jaccard, shared_keys
+from tapewatch.llm.linking import as_ratio, connect_in_blocks, merged_blocks, reach_jaccard, shared_keys
 from tapewatch.llm.ragged import Ragged, as_lists, list_lengths, ranges, starts_of
 from tapewatch.llm.shingles import MULTIPLIER, Words
 from tapewatch.llm.steps import join_by_id, map_texts, one_row_per_id, store
-from tapewatch.plans.graphs import connected_components
 from tapewatch.plans.joins import join_back
 from tapewatch.sources.scratch import release
 
@@ -214,9 +213,9 @@ def _paragraph_clusters(
     def linked(lines: pa.Array, candidates: np.ndarray) -> np.ndarray:
         return reach_jaccard(Words.exact(lines).shingles(rules.shingle_words).as_sets(), candidates, threshold)
 
-    tallies = compare_in_blocks(members, linked)
+    components = connect_in_blocks(members, linked)
     release(members)
-    return connected_components(tallies).withColumnRenamed("node", "label")
+    return components.withColumnRenamed("node", "label")
 
 
 def _repeated_paragraphs(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -52,6 +52,14 @@ def test_links_and_components_are_those_of_all_pairs(spark, tiny_parts, large_ta
     assert values(joined, "doc_id", "n_shingles", "n_links", "component_id") == expected
 
 
+def test_the_documents_that_stay_are_the_first_of_each_component_of_all_pairs(spark, tiny_parts):
+    texts = awkward_texts()
+    sets = {number: shingles_of(words_of(text), 5) for number, text in enumerate(texts)}
+    clusters = clusters_of(sets, lambda one, other: 5 * len(one & other) >= 4 * len(one | other) > 0)
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert values(kept, "doc_id") == sorted({least for _, least in clusters.values()})
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     words = invented_words(Random(2), 14)
     whole, on_the_limit, below_it = (" ".join(words[:length]) for length in (14, 12, 10))
