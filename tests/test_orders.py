@@ -30,6 +30,17 @@ def test_an_order_ends_at_a_cancel_or_when_nothing_is_left_to_fill(query):
     ]
 
 
+def test_applied_messages_are_held_against_the_fills_of_their_own_day(query):
+    amends = [event("AMEND", second, quantity=100 + second) for second in range(1, 10)]
+    next_day = [event("FILL", DAY, quantity=5), event("FILL", DAY + 1, quantity=4), event("CANCEL", DAY + 2)]
+    log = [event("NEW", 0), event("NEW", 0), *amends, *next_day, event("CANCEL", DAY + 3)]
+    ratios = query("order_to_trade_ratios", events=order_events(*log))
+    assert values(ratios, *ratios.columns[2:]) == [
+        (moment(0).date(), 1, 9, 0, 0, 0, 10.0, True),
+        (moment(DAY).date(), 0, 0, 1, 2, 100, 0.5, False),
+    ]
+
+
 def test_every_event_that_is_not_applied_has_a_reason(spark):
     log = [
         (event("NEW", 1), None),
