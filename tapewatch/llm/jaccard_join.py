@@ -2,7 +2,8 @@
 
 Under any order of all shingles, two similar sets share one among the first few of each, their
 *prefixes*. Here that must hold under several different orders at once (Rong and others, 2013), which
-unrelated documents almost never manage, and only then are two sets compared in full.
+unrelated documents almost never manage, and only then are two sets compared in full. Where thousands of
+near copies are candidates of each other, `tapewatch.llm.cliques` verifies them together.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.llm.cliques import jaccard_cliques
 from tapewatch.llm.linking import (
+    FindCliques,
     Linked,
     as_ratio,
     compare_in_blocks,
@@ -49,7 +52,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     No rows give no rows. The number of `orders` changes the work, never the result.
     """
     found = _find_candidates(one_row_per_id(docs), shingle_words, as_ratio(threshold), orders)
-    tallies = compare_in_blocks(found.members, found.linked)
+    tallies = compare_in_blocks(found.members, found.linked, found.find_cliques)
     release(found.members)
     return with_clusters(found.sizes, "doc_id", found.classes, tallies)
 
@@ -76,6 +79,7 @@ class _Candidates:
     classes: DataFrame
     members: DataFrame
     linked: Linked
+    find_cliques: FindCliques
 
 
 @dataclass(frozen=True)
@@ -119,6 +123,9 @@ class _PrefixFilters:
             candidates &= overlaps(self.prefixes(sets, order)) > 0
         return reach_jaccard(sets, candidates, self.threshold)
 
+    def find_cliques(self, crowds: DataFrame) -> DataFrame:
+        return jaccard_cliques(crowds, self.sets, self.threshold)
+
 
 def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction, orders: int) -> _Candidates:
     if not 2 <= orders < 64:
@@ -134,7 +141,7 @@ def _find_candidates(docs: DataFrame, shingle_words: int, threshold: Fraction, o
     promising = store(labelled.join(_sharing_enough(profiles), "label"), superseding=profiles)
     promising = store(join_by_id(texts, promising).withColumnRenamed("doc_id", "node"))
     members = store(promising.join(_blocks(promising, filters), "label"), superseding=promising)
-    return _Candidates(sizes, classes, members, filters.linked)
+    return _Candidates(sizes, classes, members, filters.linked, filters.find_cliques)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

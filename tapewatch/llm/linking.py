@@ -32,12 +32,15 @@ _MATRIX_COLUMNS = 4096
 _CROWD_PARTS = 3
 
 _EVERY_PART = "sequence(0L, ceil(load) - 1)"
+_SEATED_PARTS = "sequence(0L, parts_to_meet - 1)"
 # A part, its parent and its children in a tree over all parts of the block, 32 children to a parent.
 _RELATED_PARTS = """filter(
     array_union(array(part, (part - 1) div 32), sequence(32 * part + 1, 32 * part + 32)), other -> other < load)"""
 
 # Narrows a matrix of flags for pairs of texts down to the links.
 type Linked = Callable[[pa.Array, np.ndarray], np.ndarray]
+# Finds disjoint cliques, whose members all link with each other, in the rows of crowds, and returns their `TALLIES`.
+type FindCliques = Callable[[DataFrame], DataFrame]
 
 
 def shared_keys(entries: DataFrame, member: str) -> DataFrame:
@@ -64,14 +67,23 @@ def merged_blocks(memberships: DataFrame) -> DataFrame:
     return listed(moved.withColumn("block", F.coalesce("target", "block")))
 
 
-def compare_in_blocks(members: DataFrame, linked: Linked) -> DataFrame:
-    """Compare every two `members` that share a block, once, and return the stored `TALLIES`.
+def compare_in_blocks(members: DataFrame, linked: Linked, find_cliques: FindCliques | None = None) -> DataFrame:
+    """Decide on every two `members` that share a block, once, and return the stored `TALLIES`.
 
     A member has a unique `node`, the number of `copies` it stands for, a `text` and an array of
     `blocks`. The parts of a large block meet two by two in different tasks, so no task holds a whole block.
+    The links within a clique follow from its size. So the largest clique of a crowd meets only the rows outside it.
     """
-    dealt, _ = _dealt_into_parts(members)
-    return _compare_parts(dealt, _EVERY_PART, linked)
+    dealt, largest = _dealt_into_parts(members)
+    if find_cliques is None or largest <= _CROWD_PARTS:
+        return _compare_parts(dealt, _EVERY_PART, linked)
+    is_crowd = F.col("load") > _CROWD_PARTS
+    cliques = find_cliques(dealt.where(is_crowd))
+    seats = _seats_around_cores(dealt.where(is_crowd), cliques.selectExpr("node", "peer AS component"))
+    marked = dealt.join(cliques.select("node", "peer"), "node", "left").withColumn("clique", F.coalesce("peer", "node"))
+    few = marked.where(~is_crowd).withColumn("parts_to_meet", F.ceil("load"))
+    crowds = marked.where(is_crowd).drop("part").join(seats, ["node", "block"])
+    return _compare_parts(few.unionByName(crowds), _SEATED_PARTS, linked, apart_in="clique").unionByName(cliques)
 
 
 def connect_in_blocks(members: DataFrame, linked: Linked) -> DataFrame:
@@ -90,7 +102,7 @@ def connect_in_blocks(members: DataFrame, linked: Linked) -> DataFrame:
     seats = _seats_around_cores(crowds, components)
     if seats.isEmpty():
         return components
-    further = _compare_parts(crowds.join(seats, ["node", "block"]), "sequence(0L, parts_to_meet - 1)", linked)
+    further = _compare_parts(crowds.join(seats, ["node", "block"]), _SEATED_PARTS, linked)
     return connected_components(tallies.unionByName(further))
 
 
@@ -129,18 +141,21 @@ def _seats_around_cores(crowds: DataFrame, components: DataFrame) -> DataFrame:
     return store(seats, superseding=places)
 
 
-def _compare_parts(dealt: DataFrame, faced_parts: str, linked: Linked) -> DataFrame:
-    """The stored `TALLIES` of each part against its `faced_parts`, a SQL array. Parts must face each other."""
+def _compare_parts(dealt: DataFrame, faced_parts: str, linked: Linked, apart_in: str = "node") -> DataFrame:
+    """The stored `TALLIES` of each part against its `faced_parts`, a SQL array. Parts must face each other.
+
+    Two rows are compared only if they differ in the column `apart_in`.
+    """
     tiles = dealt.withColumn("facing", F.explode(F.expr(faced_parts))).selectExpr(
         "if(load > 1, xxhash64(block, least(part, facing), greatest(part, facing)), bundle) AS tile",
         "filter(blocks, other -> other < block) AS earlier",
-        *("node", "copies", "text", "block", "part", "facing"),
+        *dict.fromkeys(("node", "copies", "text", "block", "part", "facing", apart_in)),
     )
     schema = arrow_schema(TALLIES)
 
     def tally_of(rows: pa.Table) -> pa.RecordBatch:
-        block, part, facing = (rows[name].to_numpy() for name in ("block", "part", "facing"))
-        faces = part[:, None] == facing
+        block, part, facing, group = (rows[name].to_numpy() for name in ("block", "part", "facing", apart_in))
+        faces = (part[:, None] == facing) & (group[:, None] != group)
         # A pair that shares several blocks belongs to the least of them.
         met_before = overlaps(Ragged.of_lists(rows["earlier"].combine_chunks())) > 0
         candidates = np.triu((block[:, None] == block) & faces & faces.T & ~met_before, 1)
