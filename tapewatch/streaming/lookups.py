@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import DAY, time_bucket
 from tapewatch.operators.cleaning import CLEANING_FIELDS, timed_trades, valid_trades
 from tapewatch.operators.quality import TRADE_TERMS
-from tapewatch.plans.joins import join_back
+from tapewatch.plans.joins import join_on_hash, look_up
 from tapewatch.schema import BUY, SELL, trade_fields
 from tapewatch.sources.epochs import Epoch, EpochTable, RevisedTable
 from tapewatch.sources.scratch import materialize
@@ -24,7 +24,7 @@ def _remembered(memory: EpochTable, new: DataFrame, key: list[str], epoch: Epoch
     """What earlier epochs stored under the keys of the `new` rows, which have one row per key."""
     [folder] = memory.partition_by
     folders = [row[folder] for row in new.select(folder).distinct().collect()]
-    return join_back(memory.read(before=epoch).where(F.col(folder).isin(folders)), new.select(*key), key, "left_semi")
+    return look_up(memory.read(before=epoch).where(F.col(folder).isin(folders)), new, key)
 
 
 @dataclass
@@ -52,7 +52,9 @@ class FirstSeenTrades(Monitor):
         firsts = rows.groupBy("trade_id").agg(F.min(F.struct("batch_id", "record_id", *TRADE_TERMS)).alias("first"))
         bucket = f"pmod(xxhash64(trade_id), {self.buckets}) AS bucket"
         firsts = materialize(firsts.selectExpr("trade_id", "first.*", bucket))
-        unseen = firsts.join(_remembered(self._trades, firsts, ["trade_id"], epoch), "trade_id", "left_anti")
+        # A whole batch may be sent again, so the ids seen before are not broadcast either.
+        seen = _remembered(self._trades, firsts, ["trade_id"], epoch).select("trade_id").hint("merge")
+        unseen = join_on_hash(firsts, seen, ["trade_id"], "left_anti")
         self._trades.append(clustered_by(unseen, "bucket"), epoch)
 
     def result(self) -> DataFrame:

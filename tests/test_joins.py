@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,26 @@ def test_a_small_summary_of_a_large_table_is_measured_and_then_broadcast(spark,
     assert "Broadcast" not in plan_of(joins.join_back(large, large.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("words", [1, 1_024], ids=["full filter", "sparse filter"])
+def test_a_lookup_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    stored = spark.range(4_000).selectExpr("id AS record_id", "nullif(id % 2000, 0) AS key")
+    wanted = spark.range(0, 3_000, 2).selectExpr("int(nullif(id, 0)) AS key")
+    assert_same_rows(joins.look_up(stored, wanted.union(wanted), ["key"]), stored.where("record_id % 2 = 0"))
+
+
+def test_a_lookup_broadcasts_a_filter_of_fixed_size_that_spares_most_rows_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 64)
+    found = joins.look_up(spark.range(50_000), spark.range(0, 50_000, 100), ["id"])
+    assert len(found.collect()) == 500
+
+    def rows_in(stage: str) -> list[float]:
+        return list(map(float, re.findall(rf"{stage}QueryStage .*rowCount=([\d.E+]+)", plan_of(found))))
+
+    assert rows_in("Broadcast") == [64]
+    assert max(rows_in("Shuffle")) < 5_000
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once_and_is_spread(rows, tiny_slices, settings):
     settings({BROADCAST_THRESHOLD: "-1", "spark.sql.adaptive.enabled": "false"})
     others = rows.toDF("other_id", "key")

@@ -131,3 +131,16 @@ def test_a_batch_of_one_trade_reads_and_writes_only_its_own_folder(spark, tmp_pa
     assert before.items() < files().items()
     assert any(re.search(rf"PartitionFilters: .*\({column}#\w+ = {value}\)", plan) for plan in plans)
     assert monitor.result().count() == expected
+
+
+@pytest.mark.parametrize(
+    ("monitor_type", "key", "rows_per_key"), [(FirstSeenTrades, "trade_id", 1), (TraderBursts, "trader_id", 2)]
+)
+def test_the_keys_of_a_batch_are_looked_up_without_being_broadcast(spark, tmp_path, monitor_type, key, rows_per_key):
+    ids = [f"K{number}" for number in range(40)]
+    records = feed(spark, *[{key: id_, "batch_id": batch_id} for batch_id in (0, 1) for id_ in ids * 5])
+    with plans_run(spark) as plans:
+        result = monitor_type(spark, str(tmp_path)).replay(records)
+    assert plans
+    assert not re.findall(rf"BroadcastExchange\s+Input .*{key}#", "\n".join(plans))
+    assert values(result, key) == sorted(ids * rows_per_key)
